@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.operators import catalog as K
 from lodgelens.plans.tables import curated_reviews as curated
+from lodgelens.plans.sql_curated import CURATED_CTE
 
 
 def distinct_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +47,25 @@ def count_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_nationalities(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.count_nationalities(curated(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the jobs above.
+
+DISTINCT_HOTELS_SQL = CURATED_CTE + "SELECT DISTINCT Hotel_Name FROM curated"
+DISTINCT_TAGS_SQL = CURATED_CTE + "SELECT DISTINCT unnest(Tags) AS Tag FROM curated"
+DISTINCT_NATIONALITIES_SQL = CURATED_CTE + "SELECT DISTINCT Reviewer_Nationality FROM curated"
+DISTINCT_COUNTRIES_SQL = CURATED_CTE + "SELECT DISTINCT Country_Hotel FROM curated"
+DISTINCT_CITIES_SQL = CURATED_CTE + "SELECT DISTINCT City_Hotel FROM curated"
+HOTELS_IN_UNITED_COUNTRIES_SQL = (
+    CURATED_CTE + "SELECT DISTINCT Hotel_Name FROM curated WHERE Country_Hotel LIKE 'United%'"
+)
+HOTELS_IN_PAR_CITIES_SQL = (
+    CURATED_CTE + "SELECT DISTINCT Hotel_Name FROM curated WHERE City_Hotel LIKE 'Par%'"
+)
+REVIEW_COUNT_SQL = CURATED_CTE + "SELECT count(*) AS Total_Reviews FROM curated"
+HOTEL_COUNT_SQL = (
+    CURATED_CTE + "SELECT count(*) AS Number_Hotel FROM (SELECT DISTINCT Hotel_Name FROM curated)"
+)
+NATIONALITY_COUNT_SQL = (
+    CURATED_CTE + "SELECT count(DISTINCT Reviewer_Nationality) AS Total_Nationality FROM curated"
+)

@@ -22,6 +22,13 @@ from lodgelens.schema import (
     TEXT_POSITIVE_PLACEHOLDERS,
 )
 from lodgelens.session import run_path
+from lodgelens.plans.sql_curated import (
+    ALL_TYPED_REVIEWS_SQL,
+    CURATED_CTE,
+    CURATED_REVIEWS_SQL,
+    REVIEW_WORDS_SQL,
+    TYPED_REVIEWS_SQL,
+)
 
 
 def csv_scan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,3 +153,59 @@ def merge_curated_delivery(
 def read_curated_target(spark: SparkSession, target: str) -> DataFrame:
     """The merged curated table without its delivery partition column."""
     return spark.read.parquet(target).select(CURATED_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the jobs above; see ``sql_curated``.
+
+RAW_REVIEWS_SQL = "SELECT * FROM hotel_reviews"
+TYPED_MONUMENTS_SQL = (
+    "SELECT City, Monument, TRY_CAST(lat AS DOUBLE) AS lat, TRY_CAST(long AS DOUBLE) AS long "
+    "FROM monuments"
+)
+CURATED_ROWS_SQL = CURATED_REVIEWS_SQL
+DAMAGED_ROWS_SQL = f"""
+SELECT review_id, Hotel_Name,
+       CASE WHEN lat IS NULL OR lng IS NULL THEN 'coordinates' ELSE 'nationality' END AS reason
+FROM ({ALL_TYPED_REVIEWS_SQL}) WHERE NOT kept
+"""
+NUMERIC_COLUMNS_SQL = f"""
+SELECT review_id, Additional_Number_of_Scoring, Total_Number_of_Reviews,
+       Review_Total_Negative_Word_Counts, Review_Total_Positive_Word_Counts,
+       Total_Number_of_Reviews_Reviewer_Has_Given, Average_Score, Reviewer_Score
+FROM ({TYPED_REVIEWS_SQL})
+"""
+COORDINATES_SQL = f"SELECT review_id, lat, lng FROM ({TYPED_REVIEWS_SQL})"
+REVIEW_DATES_SQL = f"SELECT review_id, Review_Date FROM ({TYPED_REVIEWS_SQL})"
+REVIEW_YEAR_MONTH_SQL = f"""
+SELECT review_id, Review_Date, CAST(year(Review_Date) AS INTEGER) AS Review_Year,
+       CAST(month(Review_Date) AS INTEGER) AS Review_Month
+FROM ({TYPED_REVIEWS_SQL})
+"""
+DAYS_SINCE_REVIEW_SQL = f"SELECT review_id, days_since_review FROM ({TYPED_REVIEWS_SQL})"
+PARSED_TAGS_SQL = f"SELECT review_id, Tags FROM ({TYPED_REVIEWS_SQL})"
+HOTEL_COUNTRY_SQL = f"SELECT review_id, Country_Hotel FROM ({TYPED_REVIEWS_SQL})"
+HOTEL_CITY_SQL = f"SELECT review_id, City_Hotel FROM ({ALL_TYPED_REVIEWS_SQL})"
+KEPT_RAW_ROWS_SQL = f"""
+SELECT r.review_id, r.Hotel_Name, r.Reviewer_Nationality, r.lat, r.lng
+FROM hotel_reviews r
+WHERE TRY_CAST(r.lat AS DOUBLE) IS NOT NULL AND TRY_CAST(r.lng AS DOUBLE) IS NOT NULL
+  AND trim(r.Reviewer_Nationality) IS NOT NULL AND trim(r.Reviewer_Nationality) <> ''
+"""
+REVIEW_SEASONS_SQL = CURATED_CTE + """
+SELECT review_id, Review_Month,
+       CASE WHEN Review_Month BETWEEN 3 AND 5 THEN 'Spring'
+            WHEN Review_Month BETWEEN 6 AND 8 THEN 'Summer'
+            WHEN Review_Month BETWEEN 9 AND 11 THEN 'Autumn'
+            WHEN Review_Month IN (12, 1, 2) THEN 'Winter' END AS Season
+FROM curated
+"""
+CONTENT_FLAGS_SQL = CURATED_CTE + """
+SELECT review_id,
+  coalesce(Negative_Review NOT IN ('No Negative', 'Nothing'), false) AS has_negative,
+  coalesce(Positive_Review NOT IN ('No Positive', 'Nothing'), false) AS has_positive,
+  coalesce(Negative_Review <> 'No Negative', false) AS has_negative_text,
+  coalesce(Positive_Review <> 'No Positive', false) AS has_positive_text
+FROM curated
+"""
+WORD_OCCURRENCES_SQL = f"SELECT review_id, word FROM ({REVIEW_WORDS_SQL})"
+MERGED_CURATED_SQL = CURATED_CTE + "SELECT DISTINCT * FROM curated"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lodgelens.operators import hotels as H
 from lodgelens.plans.tables import curated_reviews as curated
 from lodgelens.schema import HOTEL_NAME
+from lodgelens.plans.sql_curated import CURATED_CTE
 
 
 def busiest_hotels(curated_df: DataFrame, n: int = 2) -> list[str]:
@@ -64,3 +65,73 @@ def longest_positive_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def longest_negative_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.longest_negative_reviews(curated(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the jobs above.
+
+HOTEL_LOCATIONS_SQL = CURATED_CTE + """
+SELECT Hotel_Name, lat, lng FROM (
+  SELECT Hotel_Name, lat, lng,
+         row_number() OVER (PARTITION BY Hotel_Name ORDER BY lat, lng) AS rn
+  FROM curated) WHERE rn = 1
+"""
+HOTEL_AVERAGE_SCORE_SQL = CURATED_CTE + """
+SELECT Hotel_Name, avg(Average_Score) AS Average_Score
+FROM curated GROUP BY Hotel_Name
+ORDER BY Average_Score DESC NULLS LAST, Hotel_Name
+"""
+HOTEL_STATISTICS_BODY_SQL = """
+SELECT s.Hotel_Name, Total_Reviews, Total_Positive_Reviews, Total_Negative_Reviews,
+       Max_Reviewer_Score, Min_Reviewer_Score, Avg_Reviewer_Score,
+       p.lat AS Latitude, p.lng AS Longitude, Avg_Additional_Number_of_Scoring
+FROM (
+  SELECT Hotel_Name, count(*) AS Total_Reviews,
+         count(*) FILTER (WHERE Positive_Review IS NOT NULL AND Positive_Review <> 'No Positive')
+           AS Total_Positive_Reviews,
+         count(*) FILTER (WHERE Negative_Review IS NOT NULL AND Negative_Review <> 'No Negative')
+           AS Total_Negative_Reviews,
+         max(Reviewer_Score) AS Max_Reviewer_Score, min(Reviewer_Score) AS Min_Reviewer_Score,
+         avg(Reviewer_Score) AS Avg_Reviewer_Score,
+         avg(Additional_Number_of_Scoring) AS Avg_Additional_Number_of_Scoring
+  FROM picked GROUP BY Hotel_Name) s
+JOIN (
+  SELECT Hotel_Name, lat, lng FROM (
+    SELECT Hotel_Name, lat, lng,
+           row_number() OVER (PARTITION BY Hotel_Name ORDER BY lat, lng) AS rn
+    FROM picked) WHERE rn = 1) p
+ON s.Hotel_Name = p.Hotel_Name
+"""
+HOTEL_STATISTICS_SQL = CURATED_CTE + ", picked AS (SELECT * FROM curated)\n" + HOTEL_STATISTICS_BODY_SQL
+BUSIEST_TWO_CTE = """, busiest AS (
+  SELECT Hotel_Name FROM curated GROUP BY Hotel_Name
+  ORDER BY count(*) DESC, Hotel_Name LIMIT 2),
+picked AS (SELECT * FROM curated WHERE Hotel_Name IN (SELECT Hotel_Name FROM busiest))
+"""
+BUSIEST_HOTELS_STATISTICS_SQL = CURATED_CTE + BUSIEST_TWO_CTE + HOTEL_STATISTICS_BODY_SQL
+LATEST_REVIEW_BODY_SQL = """
+SELECT Hotel_Name, days_since_review, Positive_Review, Negative_Review FROM (
+  SELECT Hotel_Name, days_since_review, Positive_Review, Negative_Review,
+         row_number() OVER (PARTITION BY Hotel_Name
+                            ORDER BY days_since_review, Positive_Review NULLS FIRST,
+                                     Negative_Review NULLS FIRST) AS rn
+  FROM picked WHERE days_since_review IS NOT NULL) WHERE rn = 1
+"""
+LATEST_REVIEW_PER_HOTEL_SQL = (
+    CURATED_CTE + ", picked AS (SELECT * FROM curated)\n" + LATEST_REVIEW_BODY_SQL
+)
+BUSIEST_HOTELS_LATEST_REVIEWS_SQL = (
+    CURATED_CTE
+    + BUSIEST_TWO_CTE
+    + "SELECT Hotel_Name, days_since_review AS DSR, Positive_Review AS Positive, "
+    + "Negative_Review AS Negative FROM ("
+    + LATEST_REVIEW_BODY_SQL
+    + ")"
+)
+LONGEST_POSITIVE_REVIEWS_SQL = CURATED_CTE + """
+SELECT review_id, Positive_Review, Review_Total_Positive_Word_Counts FROM curated
+WHERE Review_Total_Positive_Word_Counts = (SELECT max(Review_Total_Positive_Word_Counts) FROM curated)
+"""
+LONGEST_NEGATIVE_REVIEWS_SQL = CURATED_CTE + """
+SELECT review_id, Negative_Review, Review_Total_Negative_Word_Counts FROM curated
+WHERE Review_Total_Negative_Word_Counts = (SELECT max(Review_Total_Negative_Word_Counts) FROM curated)
+"""

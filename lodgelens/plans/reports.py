@@ -35,6 +35,7 @@ from lodgelens.schema import (
     TEXT_NEGATIVE_PLACEHOLDERS,
     TEXT_POSITIVE_PLACEHOLDERS,
 )
+from lodgelens.plans.sql_curated import CURATED_CTE, REVIEW_WORDS_SQL
 
 
 def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,3 +154,79 @@ def hotel_comparison(
     return _profile_aggregate(only_hotels(df, chosen), with_cities=False).select(
         *STATISTICS_COLUMNS, "DSR", "Positive", "Negative"
     )
+
+
+# Reference SQL (DuckDB) for the reports above.
+
+OVERVIEW_REPORT_SQL = CURATED_CTE + f"""
+, words AS ({REVIEW_WORDS_SQL.replace(CURATED_CTE, "")}),
+f AS (SELECT word, count(*) AS Frequency FROM words GROUP BY word),
+t AS (SELECT word, count(*) AS c FROM (SELECT unnest(Tags) AS word FROM curated) GROUP BY word)
+SELECT count(*) AS Total_Reviews,
+       (SELECT count(*) FROM (SELECT DISTINCT Hotel_Name FROM curated)) AS Number_Hotel,
+       count(DISTINCT Country_Hotel) AS Number_Country,
+       count(DISTINCT Reviewer_Nationality) AS Total_Nationality,
+       (SELECT word FROM f ORDER BY Frequency DESC, word LIMIT 1) AS most_word,
+       (SELECT word FROM f ORDER BY Frequency, word LIMIT 1) AS least_word,
+       (SELECT word FROM t ORDER BY c DESC, word LIMIT 1) AS most_tag
+FROM curated
+"""
+
+CITY_REPORT_SQL = CURATED_CTE + f"""
+, words AS ({REVIEW_WORDS_SQL.replace(CURATED_CTE, "")}),
+f AS (SELECT City_Hotel, word, count(*) AS Frequency FROM words
+      WHERE City_Hotel IS NOT NULL GROUP BY City_Hotel, word),
+top AS (SELECT City_Hotel, list_sort(list(word)) AS Most_Used_Words, max(Frequency) AS Most_Frequency
+        FROM (SELECT *, max(Frequency) OVER (PARTITION BY City_Hotel) AS m FROM f)
+        WHERE Frequency = m GROUP BY City_Hotel),
+least_word AS (SELECT City_Hotel, word AS Least_Used_Word, Frequency AS Least_Frequency FROM (
+          SELECT *, row_number() OVER (PARTITION BY City_Hotel ORDER BY Frequency, word) AS rn FROM f)
+        WHERE rn = 1),
+summary AS (
+  SELECT City_Hotel, count(*) AS Total_Reviews, count(DISTINCT Hotel_Name) AS Number_Hotel,
+         avg(Average_Score) AS Average_Score,
+         count(*) FILTER (WHERE Negative_Review IS NOT NULL
+                          AND Negative_Review NOT IN ('No Negative', 'Nothing')) AS TotalN,
+         count(*) FILTER (WHERE Positive_Review IS NOT NULL
+                          AND Positive_Review NOT IN ('No Positive', 'Nothing')) AS TotalP,
+         count(DISTINCT Reviewer_Nationality) AS Different_Nationality
+  FROM curated WHERE City_Hotel IS NOT NULL GROUP BY City_Hotel)
+SELECT s.City_Hotel, Total_Reviews, Number_Hotel, Average_Score, TotalN, TotalP,
+       Different_Nationality, Most_Used_Words, Most_Frequency, Least_Used_Word, Least_Frequency
+FROM summary s LEFT JOIN top USING (City_Hotel) LEFT JOIN least_word USING (City_Hotel)
+"""
+
+_PROFILE_SQL = """
+, stats AS (
+  SELECT Hotel_Name, count(*) AS Total_Reviews,
+         count(*) FILTER (WHERE Positive_Review IS NOT NULL AND Positive_Review <> 'No Positive')
+           AS Total_Positive_Reviews,
+         count(*) FILTER (WHERE Negative_Review IS NOT NULL AND Negative_Review <> 'No Negative')
+           AS Total_Negative_Reviews,
+         max(Reviewer_Score) AS Max_Reviewer_Score, min(Reviewer_Score) AS Min_Reviewer_Score,
+         avg(Reviewer_Score) AS Avg_Reviewer_Score,
+         avg(Additional_Number_of_Scoring) AS Avg_Additional_Number_of_Scoring,
+         list_sort(list(DISTINCT City_Hotel) FILTER (WHERE City_Hotel IS NOT NULL)) AS Cities
+  FROM picked GROUP BY Hotel_Name),
+pos AS (SELECT Hotel_Name, lat AS Latitude, lng AS Longitude FROM (
+          SELECT Hotel_Name, lat, lng,
+                 row_number() OVER (PARTITION BY Hotel_Name ORDER BY lat, lng) AS rn
+          FROM picked) WHERE rn = 1),
+latest AS (SELECT Hotel_Name, days_since_review AS DSR, Positive_Review AS Positive,
+                  Negative_Review AS Negative FROM (
+          SELECT *, row_number() OVER (PARTITION BY Hotel_Name
+                    ORDER BY days_since_review, Positive_Review NULLS FIRST,
+                             Negative_Review NULLS FIRST) AS rn
+          FROM picked WHERE days_since_review IS NOT NULL) WHERE rn = 1)
+SELECT s.Hotel_Name, Total_Reviews, Total_Positive_Reviews, Total_Negative_Reviews,
+       Max_Reviewer_Score, Min_Reviewer_Score, Avg_Reviewer_Score, Latitude, Longitude,
+       Avg_Additional_Number_of_Scoring, {cities}DSR, Positive, Negative
+FROM stats s JOIN pos USING (Hotel_Name) LEFT JOIN latest USING (Hotel_Name)
+"""
+HOTEL_PROFILES_SQL = (
+    CURATED_CTE + ", picked AS (SELECT * FROM curated)" + _PROFILE_SQL.format(cities="Cities, ")
+)
+BUSIEST_HOTELS_COMPARISON_SQL = CURATED_CTE + """
+, busiest AS (SELECT Hotel_Name FROM curated GROUP BY Hotel_Name ORDER BY count(*) DESC, Hotel_Name LIMIT 2),
+picked AS (SELECT * FROM curated WHERE Hotel_Name IN (SELECT Hotel_Name FROM busiest))
+""" + _PROFILE_SQL.format(cities="")

@@ -17,6 +17,8 @@ from lodgelens.operators import sentiment as S
 from lodgelens.plans.tables import curated_reviews as curated
 from lodgelens.plans.tables import score_requests
 from lodgelens.session import run_path, work_path
+from lodgelens.operators.sentiment import ENGLISH_STOP_WORDS
+from lodgelens.plans.sql_curated import CURATED_CTE
 
 DEFAULT_PARAMS = S.ForestParams()
 
@@ -150,3 +152,54 @@ def sentiment_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(len(S.vocabulary_of(model))).cast("long").alias("num_features"),
         "accuracy",
     )
+
+
+# Reference SQL (DuckDB) for the jobs above that do not depend on the fitted forest.
+
+LABELLED_REVIEWS_SQL = CURATED_CTE + """
+SELECT review_id, Positive_Review AS Review, 1 AS Sentiment FROM curated
+WHERE Positive_Review IS NOT NULL AND Positive_Review <> 'No Positive'
+UNION ALL
+SELECT review_id, Negative_Review AS Review, 0 AS Sentiment FROM curated
+WHERE Negative_Review IS NOT NULL AND Negative_Review <> 'No Negative'
+"""
+_SPLIT_CTE = f"""WITH labelled AS ({LABELLED_REVIEWS_SQL}),
+split AS (SELECT *, substr(md5('42' || Review), 1, 1) < '8' AS is_train FROM labelled)
+"""
+TRAIN_TEST_SPLIT_SQL = _SPLIT_CTE + "SELECT * FROM split"
+_VOCABULARY_CTE = _SPLIT_CTE + r"""
+, train AS (SELECT * FROM split WHERE is_train),
+n AS (SELECT count(*) AS n FROM train),
+df AS (SELECT term, count(*) AS doc_freq FROM (
+         SELECT DISTINCT rid, term FROM (
+           SELECT row_number() OVER () AS rid,
+                  regexp_extract_all(lower(Review), '[\p{L}\p{N}_]{2,}') AS terms FROM train),
+           unnest(terms) AS u(term))
+       GROUP BY term),
+vocab AS (SELECT term, doc_freq, ln((1 + n) / (1 + doc_freq)) + 1 AS idf FROM df, n)
+"""
+TFIDF_VOCABULARY_SQL = _VOCABULARY_CTE + "SELECT term, doc_freq, idf FROM vocab"
+TFIDF_TEST_WEIGHTS_SQL = _VOCABULARY_CTE + r"""
+, test AS (SELECT row_number() OVER () AS rid, review_id, Sentiment,
+                  regexp_extract_all(lower(Review), '[\p{L}\p{N}_]{2,}') AS terms
+           FROM split WHERE NOT is_train),
+tf AS (SELECT rid, review_id, Sentiment, term, count(*) AS tf
+       FROM (SELECT rid, review_id, Sentiment, unnest(terms) AS term FROM test)
+       GROUP BY rid, review_id, Sentiment, term),
+raw AS (SELECT rid, review_id, Sentiment, tf.term, tf * idf AS r FROM tf JOIN vocab USING (term))
+SELECT review_id, Sentiment, term, r / sqrt(sum(r * r) OVER (PARTITION BY rid)) AS weight FROM raw
+"""
+PREPROCESSED_REQUEST_TOKENS_SQL = (
+    r"""
+WITH t AS (
+  SELECT submission_id,
+         list_filter(regexp_split_to_array(
+             regexp_replace(coalesce(Review, ''), '[!"#$%&''()*+,\-./:;<=>?@\[\\\]^_`{|}~]', '', 'g'),
+             '\s+'), lambda x: x <> '' AND lower(x) NOT IN ("""
+    + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS)
+    + r""")) AS kept
+  FROM score_requests)
+SELECT submission_id, CAST(unnest(range(len(kept))) AS INTEGER) AS position, unnest(kept) AS token
+FROM t
+"""
+)

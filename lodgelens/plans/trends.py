@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.operators import trends as T
 from lodgelens.plans.tables import curated_reviews as curated
+from lodgelens.plans.sql_curated import CURATED_CTE
 
 
 def reviews_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +39,46 @@ def period_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.season_summary(curated(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the jobs above.
+
+REVIEWS_BY_YEAR_SQL = CURATED_CTE + """
+SELECT Review_Year, count(*) AS count FROM curated GROUP BY Review_Year ORDER BY Review_Year NULLS FIRST
+"""
+REVIEWS_BY_MONTH_SQL = CURATED_CTE + """
+SELECT Review_Year, Review_Month, count(*) AS count FROM curated
+GROUP BY Review_Year, Review_Month ORDER BY Review_Year NULLS FIRST, Review_Month NULLS FIRST
+"""
+AVG_SCORE_BY_YEAR_SQL = CURATED_CTE + """
+SELECT Review_Year, avg(Average_Score) AS Average_Score FROM curated
+GROUP BY Review_Year ORDER BY Review_Year NULLS FIRST
+"""
+AVG_SCORE_BY_MONTH_SQL = CURATED_CTE + """
+SELECT Review_Year, Review_Month, avg(Average_Score) AS Average_Score FROM curated
+GROUP BY Review_Year, Review_Month ORDER BY Review_Year NULLS FIRST, Review_Month NULLS FIRST
+"""
+AVG_POSITIVE_WORDS_BY_MONTH_SQL = CURATED_CTE + """
+SELECT Review_Year, Review_Month, avg(Review_Total_Positive_Word_Counts) AS Avarage FROM curated
+GROUP BY Review_Year, Review_Month ORDER BY Review_Year NULLS FIRST, Review_Month NULLS FIRST
+"""
+AVG_NEGATIVE_WORDS_BY_MONTH_SQL = CURATED_CTE + """
+SELECT Review_Year, Review_Month, avg(Review_Total_Negative_Word_Counts) AS Avarage FROM curated
+GROUP BY Review_Year, Review_Month ORDER BY Review_Year NULLS FIRST, Review_Month NULLS FIRST
+"""
+PERIOD_REPORT_SQL = CURATED_CTE + """
+SELECT Review_Year, Review_Month, count(*) AS count, avg(Average_Score) AS avg_score,
+       avg(Review_Total_Positive_Word_Counts) AS avg_positive_words,
+       avg(Review_Total_Negative_Word_Counts) AS avg_negative_words
+FROM curated GROUP BY Review_Year, Review_Month
+ORDER BY Review_Year NULLS FIRST, Review_Month NULLS FIRST
+"""
+SEASON_SUMMARY_SQL = CURATED_CTE + """
+SELECT Season, count(*) AS Total, avg(Average_Score) AS AScore FROM (
+  SELECT *, CASE WHEN Review_Month BETWEEN 3 AND 5 THEN 'Spring'
+                 WHEN Review_Month BETWEEN 6 AND 8 THEN 'Summer'
+                 WHEN Review_Month BETWEEN 9 AND 11 THEN 'Autumn'
+                 WHEN Review_Month IN (12, 1, 2) THEN 'Winter' END AS Season
+  FROM curated)
+GROUP BY Season ORDER BY Season NULLS FIRST
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgelens.operators import sketches as SK
 from lodgelens.operators import words as W
 from lodgelens.plans.tables import curated_reviews as curated
+from lodgelens.plans.sql_curated import CURATED_CTE, REVIEW_WORDS_SQL
 
 
 def word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +64,63 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return SK.approx_top_words(curated(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the exact jobs above.
+
+_WORDS_CTE = f"WITH words AS ({REVIEW_WORDS_SQL})\n"
+_TAGS_CTE = CURATED_CTE + ", tags AS (SELECT unnest(Tags) AS word FROM curated)\n"
+
+WORD_FREQUENCY_SQL = _WORDS_CTE + "SELECT word, count(*) AS Frequency FROM words GROUP BY word"
+WORD_FREQUENCY_BY_CITY_SQL = (
+    _WORDS_CTE + "SELECT City_Hotel, word, count(*) AS Frequency FROM words GROUP BY City_Hotel, word"
+)
+WORD_FREQUENCY_BY_YEAR_SQL = (
+    _WORDS_CTE
+    + "SELECT Review_Year, word, count(*) AS Frequency FROM words GROUP BY Review_Year, word"
+)
+TAG_FREQUENCY_SQL = (
+    _TAGS_CTE + "SELECT word, count(*) AS count FROM tags GROUP BY word ORDER BY count DESC, word"
+)
+MOST_LEAST_USED_WORD_SQL = _WORDS_CTE + """
+, f AS (SELECT word, count(*) AS Frequency FROM words GROUP BY word)
+SELECT (SELECT word FROM f ORDER BY Frequency DESC, word LIMIT 1) AS most_word,
+       (SELECT Frequency FROM f ORDER BY Frequency DESC, word LIMIT 1) AS most_frequency,
+       (SELECT word FROM f ORDER BY Frequency, word LIMIT 1) AS least_word,
+       (SELECT Frequency FROM f ORDER BY Frequency, word LIMIT 1) AS least_frequency
+"""
+_ONE_WORD_PER_GROUP_SQL = """
+, f AS (SELECT {key}, word, count(*) AS Frequency FROM words {where} GROUP BY {key}, word)
+SELECT {key}, word AS Words, Frequency FROM (
+  SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY Frequency {direction}, word) AS rn
+  FROM f) WHERE rn = 1
+"""
+MOST_USED_WORD_BY_YEAR_SQL = _WORDS_CTE + _ONE_WORD_PER_GROUP_SQL.format(
+    key="Review_Year", where="", direction="DESC"
+)
+LEAST_USED_WORD_BY_YEAR_SQL = _WORDS_CTE + _ONE_WORD_PER_GROUP_SQL.format(
+    key="Review_Year", where="", direction="ASC"
+)
+LEAST_USED_WORD_BY_CITY_SQL = _WORDS_CTE + _ONE_WORD_PER_GROUP_SQL.format(
+    key="City_Hotel", where="WHERE City_Hotel IS NOT NULL", direction="ASC"
+)
+MOST_USED_WORDS_BY_CITY_SQL = _WORDS_CTE + """
+, f AS (SELECT City_Hotel, word, count(*) AS Frequency FROM words
+        WHERE City_Hotel IS NOT NULL GROUP BY City_Hotel, word)
+SELECT City_Hotel, word AS Words, Frequency FROM (
+  SELECT *, max(Frequency) OVER (PARTITION BY City_Hotel) AS top FROM f) WHERE Frequency = top
+"""
+MOST_USED_TAG_SQL = _TAGS_CTE + """
+SELECT word, count(*) AS count FROM tags GROUP BY word ORDER BY count DESC, word LIMIT 1
+"""
+_TOP_WEIGHTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY c DESC, word) AS INTEGER) AS rank, word, c AS count,
+       c / max(c) OVER () AS weight
+FROM (SELECT word, c FROM counted ORDER BY c DESC, word LIMIT 200)
+"""
+TOP_WORD_WEIGHTS_SQL = (
+    _WORDS_CTE + ", counted AS (SELECT word, count(*) AS c FROM words GROUP BY word)\n" + _TOP_WEIGHTS_SQL
+)
+TOP_TAG_WEIGHTS_SQL = (
+    _TAGS_CTE + ", counted AS (SELECT word, count(*) AS c FROM tags GROUP BY word)\n" + _TOP_WEIGHTS_SQL
+)
