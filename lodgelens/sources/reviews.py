@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from lodgelens.schema import RAW_REVIEW_COLUMNS, RAW_REVIEW_SCHEMA
 
 REVIEWS_TABLE = "hotel_reviews"
+# A text that never occurs in exports, so only unquoted empty fields read as NULL.
+NO_NULL_MARKER = "\u0000"
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -43,6 +45,9 @@ def read_raw_reviews_csv(
         .option("ignoreTrailingWhiteSpace", False)
         .option("quote", '"')
         .option("escape", '"')
+        # Unquoted empty fields are NULL; a quoted "" stays an empty string as
+        # long as no text is declared to mean NULL.
+        .option("nullValue", NO_NULL_MARKER)
         .option("emptyValue", "")
         .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
@@ -60,15 +65,17 @@ def read_raw_reviews_csv(
 
 
 def write_raw_reviews_csv(df: DataFrame, path: str) -> None:
-    """Write raw review rows as CSV without trimming or losing empty strings."""
+    """Write raw review rows as CSV without trimming padding.
+
+    NULL is written as an unquoted empty field and an empty string as a quoted
+    ``""``, which ``read_raw_reviews_csv`` reads back apart.
+    """
     (
         df.select(RAW_REVIEW_COLUMNS)
         .write.mode("overwrite")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("quoteAll", True)
         .option("escape", '"')
-        .option("emptyValue", '""')
         .csv(path)
     )
