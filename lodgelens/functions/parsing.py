@@ -49,12 +49,13 @@ def parse_tags(c: str | Column) -> Column:
     """Bracketed, quoted tag text to a list of trimmed, non-empty tags.
 
     Brackets and single quotes are deleted, the rest is split on comma-space and
-    every piece trimmed of spaces; NULL stays NULL.
+    every piece trimmed of spaces; NULL stays NULL. Trimming every piece equals
+    trimming the whole text and splitting on spaces-comma-spaces, which avoids
+    a per-element lambda.
     """
     raw = _col(c)
-    pieces = F.split(F.translate(raw, "[]'", ""), ", ")
-    trimmed = F.transform(pieces, lambda t: F.trim(t))
-    return F.when(raw.isNotNull(), F.filter(trimmed, lambda t: t != F.lit("")))
+    pieces = F.split(F.trim(F.translate(raw, "[]'", "")), " *, +")
+    return F.when(raw.isNotNull(), F.array_remove(pieces, ""))
 
 
 def extract_country(c: str | Column) -> Column:
@@ -62,13 +63,15 @@ def extract_country(c: str | Column) -> Column:
 
     'United Kingdom' when the address ends in those two words, otherwise the final
     capitalised ASCII word, otherwise NULL. Trailing spaces defeat the match.
+    The final word cannot contain a space, so its pattern is matched against the
+    last space-separated token only; the costlier 'United Kingdom' pattern runs
+    only on addresses ending in 'Kingdom'.
     """
     address = _col(c)
-    last_word = F.regexp_extract(address, r"\b([A-Z][a-z]+)\z", 1)
-    return (
-        F.when(address.rlike(r"United\s+Kingdom\z"), F.lit(UNITED_KINGDOM))
-        .when(last_word != F.lit(""), last_word)
-    )
+    last_token = F.substring_index(address, " ", -1)
+    last_word = F.regexp_extract(last_token, r"\b([A-Z][a-z]+)\z", 1)
+    is_uk = address.endswith("Kingdom") & address.rlike(r"United\s+Kingdom\z")
+    return F.when(is_uk, F.lit(UNITED_KINGDOM)).when(last_word != F.lit(""), last_word)
 
 
 def extract_city(address: str | Column, country: str | Column) -> Column:

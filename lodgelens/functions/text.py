@@ -38,8 +38,7 @@ def review_text(negative: str | Column = NEGATIVE, positive: str | Column = POSI
 
 def words_of(text: str | Column) -> Column:
     """Lower-cased words of a text split on white space, empty tokens dropped."""
-    tokens = F.split(F.lower(_col(text)), WHITESPACE_RUN)
-    return F.filter(tokens, lambda t: t != F.lit(""))
+    return F.array_remove(F.split(F.lower(_col(text)), WHITESPACE_RUN), "")
 
 
 def strip_ascii_punctuation(text: str | Column) -> Column:

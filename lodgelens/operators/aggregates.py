@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -37,3 +37,14 @@ def smallest(*cols: str | Column) -> Column:
     aggregate with map-side partial aggregation, never a whole group in one task.
     """
     return F.min(F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols]))
+
+
+def explode_elements(df: DataFrame, array: Column, name: str, keep: tuple = ()) -> DataFrame:
+    """One row per element of a computed array (elements are never NULL).
+
+    ``explode`` lets the optimizer infer a non-empty-array filter and push it to
+    the scan, which computes the array twice (once in that filter, once for the
+    rows). ``explode_outer`` followed by a NULL filter on the generated column
+    gives the same rows and computes the array once.
+    """
+    return df.select(*keep, F.explode_outer(array).alias(name)).where(F.col(name).isNotNull())

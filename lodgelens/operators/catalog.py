@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens.operators.aggregates import explode_elements
 from lodgelens.schema import CITY, COUNTRY, HOTEL_NAME, NATIONALITY, TAGS
 
 
@@ -30,7 +31,7 @@ def distinct_nationalities(curated: DataFrame) -> DataFrame:
 
 
 def distinct_tags(curated: DataFrame) -> DataFrame:
-    return curated.select(F.explode(TAGS).alias("Tag")).distinct()
+    return explode_elements(curated, F.col(TAGS), "Tag").distinct()
 
 
 def hotels_matching(curated: DataFrame, column: str, pattern: str) -> DataFrame:

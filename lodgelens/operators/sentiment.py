@@ -24,6 +24,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgelens.operators.aggregates import explode_elements
 from lodgelens.functions.text import (
     TERM_PATTERN,
     WHITESPACE_RUN,
@@ -129,7 +130,7 @@ def tfidf_fit(train: DataFrame, text: str = TEXT) -> DataFrame:
     """
     n_rows = train.agg(F.count(F.lit(1)).alias("_n"))
     doc_freq = (
-        train.select(F.explode(F.array_distinct(terms_of(text))).alias("term"))
+        explode_elements(train, F.array_distinct(terms_of(text)), "term")
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("doc_freq"))
     )
@@ -151,7 +152,7 @@ def tfidf_transform(rows: DataFrame, vocabulary: DataFrame, text: str = TEXT) ->
     """
     distinct_rows = rows.groupBy(REVIEW_ID, LABEL, text).agg(F.count(F.lit(1)).alias("_copies"))
     occurrences = (
-        distinct_rows.select(REVIEW_ID, LABEL, "_copies", F.explode(terms_of(text)).alias("term"))
+        explode_elements(distinct_rows, terms_of(text), "term", (REVIEW_ID, LABEL, "_copies"))
         .groupBy(REVIEW_ID, LABEL, "_copies", "term")
         .agg(F.count(F.lit(1)).alias("_tf"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelens.functions.text import review_text, words_of
-from lodgelens.operators.aggregates import smallest
+from lodgelens.operators.aggregates import explode_elements, smallest
 from lodgelens.schema import CITY, REVIEW_ID, TAGS, YEAR
 
 WORD = "word"
@@ -20,7 +20,7 @@ FREQUENCY = "Frequency"
 
 def review_words(curated: DataFrame, *, keep: tuple[str, ...] = (REVIEW_ID,)) -> DataFrame:
     """One row per word occurrence of each review, both halves together."""
-    return curated.select(*keep, F.explode(words_of(review_text())).alias(WORD))
+    return explode_elements(curated, words_of(review_text()), WORD, keep)
 
 
 def word_frequency(curated: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def word_frequency_by_year(curated: DataFrame) -> DataFrame:
 def tag_frequency(curated: DataFrame) -> DataFrame:
     """Tag occurrences, most used first, ties by tag."""
     return (
-        curated.select(F.explode(TAGS).alias(WORD))
+        explode_elements(curated, F.col(TAGS), WORD)
         .groupBy(WORD)
         .agg(F.count(F.lit(1)).alias("count"))
         .orderBy(F.col("count").desc(), F.col(WORD).asc())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lodgelens.operators import sentiment as S
 from lodgelens.plans.tables import curated_reviews as curated
 from lodgelens.plans.tables import score_requests
-from lodgelens.session import run_path, work_path
+from lodgelens.session import run_path, shared_dir, work_path
 from lodgelens.operators.sentiment import ENGLISH_STOP_WORDS
 from lodgelens.plans.sql_curated import CURATED_CTE
 
@@ -47,8 +47,14 @@ def model_path(spark: SparkSession, data_dir: str, params: S.ForestParams = DEFA
 def train_model(
     spark: SparkSession, data_dir: str, params: S.ForestParams = DEFAULT_PARAMS
 ) -> PipelineModel:
-    """Fit on the training half only and save the pipeline, features included."""
-    train = training_half(spark, data_dir)
+    """Fit on the training half only and save the pipeline, features included.
+
+    The forest reads its input many times (split finding, then one pass per
+    tree level), so the training half is checkpointed to the shared folder first
+    and every pass reads that copy instead of re-curating the raw table.
+    """
+    shared_dir(spark)
+    train = training_half(spark, data_dir).checkpoint(eager=True)
     vocabulary = S.tfidf_fit(train)
     model = S.fit_sentiment_model(train, vocabulary, params)
     model.write().overwrite().save(model_path(spark, data_dir, params))
@@ -136,17 +142,23 @@ def top_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, save and evaluate the model end to end; writes the report as a table."""
+    """Train, save and evaluate the model end to end; writes the report as a table.
+
+    Test predictions are written once and both the report and the summary row
+    read that table, so the forest scores the test half a single time.
+    """
     model = train_model(spark, data_dir)
-    test = S.predict(model, test_half(spark, data_dir))
-    report_path = run_path(spark, "classification_report")
-    S.classification_report(test).write.mode("overwrite").parquet(report_path)
-    sizes = split(spark, data_dir).agg(
-        F.count_if(F.col("is_train")).cast("long").alias("training_rows"),
-        F.count_if(~F.col("is_train")).cast("long").alias("test_rows"),
+    base = run_path(spark, "sentiment_model_training")
+    S.predict(model, test_half(spark, data_dir)).write.mode("overwrite").parquet(
+        f"{base}/predictions"
+    )
+    test = spark.read.parquet(f"{base}/predictions")
+    S.classification_report(test).write.mode("overwrite").parquet(f"{base}/classification_report")
+    training_rows = training_half(spark, data_dir).agg(
+        F.count(F.lit(1)).cast("long").alias("training_rows")
     )
-    acc = S.accuracy(test).select("accuracy")
-    return sizes.crossJoin(F.broadcast(acc)).select(
+    summary = S.accuracy(test).select(F.col("test_rows").cast("long"), "accuracy")
+    return training_rows.crossJoin(F.broadcast(summary)).select(
         "training_rows",
         "test_rows",
         F.lit(len(S.vocabulary_of(model))).cast("long").alias("num_features"),
