@@ -27,20 +27,26 @@ def city_summary(
     score_column: str = AVERAGE_SCORE,
     negative_placeholders: Sequence[str] = SUMMARY_NEGATIVE_PLACEHOLDERS,
     positive_placeholders: Sequence[str] = SUMMARY_POSITIVE_PLACEHOLDERS,
+    with_nationalities: bool = False,
 ) -> DataFrame:
     """Reviews, hotels, mean score (weighted by review) and real texts per city.
 
     The distinct hotel count is planned by Catalyst as a (city, hotel) partial
     aggregate followed by a per-city count, so a city holding a third of all rows
-    still aggregates map-side before the shuffle.
+    still aggregates map-side before the shuffle. ``with_nationalities`` adds
+    the distinct nationality count to the same aggregate (one scan and one
+    shuffle for both distinct counts).
     """
-    return curated.groupBy(CITY).agg(
+    aggs = [
         F.count(F.lit(1)).alias("Total_Reviews"),
         F.count_distinct(HOTEL_NAME).alias("Number_Hotel"),
         mean_of(score_column, exact=True).alias("Average_Score"),
         count_where(is_real_text(NEGATIVE, negative_placeholders)).alias("TotalN"),
         count_where(is_real_text(POSITIVE, positive_placeholders)).alias("TotalP"),
-    )
+    ]
+    if with_nationalities:
+        aggs.append(F.count_distinct(NATIONALITY).alias("Different_Nationality"))
+    return curated.groupBy(CITY).agg(*aggs)
 
 
 def nationalities_per_city(curated: DataFrame) -> DataFrame:

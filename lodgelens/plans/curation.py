@@ -22,6 +22,7 @@ from lodgelens.schema import (
     TEXT_POSITIVE_PLACEHOLDERS,
 )
 from lodgelens.session import run_path
+from lodgelens.sources.committed import UNIT, committed_units, read_units, write_unit
 from lodgelens.plans.sql_curated import (
     ALL_TYPED_REVIEWS_SQL,
     CURATED_CTE,
@@ -42,7 +43,7 @@ def csv_scan_monuments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_curated(curated_df: DataFrame, path: str) -> DataFrame:
     """Write a curated table as Parquet and return a read of it (lineage cut)."""
-    curated_df.select(CURATED_COLUMNS).write.mode("overwrite").parquet(path)
+    curated_df.select(CURATED_COLUMNS).write.parquet(path)
     return curated_df.sparkSession.read.parquet(path)
 
 
@@ -54,7 +55,7 @@ def curated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def damaged_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows that curation drops, written to a quarantine table with the reason."""
     path = run_path(spark, "quarantine")
-    C.damaged_reviews(raw_reviews(spark, data_dir)).write.mode("overwrite").parquet(path)
+    C.damaged_reviews(raw_reviews(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -122,37 +123,27 @@ def merge_curated_delivery(
 ) -> None:
     """Merge one delivery of raw lines into a curated table keyed by review id.
 
-    The target is a Parquet table partitioned by ``batch``. A delivery adds only
-    review ids the table does not already hold (outside this delivery's own
-    partition), de-duplicated within the delivery, and overwrites just its own
-    partition. Merging the same delivery again, or rerunning after a stop at any
-    point, therefore yields the same table; deliveries may arrive in any order.
-    Only the key column of the existing table is read for the anti-join.
+    The target is a write-once committed table with one unit per delivery. A
+    delivery adds only the review ids that other committed deliveries do not
+    hold, de-duplicated within the delivery; only the key column of the existing
+    table is read for that anti-join. A delivery already committed is skipped,
+    and an interrupted one is simply written again (its partial attempt is never
+    committed), so repeated deliveries and reruns never add rows; deliveries may
+    arrive in any order.
     """
+    if batch_key in committed_units(spark, target):
+        return
     rows = C.curate(delivery).dropDuplicates([REVIEW_ID])
-    try:
-        existing = (
-            spark.read.parquet(target)
-            .where(F.col("batch") != F.lit(batch_key))
-            .select(REVIEW_ID)
-        )
-        rows = rows.join(existing, REVIEW_ID, "left_anti")
-    except Exception as err:  # no table yet: the first delivery creates it
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-    (
-        rows.select(CURATED_COLUMNS)
-        .withColumn("batch", F.lit(batch_key))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(target)
-    )
+    existing = read_units(spark, target)
+    if existing is not None:
+        keys = existing.where(F.col(UNIT) != F.lit(batch_key)).select(REVIEW_ID)
+        rows = rows.join(keys, REVIEW_ID, "left_anti")
+    write_unit(rows.select(CURATED_COLUMNS), target, batch_key)
 
 
 def read_curated_target(spark: SparkSession, target: str) -> DataFrame:
-    """The merged curated table without its delivery partition column."""
-    return spark.read.parquet(target).select(CURATED_COLUMNS)
+    """The merged curated table (committed deliveries only)."""
+    return read_units(spark, target).select(CURATED_COLUMNS)
 
 
 # Reference SQL (DuckDB) for the jobs above; see ``sql_curated``.

@@ -17,7 +17,7 @@ from lodgelens.functions.text import is_real_text
 from lodgelens.operators import words as W
 from lodgelens.operators.aggregates import count_where, mean_of, smallest
 from lodgelens.operators.hotels import STATISTICS_COLUMNS, only_hotels
-from lodgelens.operators.places import city_summary, nationalities_per_city
+from lodgelens.operators.places import city_summary
 from lodgelens.plans.hotels import busiest_hotels
 from lodgelens.plans.tables import curated_reviews as curated
 from lodgelens.schema import (
@@ -84,8 +84,7 @@ def city_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col(W.FREQUENCY).alias("Least_Frequency"),
     )
     return (
-        city_summary(df)
-        .join(nationalities_per_city(df), CITY, "left")
+        city_summary(df, with_nationalities=True)
         .join(top, CITY, "left")
         .join(least, CITY, "left")
         .select(

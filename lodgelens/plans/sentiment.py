@@ -8,6 +8,7 @@ only when no saved copy exists.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -39,15 +40,20 @@ def test_half(spark: SparkSession, data_dir: str) -> DataFrame:
     return split(spark, data_dir).where(~F.col("is_train")).drop("is_train")
 
 
-def model_path(spark: SparkSession, data_dir: str, params: S.ForestParams = DEFAULT_PARAMS) -> str:
-    key = hashlib.sha1(f"{data_dir.rstrip('/')}|{params}".encode()).hexdigest()[:16]
-    return work_path(spark, "models", f"sentiment-{key}")
+def model_key(data_dir: str, params: S.ForestParams = DEFAULT_PARAMS) -> str:
+    """Registry key of a model: the input folder and the forest settings."""
+    return hashlib.sha1(f"{data_dir.rstrip('/')}|{params}".encode()).hexdigest()[:16]
+
+
+def _registry(spark: SparkSession) -> str:
+    return work_path(spark, "models", "registry")
 
 
 def train_model(
     spark: SparkSession, data_dir: str, params: S.ForestParams = DEFAULT_PARAMS
 ) -> PipelineModel:
-    """Fit on the training half only and save the pipeline, features included.
+    """Fit on the training half only, save the pipeline (features included) to a
+    fresh folder and register it.
 
     The forest reads its input many times (split finding, then one pass per
     tree level), so the training half is checkpointed to the shared folder first
@@ -57,21 +63,43 @@ def train_model(
     train = training_half(spark, data_dir).checkpoint(eager=True)
     vocabulary = S.tfidf_fit(train)
     model = S.fit_sentiment_model(train, vocabulary, params)
-    model.write().overwrite().save(model_path(spark, data_dir, params))
+    key = model_key(data_dir, params)
+    path = work_path(spark, "models", f"sentiment-{key}-{uuid.uuid4().hex[:12]}")
+    model.write().save(path)
+    entry = spark.createDataFrame(
+        [(key, path)], "key string, path string"
+    ).withColumn("saved_at", F.current_timestamp())
+    entry.coalesce(1).write.mode("append").parquet(_registry(spark))
     return model
 
 
-def saved_model(
+def saved_model_path(
     spark: SparkSession, data_dir: str, params: S.ForestParams = DEFAULT_PARAMS
-) -> PipelineModel:
-    """Load the saved model for this input, fitting and saving it first if absent."""
-    path = model_path(spark, data_dir, params)
+) -> str | None:
+    """Folder of the newest registered model for this input and settings, if any."""
     try:
-        return PipelineModel.load(path)
+        registry = spark.read.parquet(_registry(spark))
     except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-    train_model(spark, data_dir, params)
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+    newest = (
+        registry.where(F.col("key") == F.lit(model_key(data_dir, params)))
+        .orderBy(F.col("saved_at").desc(), F.col("path").desc())
+        .limit(1)
+        .collect()
+    )
+    return newest[0]["path"] if newest else None
+
+
+def saved_model(
+    spark: SparkSession, data_dir: str, params: S.ForestParams = DEFAULT_PARAMS
+) -> PipelineModel:
+    """Load the saved model for this input, fitting and registering one first if absent."""
+    path = saved_model_path(spark, data_dir, params)
+    if path is None:
+        train_model(spark, data_dir, params)
+        path = saved_model_path(spark, data_dir, params)
     return PipelineModel.load(path)
 
 
@@ -125,7 +153,7 @@ def sentiment_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the fitted model and of a copy saved to and loaded from a folder."""
     model = saved_model(spark, data_dir)
     path = run_path(spark, "sentiment_model_copy")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     reloaded = PipelineModel.load(path)
     before = S.predict(model, test_half(spark, data_dir), out="prediction_before")
     both = S.predict(reloaded, before, out="prediction_after")
@@ -149,11 +177,11 @@ def sentiment_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model = train_model(spark, data_dir)
     base = run_path(spark, "sentiment_model_training")
-    S.predict(model, test_half(spark, data_dir)).write.mode("overwrite").parquet(
+    S.predict(model, test_half(spark, data_dir)).write.parquet(
         f"{base}/predictions"
     )
     test = spark.read.parquet(f"{base}/predictions")
-    S.classification_report(test).write.mode("overwrite").parquet(f"{base}/classification_report")
+    S.classification_report(test).write.parquet(f"{base}/classification_report")
     training_rows = training_half(spark, data_dir).agg(
         F.count(F.lit(1)).cast("long").alias("training_rows")
     )

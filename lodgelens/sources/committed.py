@@ -1,0 +1,63 @@
+"""Write-once tables with an append-only commit log.
+
+A logical unit of output (a micro-batch, a delivery, a snapshot) is written to a
+fresh attempt folder ``<path>/data/unit=<unit>/attempt=<id>`` and then recorded
+in ``<path>/commits``. Readers see only committed attempts, one per unit, so a
+write interrupted by a failure is invisible and a retried unit never counts
+twice. Nothing is ever overwritten or deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+UNIT = "unit"
+ATTEMPT = "attempt"
+
+
+def _missing(err: Exception) -> bool:
+    text = str(err)
+    return "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text
+
+
+def commits(spark: SparkSession, path: str) -> DataFrame | None:
+    """One committed attempt per unit (the earliest recorded), or None if nothing is committed."""
+    try:
+        log = spark.read.parquet(f"{path}/commits")
+    except Exception as err:
+        if _missing(err):
+            return None
+        raise
+    return log.groupBy(UNIT).agg(F.min(ATTEMPT).alias(ATTEMPT))
+
+
+def committed_units(spark: SparkSession, path: str) -> list[str]:
+    """Names of the committed units (one row per unit: as many as batches or deliveries)."""
+    log = commits(spark, path)
+    return [] if log is None else [r[UNIT] for r in log.select(UNIT).collect()]
+
+
+def write_unit(df: DataFrame, path: str, unit: str) -> str:
+    """Write one unit to a fresh attempt folder and record it in the commit log."""
+    attempt = f"a{uuid.uuid4().hex}"
+    df.write.parquet(f"{path}/data/{UNIT}={unit}/{ATTEMPT}={attempt}")
+    spark = df.sparkSession
+    record = spark.createDataFrame([(unit, attempt)], f"{UNIT} string, {ATTEMPT} string")
+    record.coalesce(1).write.mode("append").parquet(f"{path}/commits")
+    return attempt
+
+
+def read_units(spark: SparkSession, path: str, units: list[str] | None = None) -> DataFrame | None:
+    """Rows of the committed attempts (optionally of some units), with a ``unit`` column."""
+    log = commits(spark, path)
+    if log is None:
+        return None
+    if units is not None:
+        log = log.where(F.col(UNIT).isin(units))
+    data = spark.read.parquet(f"{path}/data")
+    if units is not None:
+        data = data.where(F.col(UNIT).isin(units))
+    return data.join(log, [UNIT, ATTEMPT], "left_semi").drop(ATTEMPT)

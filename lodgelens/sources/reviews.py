@@ -72,8 +72,7 @@ def write_raw_reviews_csv(df: DataFrame, path: str) -> None:
     """
     (
         df.select(RAW_REVIEW_COLUMNS)
-        .write.mode("overwrite")
-        .option("header", True)
+        .write.option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')

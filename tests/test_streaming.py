@@ -60,11 +60,18 @@ def test_month_counts_stream_equals_batch(spark, raw):
     assert not differences(got.collect(), T.reviews_by_month(C.curate(raw)).collect())
 
 
-def test_word_stream_equals_batch(spark, raw):
+def test_word_stream_equals_batch_before_and_after_compaction(spark, raw):
     base = run_path(spark, "t-stream-words")
-    run_twice(raw, base, lambda l: jobs.start_word_frequency(spark, l, f"{base}/out", f"{base}/ck"))
-    got = jobs.read_word_frequency(spark, f"{base}/out")
-    assert not differences(got.collect(), W.word_frequency(C.curate(raw)).collect())
+    landing, out, ck = f"{base}/landing", f"{base}/out", f"{base}/ck"
+    expected = W.word_frequency(C.curate(raw)).collect()
+    deliver(raw, landing, 4, [0, 1])
+    jobs.start_word_frequency(spark, landing, out, ck).awaitTermination()
+    first = jobs.compact_word_frequency(spark, out)
+    deliver(raw, landing, 4, [2, 3])
+    jobs.start_word_frequency(spark, landing, out, ck).awaitTermination()
+    assert not differences(jobs.read_word_frequency(spark, out).collect(), expected)
+    assert jobs.compact_word_frequency(spark, out) > first
+    assert not differences(jobs.read_word_frequency(spark, out).collect(), expected)
 
 
 def test_merge_is_idempotent_and_order_free(spark, raw):
