@@ -49,12 +49,12 @@ def parse_tags(c: str | Column) -> Column:
     """Bracketed, quoted tag text to a list of trimmed, non-empty tags.
 
     Brackets and single quotes are deleted, the rest is split on comma-space and
-    every piece trimmed of spaces; NULL stays NULL. Trimming every piece equals
-    trimming the whole text and splitting on spaces-comma-spaces, which avoids
-    a per-element lambda.
+    every piece trimmed of spaces; NULL stays NULL. Splitting on
+    spaces-comma-spaces, and on the spaces at either end, gives the same trimmed
+    pieces (plus empty ones, which are dropped) without a per-element lambda.
     """
     raw = _col(c)
-    pieces = F.split(F.trim(F.translate(raw, "[]'", "")), " *, +")
+    pieces = F.split(F.translate(raw, "[]'", ""), "^ +| *, +| +$")
     return F.when(raw.isNotNull(), F.array_remove(pieces, ""))
 
 
