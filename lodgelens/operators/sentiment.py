@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelens.operators.aggregates import explode_elements
+from lodgelens.operators.joins import broadcast_if_small
 from lodgelens.functions.text import (
     TERM_PATTERN,
     WHITESPACE_RUN,
@@ -143,21 +144,30 @@ def tfidf_fit(train: DataFrame, text: str = TEXT) -> DataFrame:
     )
 
 
-def tfidf_transform(rows: DataFrame, vocabulary: DataFrame, text: str = TEXT) -> DataFrame:
+def tfidf_transform(
+    rows: DataFrame,
+    vocabulary: DataFrame,
+    text: str = TEXT,
+    max_broadcast_terms: int = 2_000_000,
+) -> DataFrame:
     """Unit-length TF-IDF weights per (row, term) in SQL, terms outside the vocabulary ignored.
 
     Rows are identified by (review_id, Sentiment): copies of a line are identical,
     so weights are computed once per distinct row and repeated for each copy.
-    The norm is a window over one row's terms, never over a large group.
+    The rows are shuffled once, by that identity; the vocabulary is broadcast
+    after a size check, so the per-term counts and the per-row norm reuse the
+    same partitioning without further shuffles.
     """
-    distinct_rows = rows.groupBy(REVIEW_ID, LABEL, text).agg(F.count(F.lit(1)).alias("_copies"))
-    occurrences = (
-        explode_elements(distinct_rows, terms_of(text), "term", (REVIEW_ID, LABEL, "_copies"))
-        .groupBy(REVIEW_ID, LABEL, "_copies", "term")
-        .agg(F.count(F.lit(1)).alias("_tf"))
+    distinct_rows = rows.groupBy(REVIEW_ID, LABEL).agg(
+        F.min(text).alias(text), F.count(F.lit(1)).alias("_copies")
     )
-    raw = occurrences.join(vocabulary.select("term", "idf"), "term", "inner").withColumn(
-        "_raw", F.col("_tf") * F.col("idf")
+    terms = explode_elements(distinct_rows, terms_of(text), "term", (REVIEW_ID, LABEL, "_copies"))
+    vocab = broadcast_if_small(vocabulary.select("term", "idf"), max_broadcast_terms)
+    raw = (
+        terms.join(vocab, "term", "inner")
+        .groupBy(REVIEW_ID, LABEL, "term")
+        .agg(F.count(F.lit(1)).alias("_tf"), F.first("idf").alias("idf"), F.first("_copies").alias("_copies"))
+        .withColumn("_raw", F.col("_tf") * F.col("idf"))
     )
     norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(REVIEW_ID, LABEL)))
     weighted = raw.withColumn("weight", F.col("_raw") / norm)
