@@ -89,14 +89,14 @@ def test_lookups_use_like_and_unknown_hotels_give_no_row(spark):
     raw = raw_reviews(
         spark,
         [
-            {"Hotel_Name": "P1", "Hotel_Address": "1 Rue 75001 Paris France"},
-            {"Hotel_Name": "R1", "Hotel_Address": "1 Via 00100 Rome Italy"},
+            {"Hotel_Name": "Paris Inn", "Hotel_Address": "1 Rue 75001 Paris France"},
+            {"Hotel_Name": "Roma Inn", "Hotel_Address": "1 Via 00100 Rome Italy"},
         ],
     )
     curated = C.curate(raw)
-    assert [r["Hotel_Name"] for r in hotels_by_city(curated, "Par%").collect()] == ["P1"]
+    assert [r["Hotel_Name"] for r in hotels_by_city(curated, "Par%").collect()] == ["Paris Inn"]
     assert H.compare_hotels(curated, ["Nowhere"]).count() == 0
-    assert H.compare_hotels(curated, ["P1", "P1"]).count() == 1
+    assert H.compare_hotels(curated, ["Paris Inn", "Paris Inn"]).count() == 1
 
 
 def test_mean_of_repeated_score_is_exact(spark):
