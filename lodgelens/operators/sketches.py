@@ -12,6 +12,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -48,27 +50,36 @@ _SUMMARY_SCHEMA = StructType(
 
 
 def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary over batches of words.
+    """Per-partition Misra-Gries summary over Arrow batches of words.
 
-    Emits at most ``capacity`` (word, count) rows plus one row with a NULL word
-    carrying the number of occurrences the partition saw.
+    Each batch is counted with Arrow's hash kernel, merged into at most
+    ``capacity`` counters, and reduced whenever more survive. Emits the
+    counters plus one row with a NULL word carrying the number of occurrences
+    the partition saw.
     """
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = pd.Series(dtype="int64")
         seen = 0
         for batch in batches:
-            words = batch[WORD].dropna()
-            seen += len(words)
-            counters = counters.add(words.value_counts(), fill_value=0).astype("int64")
+            words = batch.column(0)
+            seen += len(words) - words.null_count
+            counts = pc.value_counts(pc.drop_null(words))
+            if len(counts) == 0:
+                continue
+            batch_counts = pd.Series(
+                counts.field("counts").to_numpy(zero_copy_only=False).astype("int64"),
+                index=counts.field("values").to_pandas(),
+            )
+            counters = counters.add(batch_counts, fill_value=0).astype("int64")
             if len(counters) > capacity:
                 # Subtract the (capacity + 1)-th largest count from every counter
                 # and keep the positive ones: at most `capacity` survive.
                 cut = counters.nlargest(capacity + 1).iloc[-1]
                 counters = counters[counters > cut] - cut
-        out = pd.DataFrame({WORD: counters.index.astype(object), "n": counters.values})
-        total = pd.DataFrame({WORD: [None], "n": [seen]})
-        yield pd.concat([out, total], ignore_index=True)
+        words_out = pa.array(list(counters.index) + [None], type=pa.string())
+        counts_out = pa.array(list(counters.values) + [seen], type=pa.int64())
+        yield pa.RecordBatch.from_arrays([words_out, counts_out], names=[WORD, "n"])
 
     return summarise
 
@@ -86,7 +97,7 @@ def approx_top_words(
     is low by at most ``N / (counters + 1)``, and at most ``report`` rows come out.
     """
     words = review_words(curated, keep=())
-    summaries = words.mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)
+    summaries = words.mapInArrow(_misra_gries(counters), _SUMMARY_SCHEMA)
     merged = summaries.groupBy(WORD).agg(F.sum("n").alias("n"))
     total = merged.where(F.col(WORD).isNull()).select(F.col("n").alias("_occurrences"))
     occurrences = F.col("_occurrences")

@@ -20,8 +20,12 @@ def spread_small_input(df: DataFrame, key: str) -> DataFrame:
     spread by a hash of its key, which keeps recomputation after an executor loss
     deterministic.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        scan_tasks = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a SparkContext (Spark Connect) keep the scan as is
+        return df
+    if scan_tasks >= cores:
         return df
     return df.repartition(cores, key)
 

@@ -21,18 +21,22 @@ _APP_FOLDER = "lodgelens"
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session, creating one locally if unset."""
     path = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:  # Spark Connect: the server owns the checkpoint folder
+        context = None
+    if not path and context is not None:
+        path = context.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        master = spark.sparkContext.master or ""
+        master = spark.conf.get("spark.master", "")
         if not master.startswith("local"):
             raise ValueError(
                 "spark.checkpoint.dir must name a folder shared by all executors"
             )
         path = tempfile.mkdtemp(prefix="lodgelens-")
         spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 

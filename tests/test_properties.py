@@ -83,3 +83,20 @@ def test_tfidf_rows_have_unit_length(curated):
         .collect()
     )
     assert norms and all(math.isclose(r["s"], 1.0, rel_tol=1e-9) for r in norms)
+
+
+@pytest.mark.parametrize("counters", [5, 50])
+def test_frequent_words_stay_within_the_summary_bound(curated, counters):
+    from lodgelens.operators.sketches import approx_top_words
+
+    exact = {r["word"]: r["Frequency"] for r in W.word_frequency(curated).collect()}
+    n = sum(exact.values())
+    parts = curated.rdd.getNumPartitions()
+    got = {
+        r["word"]: r["Frequency_Estimate"]
+        for r in approx_top_words(curated.repartition(4), support=0.02, counters=counters).collect()
+    }
+    bound = n / (counters + 1)
+    assert parts >= 1 and len(got) <= 100
+    assert all(w in got for w, f in exact.items() if f >= 0.02 * n)
+    assert all(0 <= exact[w] - est <= bound for w, est in got.items())
