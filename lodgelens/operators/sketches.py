@@ -95,7 +95,11 @@ def approx_top_words(
 
     Every word with frequency at least ``support * N`` is reported, each estimate
     is low by at most ``N / (counters + 1)``, and at most ``report`` rows come out.
+    The recall guarantee needs that error to stay below the support, so
+    ``counters + 1`` must exceed ``1 / support``.
     """
+    if (counters + 1) * support <= 1:
+        raise ValueError("counters + 1 must exceed 1 / support for the recall guarantee")
     words = review_words(curated, keep=())
     summaries = words.mapInArrow(_misra_gries(counters), _SUMMARY_SCHEMA)
     merged = summaries.groupBy(WORD).agg(F.sum("n").alias("n"))

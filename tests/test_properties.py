@@ -85,7 +85,7 @@ def test_tfidf_rows_have_unit_length(curated):
     assert norms and all(math.isclose(r["s"], 1.0, rel_tol=1e-9) for r in norms)
 
 
-@pytest.mark.parametrize("counters", [5, 50])
+@pytest.mark.parametrize("counters", [60, 400])
 def test_frequent_words_stay_within_the_summary_bound(curated, counters):
     from lodgelens.operators.sketches import approx_top_words
 
@@ -100,3 +100,10 @@ def test_frequent_words_stay_within_the_summary_bound(curated, counters):
     assert parts >= 1 and len(got) <= 100
     assert all(w in got for w, f in exact.items() if f >= 0.02 * n)
     assert all(0 <= exact[w] - est <= bound for w, est in got.items())
+
+
+def test_frequent_words_reject_a_summary_too_small_for_the_support(curated):
+    from lodgelens.operators.sketches import approx_top_words
+
+    with pytest.raises(ValueError):
+        approx_top_words(curated, support=0.02, counters=5)
