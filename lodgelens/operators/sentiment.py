@@ -19,6 +19,7 @@ from pyspark.ml.feature import (
     ElementwiseProduct,
     Normalizer,
     RegexTokenizer,
+    StopWordsRemover,
 )
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
@@ -43,21 +44,20 @@ from lodgelens.schema import (
 TEXT = "Review"
 LABEL = "Sentiment"
 SPLIT_SEED = "42"
-# English stop words removed by the optional scoring-side clean-up (the usual
-# NLTK English list, lower case).
+# English stop words: Spark MLlib's default English list (StopWordsRemover), in its order.
 ENGLISH_STOP_WORDS = (
-    "i me my myself we our ours ourselves you you're you've you'll you'd your yours "
-    "yourself yourselves he him his himself she she's her hers herself it it's its "
-    "itself they them their theirs themselves what which who whom this that that'll "
-    "these those am is are was were be been being have has had having do does did "
-    "doing a an the and but if or because as until while of at by for with about "
-    "against between into through during before after above below to from up down in "
-    "out on off over under again further then once here there when where why how all "
-    "any both each few more most other some such no nor not only own same so than too "
-    "very s t can will just don don't should should've now d ll m o re ve y ain aren "
-    "aren't couldn couldn't didn didn't doesn doesn't hadn hadn't hasn hasn't haven "
-    "haven't isn isn't ma mightn mightn't mustn mustn't needn needn't shan shan't "
-    "shouldn shouldn't wasn wasn't weren weren't won won't wouldn wouldn't"
+    "i me my myself we our ours ourselves you your yours yourself yourselves he him his "
+    "himself she her hers herself it its itself they them their theirs themselves what which "
+    "who whom this that these those am is are was were be been being have has had having do "
+    "does did doing a an the and but if or because as until while of at by for with about "
+    "against between into through during before after above below to from up down in out on "
+    "off over under again further then once here there when where why how all any both each "
+    "few more most other some such no nor not only own same so than too very s t can will "
+    "just don should now i'll you'll he'll she'll we'll they'll i'd you'd he'd she'd we'd "
+    "they'd i'm you're he's she's it's we're they're i've we've you've they've isn't aren't "
+    "wasn't weren't haven't hasn't hadn't don't doesn't didn't won't wouldn't shan't "
+    "shouldn't mustn't can't couldn't cannot could here's how's let's ought that's there's "
+    "what's when's where's who's why's would"
 ).split()
 
 
@@ -205,8 +205,6 @@ def feature_stages(
     ]
     tokens = "_tokens"
     if remove_stop_words:
-        from pyspark.ml.feature import StopWordsRemover
-
         stages.append(
             StopWordsRemover(
                 inputCol=tokens, outputCol="_kept", stopWords=list(ENGLISH_STOP_WORDS)

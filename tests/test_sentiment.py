@@ -90,3 +90,9 @@ def test_preprocessing_drops_punctuation_and_stop_words(spark):
     )
     rows = [(r["submission_id"], r["position"], r["token"]) for r in S.preprocess_text(requests).collect()]
     assert sorted(rows) == [(1, 0, "room"), (1, 1, "clean")]
+
+
+def test_stop_list_is_sparks_default_english_list(spark):
+    from pyspark.ml.feature import StopWordsRemover
+
+    assert S.ENGLISH_STOP_WORDS == StopWordsRemover.loadDefaultStopWords("english")
