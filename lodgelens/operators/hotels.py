@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.text import is_real_text
-from lodgelens.operators.aggregates import count_where, mean_of, smallest
+from lodgelens.operators.aggregates import EXACT_SUM_TYPE, count_where, mean_of, smallest
 from lodgelens.schema import (
     ADDITIONAL_SCORING,
     AVERAGE_SCORE,
@@ -46,10 +46,18 @@ STATISTICS_COLUMNS = [
 
 
 def hotel_locations(curated: DataFrame) -> DataFrame:
-    """One position per hotel name: the smallest (lat, lng) pair of its rows."""
+    """One position per hotel name: the smallest (lat, lng) pair of its rows.
+
+    Rows are first reduced to distinct (hotel, lat, lng) with a hash aggregate;
+    the struct minimum, which Spark can only evaluate with a sort-based
+    aggregate, then runs over that small intermediate.
+    """
+    positions = curated.groupBy(HOTEL_NAME, LAT, LNG).agg(F.count(F.lit(1)).alias("_n"))
+    # The row count rides along in the struct (positions are distinct, so it never
+    # decides the order); referencing it keeps the reducing aggregate in the plan.
     return (
-        curated.groupBy(HOTEL_NAME)
-        .agg(smallest(LAT, LNG).alias("p"))
+        positions.groupBy(HOTEL_NAME)
+        .agg(smallest(LAT, LNG, "_n").alias("p"))
         .select(HOTEL_NAME, F.col("p.lat").alias(LAT), F.col("p.lng").alias(LNG))
     )
 
@@ -69,22 +77,39 @@ def hotel_statistics(
     negative_placeholders: Sequence[str] = TEXT_NEGATIVE_PLACEHOLDERS,
     positive_placeholders: Sequence[str] = TEXT_POSITIVE_PLACEHOLDERS,
 ) -> DataFrame:
-    """Review counts, reviewer score range and mean, position and mean extra scoring."""
+    """Review counts, reviewer score range and mean, position and mean extra scoring.
+
+    Two aggregation levels: a hash aggregate of additive partials per
+    (hotel, lat, lng) over all rows, then per hotel over those few rows, where
+    the smallest position is picked.
+    """
+    score = F.col(REVIEWER_SCORE).try_cast(EXACT_SUM_TYPE)
+    partials = curated.groupBy(HOTEL_NAME, LAT, LNG).agg(
+        F.count(F.lit(1)).alias("_n"),
+        count_where(is_real_text(POSITIVE, positive_placeholders)).alias("_pos"),
+        count_where(is_real_text(NEGATIVE, negative_placeholders)).alias("_neg"),
+        F.max(REVIEWER_SCORE).alias("_max"),
+        F.min(REVIEWER_SCORE).alias("_min"),
+        F.sum(score).alias("_score_sum"),
+        F.count(score).alias("_score_n"),
+        F.sum(ADDITIONAL_SCORING).alias("_extra_sum"),
+        F.count(ADDITIONAL_SCORING).alias("_extra_n"),
+    )
     return (
-        curated.groupBy(HOTEL_NAME)
+        partials.groupBy(HOTEL_NAME)
         .agg(
-            F.count(F.lit(1)).alias("Total_Reviews"),
-            count_where(is_real_text(POSITIVE, positive_placeholders)).alias(
-                "Total_Positive_Reviews"
+            F.sum("_n").cast("long").alias("Total_Reviews"),
+            F.sum("_pos").cast("long").alias("Total_Positive_Reviews"),
+            F.sum("_neg").cast("long").alias("Total_Negative_Reviews"),
+            F.max("_max").alias("Max_Reviewer_Score"),
+            F.min("_min").alias("Min_Reviewer_Score"),
+            F.try_divide(F.sum("_score_sum").cast("double"), F.sum("_score_n")).alias(
+                "Avg_Reviewer_Score"
             ),
-            count_where(is_real_text(NEGATIVE, negative_placeholders)).alias(
-                "Total_Negative_Reviews"
-            ),
-            F.max(REVIEWER_SCORE).alias("Max_Reviewer_Score"),
-            F.min(REVIEWER_SCORE).alias("Min_Reviewer_Score"),
-            mean_of(REVIEWER_SCORE, exact=True).alias("Avg_Reviewer_Score"),
             smallest(LAT, LNG).alias("p"),
-            mean_of(ADDITIONAL_SCORING).alias("Avg_Additional_Number_of_Scoring"),
+            F.try_divide(F.sum("_extra_sum"), F.sum("_extra_n")).alias(
+                "Avg_Additional_Number_of_Scoring"
+            ),
         )
         .withColumns({"Latitude": F.col("p.lat"), "Longitude": F.col("p.lng")})
         .select(STATISTICS_COLUMNS)
