@@ -71,6 +71,10 @@ class ForestParams:
     seed: int = 42
     feature_subset: str = "sqrt"
     min_instances_per_node: int = 1
+    # Statistics memory per pass and cached node ids: deep trees then need fewer
+    # passes over the data and no recomputation of each row's node.
+    max_memory_mb: int = 1024
+    cache_node_ids: bool = True
 
 
 def sentiment_dataset(
@@ -242,6 +246,8 @@ def fit_sentiment_model(
         seed=params.seed,
         featureSubsetStrategy=params.feature_subset,
         minInstancesPerNode=params.min_instances_per_node,
+        maxMemoryInMB=params.max_memory_mb,
+        cacheNodeIds=params.cache_node_ids,
         impurity="gini",
     )
     pipeline = Pipeline(stages=[*feature_stages(terms, idf, text="_text"), forest])

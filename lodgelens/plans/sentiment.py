@@ -53,7 +53,14 @@ def train_model(
     spark: SparkSession, data_dir: str, params: S.ForestParams = DEFAULT_PARAMS
 ) -> PipelineModel:
     """Fit on the training half only, save the pipeline (features included) to a
-    fresh folder and register it.
+    fresh folder and register it."""
+    return _fit_and_register(spark, data_dir, params)[0]
+
+
+def _fit_and_register(
+    spark: SparkSession, data_dir: str, params: S.ForestParams
+) -> tuple[PipelineModel, DataFrame]:
+    """Fit, save and register a model; returns it with its checkpointed training half.
 
     The forest reads its input many times (split finding, then one pass per
     tree level), so the training half is checkpointed to the shared folder first
@@ -70,7 +77,7 @@ def train_model(
         [(key, path)], "key string, path string"
     ).withColumn("saved_at", F.current_timestamp())
     entry.coalesce(1).write.mode("append").parquet(_registry(spark))
-    return model
+    return model, train
 
 
 def saved_model_path(
@@ -175,16 +182,14 @@ def sentiment_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     Test predictions are written once and both the report and the summary row
     read that table, so the forest scores the test half a single time.
     """
-    model = train_model(spark, data_dir)
+    model, train = _fit_and_register(spark, data_dir, DEFAULT_PARAMS)
     base = run_path(spark, "sentiment_model_training")
     S.predict(model, test_half(spark, data_dir)).write.parquet(
         f"{base}/predictions"
     )
     test = spark.read.parquet(f"{base}/predictions")
     S.classification_report(test).write.parquet(f"{base}/classification_report")
-    training_rows = training_half(spark, data_dir).agg(
-        F.count(F.lit(1)).cast("long").alias("training_rows")
-    )
+    training_rows = train.agg(F.count(F.lit(1)).cast("long").alias("training_rows"))
     summary = S.accuracy(test).select(F.col("test_rows").cast("long"), "accuracy")
     return training_rows.crossJoin(F.broadcast(summary)).select(
         "training_rows",
