@@ -41,10 +41,19 @@ def csv_scan_monuments(spark: SparkSession, data_dir: str) -> DataFrame:
     return monuments(spark, data_dir)
 
 
-def write_curated(curated_df: DataFrame, path: str) -> DataFrame:
-    """Write a curated table as Parquet and return a read of it (lineage cut)."""
-    curated_df.select(CURATED_COLUMNS).write.parquet(path)
-    return curated_df.sparkSession.read.parquet(path)
+def write_curated(
+    curated_df: DataFrame, path: str, partition_by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Write a curated table as Parquet and return a read of it (lineage cut).
+
+    ``partition_by=("Review_Year",)`` lays the table out by year, so period
+    queries over the written table read only the years they filter on.
+    """
+    writer = curated_df.select(CURATED_COLUMNS).write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return curated_df.sparkSession.read.parquet(path).select(CURATED_COLUMNS)
 
 
 def curated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

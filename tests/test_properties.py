@@ -107,3 +107,12 @@ def test_frequent_words_reject_a_summary_too_small_for_the_support(curated):
 
     with pytest.raises(ValueError):
         approx_top_words(curated, support=0.02, counters=5)
+
+
+def test_curated_table_written_by_year_reads_back_whole(spark, curated):
+    from lodgelens.plans.curation import write_curated
+    from lodgelens.session import run_path
+
+    back = write_curated(curated, run_path(spark, "t-curated-by-year"), ("Review_Year",))
+    assert back.columns == curated.columns
+    assert not differences(back.collect(), curated.collect())
