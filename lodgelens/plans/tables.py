@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.operators.curate import curate
-from lodgelens.schema import REVIEW_ID
 from lodgelens.sources.monuments import MONUMENTS_TABLE, read_monuments
 from lodgelens.sources.requests import SCORE_REQUESTS_TABLE, read_score_requests
 from lodgelens.sources.reviews import REVIEWS_TABLE, read_raw_reviews, table_path
 
 
-def spread_small_input(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition an input that scans in fewer tasks than the cluster has cores.
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that scans in fewer tasks than the cluster has cores.
 
     A large splittable input already scans in many tasks and is returned
     unchanged (no shuffle). An input with few row groups or a non-splittable file
     would otherwise run all parsing and tokenising in a handful of tasks, so it is
-    spread by a hash of its key, which keeps recomputation after an executor loss
-    deterministic.
+    spread round-robin: even when one line is delivered a vast number of times
+    its copies do not pile up in one task, and Spark sorts each input partition
+    before distributing, so a recomputation after an executor loss sends every
+    row to the same place.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
@@ -27,13 +28,11 @@ def spread_small_input(df: DataFrame, key: str) -> DataFrame:
         return df
     if scan_tasks >= cores:
         return df
-    return df.repartition(cores, key)
+    return df.repartition(cores)
 
 
 def raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_small_input(
-        read_raw_reviews(spark, table_path(data_dir, REVIEWS_TABLE)), REVIEW_ID
-    )
+    return spread_small_input(read_raw_reviews(spark, table_path(data_dir, REVIEWS_TABLE)))
 
 
 def curated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
