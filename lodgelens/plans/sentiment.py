@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lodgelens.operators import sentiment as S
 from lodgelens.plans.tables import curated_reviews as curated
 from lodgelens.plans.tables import score_requests
+from lodgelens.sources.reviews import REVIEWS_TABLE, read_raw_reviews, table_path
 from lodgelens.session import run_path, shared_dir, work_path
 from lodgelens.operators.sentiment import ENGLISH_STOP_WORDS
 from lodgelens.plans.sql_curated import CURATED_CTE
@@ -40,9 +41,21 @@ def test_half(spark: SparkSession, data_dir: str) -> DataFrame:
     return split(spark, data_dir).where(~F.col("is_train")).drop("is_train")
 
 
-def model_key(data_dir: str, params: S.ForestParams = DEFAULT_PARAMS) -> str:
-    """Registry key of a model: the input folder and the forest settings."""
-    return hashlib.sha1(f"{data_dir.rstrip('/')}|{params}".encode()).hexdigest()[:16]
+# Bumped whenever the features or labels a model is fitted on change meaning.
+MODEL_FORMAT = 2
+
+
+def model_key(
+    spark: SparkSession, data_dir: str, params: S.ForestParams = DEFAULT_PARAMS
+) -> str:
+    """Registry key of a model: input folder, its row count, forest settings, format.
+
+    The row count (answered from Parquet metadata, reading no columns) makes a
+    changed export train a new model instead of reusing one fitted on older data.
+    """
+    rows = read_raw_reviews(spark, table_path(data_dir, REVIEWS_TABLE)).select().count()
+    text = f"{data_dir.rstrip('/')}|{rows}|{params}|{MODEL_FORMAT}"
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
 def _registry(spark: SparkSession) -> str:
@@ -70,7 +83,7 @@ def _fit_and_register(
     train = training_half(spark, data_dir).checkpoint(eager=True)
     vocabulary = S.tfidf_fit(train)
     model = S.fit_sentiment_model(train, vocabulary, params)
-    key = model_key(data_dir, params)
+    key = model_key(spark, data_dir, params)
     path = work_path(spark, "models", f"sentiment-{key}-{uuid.uuid4().hex[:12]}")
     model.write().save(path)
     entry = spark.createDataFrame(
@@ -91,7 +104,7 @@ def saved_model_path(
             return None
         raise
     newest = (
-        registry.where(F.col("key") == F.lit(model_key(data_dir, params)))
+        registry.where(F.col("key") == F.lit(model_key(spark, data_dir, params)))
         .orderBy(F.col("saved_at").desc(), F.col("path").desc())
         .limit(1)
         .collect()
