@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
 
 from lodgelens.schema import RAW_REVIEW_COLUMNS
 from lodgelens.session import run_path
