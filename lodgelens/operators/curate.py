@@ -50,10 +50,12 @@ def cast_coordinates(raw: DataFrame) -> DataFrame:
 
 
 def parse_review_date(raw: DataFrame) -> DataFrame:
+    """Review date parsed from unpadded month/day/year text."""
     return raw.select(F.col(REVIEW_ID), P.parse_review_date(REVIEW_DATE).alias(REVIEW_DATE))
 
 
 def review_year_month(raw: DataFrame) -> DataFrame:
+    """Review date with its calendar year and month."""
     d = P.parse_review_date(REVIEW_DATE)
     return raw.select(
         F.col(REVIEW_ID),
@@ -64,18 +66,22 @@ def review_year_month(raw: DataFrame) -> DataFrame:
 
 
 def parse_days_since_review(raw: DataFrame) -> DataFrame:
+    """Days since the review, from text such as '31 days'."""
     return raw.select(F.col(REVIEW_ID), P.first_digit_run(DAYS_SINCE).alias(DAYS_SINCE))
 
 
 def parse_tags(raw: DataFrame) -> DataFrame:
+    """Tag text parsed into a list of clean tags."""
     return raw.select(F.col(REVIEW_ID), P.parse_tags(TAGS).alias(TAGS))
 
 
 def extract_country(raw: DataFrame) -> DataFrame:
+    """Hotel country from the end of the address."""
     return raw.select(F.col(REVIEW_ID), P.extract_country(HOTEL_ADDRESS).alias(COUNTRY))
 
 
 def extract_city(raw: DataFrame) -> DataFrame:
+    """Hotel city from the address and its country."""
     country = P.extract_country(HOTEL_ADDRESS)
     return raw.select(F.col(REVIEW_ID), P.extract_city(HOTEL_ADDRESS, country).alias(CITY))
 
@@ -105,12 +111,14 @@ def typed_reviews(raw: DataFrame) -> DataFrame:
 
 
 def has_coordinates(lat: str | Column = LAT, lng: str | Column = LNG) -> Column:
+    """True when both coordinates are present."""
     lat = F.col(lat) if isinstance(lat, str) else lat
     lng = F.col(lng) if isinstance(lng, str) else lng
     return lat.isNotNull() & lng.isNotNull()
 
 
 def has_nationality(trimmed: str | Column = NATIONALITY) -> Column:
+    """True when the trimmed nationality is present and non-empty."""
     c = F.col(trimmed) if isinstance(trimmed, str) else trimmed
     return c.isNotNull() & (c != F.lit(""))
 
@@ -144,6 +152,7 @@ def damaged_reviews(raw: DataFrame) -> DataFrame:
 
 
 def review_season(curated: DataFrame) -> DataFrame:
+    """Season of each curated review's month."""
     return curated.select(
         F.col(REVIEW_ID), F.col(MONTH), P.season_of_month(MONTH).alias("Season")
     )

@@ -123,6 +123,7 @@ def only_hotels(curated: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def compare_hotels(curated: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Hotel statistics for the given hotel names (unknown names give no row)."""
     return hotel_statistics(only_hotels(curated, names))
 
 
@@ -146,6 +147,7 @@ def latest_review_per_hotel(curated: DataFrame) -> DataFrame:
 
 
 def latest_reviews_for_hotels(curated: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Latest review of the given hotels, named for a side-by-side view."""
     return latest_review_per_hotel(only_hotels(curated, names)).select(
         HOTEL_NAME,
         F.col(DAYS_SINCE).alias("DSR"),
@@ -167,8 +169,10 @@ def rows_at_maximum(curated: DataFrame, value_column: str, text_column: str) ->
 
 
 def longest_positive_reviews(curated: DataFrame) -> DataFrame:
+    """Every positive text at the largest supplied positive word count."""
     return rows_at_maximum(curated, POSITIVE_WORDS, POSITIVE)
 
 
 def longest_negative_reviews(curated: DataFrame) -> DataFrame:
+    """Every negative text at the largest supplied negative word count."""
     return rows_at_maximum(curated, NEGATIVE_WORDS, NEGATIVE)

@@ -50,6 +50,7 @@ def city_summary(
 
 
 def nationalities_per_city(curated: DataFrame) -> DataFrame:
+    """Distinct reviewer nationalities per city, by city."""
     return (
         curated.groupBy(CITY)
         .agg(F.count_distinct(NATIONALITY).alias("Different_Nationality"))

@@ -118,6 +118,7 @@ def training_flag(text: str | Column = TEXT, seed: str = SPLIT_SEED) -> Column:
 
 
 def train_test_split(dataset: DataFrame, seed: str = SPLIT_SEED) -> DataFrame:
+    """Labelled rows with their deterministic training flag."""
     return dataset.withColumn("is_train", training_flag(TEXT, seed))
 
 
@@ -263,14 +264,17 @@ def predict(model: PipelineModel, rows: DataFrame, text: str = TEXT, out: str =
 
 
 def forest_of(model: PipelineModel) -> RandomForestClassificationModel:
+    """The random forest stage of a fitted pipeline."""
     return model.stages[-1]
 
 
 def vocabulary_of(model: PipelineModel) -> list[str]:
+    """Vocabulary terms of a fitted pipeline, in feature order."""
     return next(s for s in model.stages if isinstance(s, CountVectorizerModel)).vocabulary
 
 
 def accuracy(predictions: DataFrame, label: str = LABEL, prediction: str = "prediction") -> DataFrame:
+    """Row count and share of rows whose prediction equals the label."""
     return predictions.agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.avg((F.col(label) == F.col(prediction)).cast("double")).alias("accuracy"),
@@ -354,6 +358,7 @@ def classification_report(
 
 
 def label_names(prediction: str = "prediction") -> Column:
+    """'Positive' for prediction 1, else 'Negative'."""
     return F.when(F.col(prediction) == 1, F.lit("Positive")).otherwise(F.lit("Negative"))
 
 

@@ -25,6 +25,7 @@ DEFAULT_RELATIVE_SD = 0.01
 
 
 def approx_hotels_per_city(curated: DataFrame, rsd: float = DEFAULT_RELATIVE_SD) -> DataFrame:
+    """Estimated distinct hotels per city (HyperLogLog++)."""
     return curated.groupBy(CITY).agg(
         F.approx_count_distinct(HOTEL_NAME, rsd).alias("Number_Hotel_Estimate")
     )
@@ -33,12 +34,14 @@ def approx_hotels_per_city(curated: DataFrame, rsd: float = DEFAULT_RELATIVE_SD)
 def approx_nationalities_per_city(
     curated: DataFrame, rsd: float = DEFAULT_RELATIVE_SD
 ) -> DataFrame:
+    """Estimated distinct nationalities per city (HyperLogLog++)."""
     return curated.groupBy(CITY).agg(
         F.approx_count_distinct(NATIONALITY, rsd).alias("Different_Nationality_Estimate")
     )
 
 
 def approx_distinct_words(curated: DataFrame, rsd: float = DEFAULT_RELATIVE_SD) -> DataFrame:
+    """Estimated size of the review vocabulary (HyperLogLog++)."""
     return review_words(curated, keep=()).agg(
         F.approx_count_distinct(WORD, rsd).alias("Distinct_Words_Estimate")
     )

@@ -13,18 +13,22 @@ PERIOD = [YEAR, MONTH]
 
 
 def reviews_by_year(curated: DataFrame) -> DataFrame:
+    """Reviews per year, NULL year first."""
     return curated.groupBy(YEAR).agg(F.count(F.lit(1)).alias("count")).orderBy(YEAR)
 
 
 def reviews_by_month(curated: DataFrame) -> DataFrame:
+    """Reviews per year and month, NULL date first."""
     return curated.groupBy(*PERIOD).agg(F.count(F.lit(1)).alias("count")).orderBy(*PERIOD)
 
 
 def avg_score_by_year(curated: DataFrame, score_column: str = AVERAGE_SCORE) -> DataFrame:
+    """Mean score per year, weighted by review."""
     return curated.groupBy(YEAR).agg(mean_of(score_column, exact=True).alias(score_column)).orderBy(YEAR)
 
 
 def avg_score_by_month(curated: DataFrame, score_column: str = AVERAGE_SCORE) -> DataFrame:
+    """Mean score per year and month, weighted by review."""
     return (
         curated.groupBy(*PERIOD).agg(mean_of(score_column, exact=True).alias(score_column)).orderBy(*PERIOD)
     )

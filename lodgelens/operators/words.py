@@ -24,10 +24,12 @@ def review_words(curated: DataFrame, *, keep: tuple[str, ...] = (REVIEW_ID,)) ->
 
 
 def word_frequency(curated: DataFrame) -> DataFrame:
+    """Occurrences of each word over all reviews."""
     return review_words(curated, keep=()).groupBy(WORD).agg(F.count(F.lit(1)).alias(FREQUENCY))
 
 
 def word_frequency_by(curated: DataFrame, key: str) -> DataFrame:
+    """Occurrences of each word per value of a key column."""
     return (
         review_words(curated, keep=(key,))
         .groupBy(key, WORD)
@@ -36,10 +38,12 @@ def word_frequency_by(curated: DataFrame, key: str) -> DataFrame:
 
 
 def word_frequency_by_city(curated: DataFrame) -> DataFrame:
+    """Occurrences of each word per city."""
     return word_frequency_by(curated, CITY)
 
 
 def word_frequency_by_year(curated: DataFrame) -> DataFrame:
+    """Occurrences of each word per review year."""
     return word_frequency_by(curated, YEAR)
 
 
@@ -81,14 +85,17 @@ def one_word_per_group(frequencies: DataFrame, key: str, *, most: bool) -> DataF
 
 
 def most_used_word_by_year(by_year: DataFrame) -> DataFrame:
+    """One most frequent word per year, ties to the smallest word."""
     return one_word_per_group(by_year, YEAR, most=True)
 
 
 def least_used_word_by_year(by_year: DataFrame) -> DataFrame:
+    """One least frequent word per year, ties to the smallest word."""
     return one_word_per_group(by_year, YEAR, most=False)
 
 
 def least_used_word_by_city(by_city: DataFrame) -> DataFrame:
+    """One least frequent word per known city, ties to the smallest word."""
     return one_word_per_group(by_city.where(F.col(CITY).isNotNull()), CITY, most=False)
 
 
@@ -129,8 +136,10 @@ def top_weights(counts: DataFrame, count_column: str, k: int = 200) -> DataFrame
 
 
 def top_word_weights(frequencies: DataFrame, k: int = 200) -> DataFrame:
+    """The k most frequent words with word-cloud weights."""
     return top_weights(frequencies, FREQUENCY, k)
 
 
 def top_tag_weights(tags: DataFrame, k: int = 200) -> DataFrame:
+    """The k most used tags with word-cloud weights."""
     return top_weights(tags, "count", k)

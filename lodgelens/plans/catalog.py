@@ -10,10 +10,12 @@ from lodgelens.plans.sql_curated import CURATED_CTE
 
 
 def distinct_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct hotel names."""
     return K.distinct_hotels(curated(spark, data_dir))
 
 
 def distinct_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct tags over all parsed tag lists."""
     return K.distinct_tags(curated(spark, data_dir))
 
 
@@ -22,22 +24,27 @@ def distinct_nationalities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct hotel countries, NULL included when present."""
     return K.distinct_countries(curated(spark, data_dir))
 
 
 def distinct_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct hotel cities, NULL included when present."""
     return K.distinct_cities(curated(spark, data_dir))
 
 
 def hotels_by_country(spark: SparkSession, data_dir: str, pattern: str = "United%") -> DataFrame:
+    """Hotels whose country matches a case-sensitive LIKE pattern."""
     return K.hotels_by_country(curated(spark, data_dir), pattern)
 
 
 def hotels_by_city(spark: SparkSession, data_dir: str, pattern: str = "Par%") -> DataFrame:
+    """Hotels whose city matches a case-sensitive LIKE pattern."""
     return K.hotels_by_city(curated(spark, data_dir), pattern)
 
 
 def count_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of curated rows."""
     return K.count_reviews(curated(spark, data_dir))
 
 
@@ -46,6 +53,7 @@ def count_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_nationalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct (trimmed) reviewer nationalities."""
     return K.count_nationalities(curated(spark, data_dir))
 
 

@@ -55,15 +55,18 @@ def latest_review_per_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_reviews_for_hotels(
     spark: SparkSession, data_dir: str, names: Sequence[str] | None = None
 ) -> DataFrame:
+    """Latest review of the given hotels, named for a side-by-side view."""
     df = curated(spark, data_dir)
     return H.latest_reviews_for_hotels(df, names if names is not None else busiest_hotels(df))
 
 
 def longest_positive_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every positive text at the largest supplied positive word count."""
     return H.longest_positive_reviews(curated(spark, data_dir))
 
 
 def longest_negative_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every negative text at the largest supplied negative word count."""
     return H.longest_negative_reviews(curated(spark, data_dir))
 
 

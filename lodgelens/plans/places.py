@@ -15,6 +15,7 @@ def city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nationalities_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct reviewer nationalities per city, by city."""
     return PL.nationalities_per_city(curated(spark, data_dir))
 
 

@@ -128,6 +128,7 @@ def sentiment_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled rows with their deterministic training flag."""
     return split(spark, data_dir)
 
 

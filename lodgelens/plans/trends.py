@@ -10,18 +10,22 @@ from lodgelens.plans.sql_curated import CURATED_CTE
 
 
 def reviews_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per year, NULL year first."""
     return T.reviews_by_year(curated(spark, data_dir))
 
 
 def reviews_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per year and month, NULL date first."""
     return T.reviews_by_month(curated(spark, data_dir))
 
 
 def avg_score_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score per year, weighted by review."""
     return T.avg_score_by_year(curated(spark, data_dir))
 
 
 def avg_score_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score per year and month, weighted by review."""
     return T.avg_score_by_month(curated(spark, data_dir))
 
 

@@ -11,14 +11,17 @@ from lodgelens.plans.sql_curated import CURATED_CTE, REVIEW_WORDS_SQL
 
 
 def word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each word over all reviews."""
     return W.word_frequency(curated(spark, data_dir))
 
 
 def word_frequency_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each word per city."""
     return W.word_frequency_by_city(curated(spark, data_dir))
 
 
 def word_frequency_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each word per review year."""
     return W.word_frequency_by_year(curated(spark, data_dir))
 
 
@@ -31,10 +34,12 @@ def most_least_used_word(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def most_used_word_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One most frequent word per year, ties to the smallest word."""
     return W.most_used_word_by_year(W.word_frequency_by_year(curated(spark, data_dir)))
 
 
 def least_used_word_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One least frequent word per year, ties to the smallest word."""
     return W.least_used_word_by_year(W.word_frequency_by_year(curated(spark, data_dir)))
 
 
@@ -43,6 +48,7 @@ def most_used_words_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def least_used_word_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One least frequent word per known city, ties to the smallest word."""
     return W.least_used_word_by_city(W.word_frequency_by_city(curated(spark, data_dir)))
 
 
@@ -51,10 +57,12 @@ def most_used_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k most frequent words with word-cloud weights."""
     return W.top_word_weights(W.word_frequency(curated(spark, data_dir)))
 
 
 def top_tag_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k most used tags with word-cloud weights."""
     return W.top_tag_weights(W.tag_frequency(curated(spark, data_dir)))
 
 

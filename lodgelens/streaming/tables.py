@@ -23,6 +23,7 @@ def batch_unit(batch_id: int) -> str:
 
 
 def write_version(df: DataFrame, table: str, batch_id: int) -> None:
+    """Commit a micro-batch's summary as the version of that batch."""
     write_unit(df, table, batch_unit(batch_id))
 
 
