@@ -135,7 +135,8 @@ def merge_curated_delivery(
     The target is a write-once committed table with one unit per delivery. A
     delivery adds only the review ids that other committed deliveries do not
     hold, de-duplicated within the delivery; only the key column of the existing
-    table is read for that anti-join. A delivery already committed is skipped,
+    table is read for that anti-join, and only within the delivery's id range,
+    which Parquet statistics turn into skipped files. A delivery already committed is skipped,
     and an interrupted one is simply written again (its partial attempt is never
     committed), so repeated deliveries and reruns never add rows; deliveries may
     arrive in any order.
@@ -145,7 +146,13 @@ def merge_curated_delivery(
     rows = C.curate(delivery).dropDuplicates([REVIEW_ID])
     existing = read_units(spark, target)
     if existing is not None:
-        keys = existing.where(F.col(UNIT) != F.lit(batch_key)).select(REVIEW_ID)
+        # Only keys inside the delivery's id range can match; source line ids grow
+        # with time, so the range filter lets Parquet statistics skip most files.
+        bounds = delivery.agg(F.min(REVIEW_ID).alias("lo"), F.max(REVIEW_ID).alias("hi")).first()
+        keys = existing.where(
+            (F.col(UNIT) != F.lit(batch_key))
+            & F.col(REVIEW_ID).between(F.lit(bounds["lo"]), F.lit(bounds["hi"]))
+        ).select(REVIEW_ID)
         rows = rows.join(keys, REVIEW_ID, "left_anti")
     write_unit(rows.select(CURATED_COLUMNS), target, batch_key)
 
