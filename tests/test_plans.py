@@ -61,3 +61,12 @@ def test_top_words_per_city_limit_each_partition_before_shuffling(spark, folder)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("job", [hotels.hotel_statistics, hotels.hotel_locations])
+def test_positions_reduce_rows_with_a_hash_aggregate_first(spark, folder, job):
+    lines = plan_of(job(spark, folder)).splitlines()
+    hash_keys = [l for l in lines if "HashAggregate(keys=[Hotel_Name" in l and "lat" in l.split("functions")[0]]
+    assert hash_keys, "rows should first be reduced per (hotel, lat, lng) by a hash aggregate"
+    sort_aggs = [l for l in lines if "SortAggregate" in l]
+    assert all("keys=[Hotel_Name#" in l or "key=[Hotel_Name#" in l for l in sort_aggs)
