@@ -13,27 +13,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.functions.text import is_real_text
 from lodgelens.operators import words as W
-from lodgelens.operators.aggregates import count_where, mean_of, smallest
-from lodgelens.operators.hotels import STATISTICS_COLUMNS, only_hotels
+from lodgelens.operators.aggregates import smallest
+from lodgelens.operators.hotels import (
+    STATISTICS_COLUMNS,
+    hotel_statistics,
+    latest_review_per_hotel,
+    only_hotels,
+)
 from lodgelens.operators.places import city_summary
 from lodgelens.plans.hotels import busiest_hotels
 from lodgelens.plans.tables import curated_reviews as curated
 from lodgelens.schema import (
-    ADDITIONAL_SCORING,
     CITY,
     COUNTRY,
     DAYS_SINCE,
     HOTEL_NAME,
-    LAT,
-    LNG,
     NATIONALITY,
     NEGATIVE,
     POSITIVE,
-    REVIEWER_SCORE,
-    TEXT_NEGATIVE_PLACEHOLDERS,
-    TEXT_POSITIVE_PLACEHOLDERS,
 )
 from lodgelens.plans.sql_curated import CURATED_CTE, REVIEW_WORDS_SQL
 
@@ -104,42 +102,31 @@ def city_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _profile_aggregate(df: DataFrame, *, with_cities: bool) -> DataFrame:
-    """Hotel statistics, optional city list and latest review in one aggregate."""
-    latest = F.when(
-        F.col(DAYS_SINCE).isNotNull(), F.struct(DAYS_SINCE, POSITIVE, NEGATIVE)
-    )
-    aggs = [
-        F.count(F.lit(1)).alias("Total_Reviews"),
-        count_where(is_real_text(POSITIVE, TEXT_POSITIVE_PLACEHOLDERS)).alias(
-            "Total_Positive_Reviews"
-        ),
-        count_where(is_real_text(NEGATIVE, TEXT_NEGATIVE_PLACEHOLDERS)).alias(
-            "Total_Negative_Reviews"
-        ),
-        F.max(REVIEWER_SCORE).alias("Max_Reviewer_Score"),
-        F.min(REVIEWER_SCORE).alias("Min_Reviewer_Score"),
-        mean_of(REVIEWER_SCORE, exact=True).alias("Avg_Reviewer_Score"),
-        smallest(LAT, LNG).alias("_p"),
-        mean_of(ADDITIONAL_SCORING).alias("Avg_Additional_Number_of_Scoring"),
-        F.min(latest).alias("_latest"),
-    ]
+def _profiles(df: DataFrame, *, with_cities: bool) -> DataFrame:
+    """Hotel statistics, optional city list and latest review, joined per hotel.
+
+    Statistics use the two-level hash aggregate of ``hotel_statistics`` and the
+    latest review the day-first pick of ``latest_review_per_hotel``; both sides
+    hold one row per hotel.
+    """
+    stats = hotel_statistics(df)
     if with_cities:
-        aggs.append(F.sort_array(F.collect_set(CITY)).alias("Cities"))
-    return df.groupBy(HOTEL_NAME).agg(*aggs).withColumns(
-        {
-            "Latitude": F.col("_p.lat"),
-            "Longitude": F.col("_p.lng"),
-            "DSR": F.col(f"_latest.{DAYS_SINCE}"),
-            "Positive": F.col(f"_latest.{POSITIVE}"),
-            "Negative": F.col(f"_latest.{NEGATIVE}"),
-        }
+        cities = df.groupBy(HOTEL_NAME).agg(
+            F.sort_array(F.collect_set(CITY)).alias("Cities")
+        )
+        stats = stats.join(cities, HOTEL_NAME, "inner")
+    latest = latest_review_per_hotel(df).select(
+        HOTEL_NAME,
+        F.col(DAYS_SINCE).alias("DSR"),
+        F.col(POSITIVE).alias("Positive"),
+        F.col(NEGATIVE).alias("Negative"),
     )
+    return stats.join(latest, HOTEL_NAME, "left")
 
 
 def hotel_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per hotel name: statistics, its cities and its most recent review."""
-    return _profile_aggregate(curated(spark, data_dir), with_cities=True).select(
+    return _profiles(curated(spark, data_dir), with_cities=True).select(
         *STATISTICS_COLUMNS, "Cities", "DSR", "Positive", "Negative"
     )
 
@@ -150,7 +137,7 @@ def hotel_comparison(
     """Statistics and latest review of two hotels; by default the two busiest."""
     df = curated(spark, data_dir)
     chosen = names if names is not None else busiest_hotels(df)
-    return _profile_aggregate(only_hotels(df, chosen), with_cities=False).select(
+    return _profiles(only_hotels(df, chosen), with_cities=False).select(
         *STATISTICS_COLUMNS, "DSR", "Positive", "Negative"
     )
 
