@@ -70,3 +70,15 @@ def test_positions_reduce_rows_with_a_hash_aggregate_first(spark, folder, job):
     assert hash_keys, "rows should first be reduced per (hotel, lat, lng) by a hash aggregate"
     sort_aggs = [l for l in lines if "SortAggregate" in l]
     assert all("keys=[Hotel_Name#" in l or "key=[Hotel_Name#" in l for l in sort_aggs)
+
+
+def test_only_inputs_with_few_scan_tasks_are_spread(spark):
+    from lodgelens.plans.tables import spread_small_input
+
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread_small_input(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    spread = spread_small_input(narrow)
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
