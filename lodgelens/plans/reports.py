@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgelens.functions.text import review_text, words_of
 from lodgelens.operators import words as W
-from lodgelens.operators.aggregates import smallest
+from lodgelens.operators.aggregates import explode_elements
 from lodgelens.operators.hotels import (
     STATISTICS_COLUMNS,
     hotel_statistics,
@@ -32,12 +33,18 @@ from lodgelens.schema import (
     NATIONALITY,
     NEGATIVE,
     POSITIVE,
+    TAGS,
 )
 from lodgelens.plans.sql_curated import CURATED_CTE, REVIEW_WORDS_SQL
 
 
 def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: reviews, hotels, countries, nationalities, top and bottom word, top tag."""
+    """One row: reviews, hotels, countries, nationalities, top and bottom word, top tag.
+
+    Words and tags come from one scan: both are exploded into (kind, token) rows
+    and counted in one aggregate, and a single global aggregate picks the top
+    and bottom word and the top tag with conditional struct minima.
+    """
     df = curated(spark, data_dir)
     totals = df.agg(
         F.count(F.lit(1)).alias("Total_Reviews"),
@@ -48,24 +55,45 @@ def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct(COUNTRY).alias("Number_Country"),
         F.count_distinct(NATIONALITY).alias("Total_Nationality"),
     )
-    extremes = W.most_least_used_word(W.word_frequency(df)).select("most_word", "least_word")
-    top_tag = W.tag_frequency(df).agg(
-        smallest((-F.col("count")).alias("v"), F.col(W.WORD)).alias("t")
-    ).select(F.col(f"t.{W.WORD}").alias("most_tag"))
-    # Each side is a global aggregate of exactly one row.
-    return (
-        totals.crossJoin(F.broadcast(extremes))
-        .crossJoin(F.broadcast(top_tag))
-        .select(
-            F.col("Total_Reviews").cast("long"),
-            "Number_Hotel",
-            F.col("Number_Country").cast("long"),
-            F.col("Total_Nationality").cast("long"),
-            "most_word",
-            "least_word",
-            "most_tag",
+    lists = df.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("word").alias("kind"), words_of(review_text()).alias("items")),
+                F.struct(F.lit("tag").alias("kind"), F.col(TAGS).alias("items")),
+            )
         )
     )
+    counts = (
+        explode_elements(lists, F.col("items"), "token", ("kind",))
+        .groupBy("kind", "token")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+    def pick(kind: str, most: bool):
+        value = -F.col("n") if most else F.col("n")
+        return F.min(
+            F.when(F.col("kind") == F.lit(kind), F.struct(value.alias("v"), F.col("token").alias("t")))
+        )
+
+    extremes = counts.agg(
+        pick("word", True).alias("top"),
+        pick("word", False).alias("bottom"),
+        pick("tag", True).alias("tag"),
+    ).select(
+        F.col("top.t").alias("most_word"),
+        F.col("bottom.t").alias("least_word"),
+        F.col("tag.t").alias("most_tag"),
+    )
+    # Both sides are global aggregates of exactly one row.
+    return totals.crossJoin(F.broadcast(extremes)).select(
+        F.col("Total_Reviews").cast("long"),
+        "Number_Hotel",
+        F.col("Number_Country").cast("long"),
+        F.col("Total_Nationality").cast("long"),
+        "most_word",
+        "least_word",
+        "most_tag",
+    )
 
 
 def city_report(spark: SparkSession, data_dir: str) -> DataFrame:
