@@ -9,7 +9,6 @@ missing.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -50,7 +49,9 @@ def run_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def local_test_session(app_name: str = "lodgelens-tests", cores: int = 8) -> SparkSession:
+def local_test_session(
+    app_name: str = "lodgelens-tests", cores: int = 8, driver_memory: str = "8g"
+) -> SparkSession:
     """A local session configured like the library expects (used by tests and examples)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -62,7 +63,7 @@ def local_test_session(app_name: str = "lodgelens-tests", cores: int = 8) -> Spa
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", os.environ.get("LODGELENS_DRIVER_MEMORY", "8g"))
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     spark = builder.getOrCreate()
