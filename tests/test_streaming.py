@@ -83,3 +83,17 @@ def test_merge_is_idempotent_and_order_free(spark, raw):
     assert merged.count() == merged.select("review_id").distinct().count()
     expected = C.curate(raw).dropDuplicates(["review_id"])
     assert not differences(merged.collect(), expected.collect())
+
+
+def test_uncommitted_and_repeated_attempts_are_read_once(spark):
+    from lodgelens.sources.committed import read_units, write_unit
+
+    path = run_path(spark, "t-committed")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    write_unit(rows, path, "u1")
+    # An interrupted write: data in an attempt folder that never reached the commit log.
+    rows.write.parquet(f"{path}/data/unit=u2/attempt=aorphan")
+    # A replayed unit: committed twice with identical content.
+    write_unit(rows, path, "u1")
+    got = read_units(spark, path).orderBy("k").collect()
+    assert [(r["unit"], r["k"], r["v"]) for r in got] == [("u1", 1, "a"), ("u1", 2, "b")]
