@@ -61,3 +61,48 @@ def test_country_and_city_match_the_rule(spark, addresses):
         want = country_by_rule(a)
         assert r["c"] == want, a
         assert r["city"] == city_by_rule(a, want), a
+
+
+TEXT_CHARS = st.sampled_from(list("aZé É!.,\t\n") + ["No Negative", "Nothing", "  ", "😀"])
+DAY_CHARS = st.sampled_from(list("0123 dayusnkow\t-"))
+
+
+def words_by_rule(negative, positive):
+    halves = [h for h in (negative, positive) if h is not None]
+    if not halves:
+        return []
+    return [w for w in re.split(r"[ \t\n\x0b\f\r]+", " ".join(halves).lower()) if w]
+
+
+def first_digits_by_rule(text):
+    if text is None:
+        return None
+    m = re.search(r"[0-9]+", text)
+    return int(m.group(0)) if m and int(m.group(0)) <= 2**31 - 1 else None
+
+
+@settings(max_examples=40, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.one_of(st.none(), st.lists(TEXT_CHARS, max_size=8).map("".join)),
+            st.one_of(st.none(), st.lists(TEXT_CHARS, max_size=8).map("".join)),
+        ),
+        min_size=1,
+        max_size=20,
+    )
+)
+def test_review_words_match_the_rule(spark, pairs):
+    from lodgelens.functions.text import review_text, words_of
+
+    df = spark.createDataFrame(pairs, "Negative_Review string, Positive_Review string")
+    got = [r[0] or [] for r in df.select(words_of(review_text())).collect()]
+    assert got == [words_by_rule(n, p) for n, p in pairs]
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.lists(DAY_CHARS, max_size=12).map("".join)), min_size=1, max_size=30))
+def test_days_since_review_matches_the_rule(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(P.first_digit_run("t")).collect()]
+    assert got == [first_digits_by_rule(t) for t in texts]
