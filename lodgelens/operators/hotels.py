@@ -17,6 +17,7 @@ from lodgelens.operators.aggregates import EXACT_SUM_TYPE, count_where, mean_of,
 from lodgelens.operators.joins import DEFAULT_BROADCAST_ROW_LIMIT, broadcast_if_small
 from lodgelens.schema import (
     ADDITIONAL_SCORING,
+    CITY,
     AVERAGE_SCORE,
     DAYS_SINCE,
     HOTEL_NAME,
@@ -77,9 +78,13 @@ def hotel_statistics(
     *,
     negative_placeholders: Sequence[str] = TEXT_NEGATIVE_PLACEHOLDERS,
     positive_placeholders: Sequence[str] = TEXT_POSITIVE_PLACEHOLDERS,
+    with_cities: bool = False,
 ) -> DataFrame:
     """Review counts, reviewer score range and mean, position and mean extra scoring.
 
+    ``with_cities`` adds ``Cities``, the sorted distinct non-NULL cities of the
+    name's rows, collected in the same aggregates.
+
     Two aggregation levels: a hash aggregate of additive partials per
     (hotel, lat, lng) over all rows, then per hotel over those few rows, where
     the smallest position is picked.
@@ -95,10 +100,17 @@ def hotel_statistics(
         F.count(score).alias("_score_n"),
         F.sum(ADDITIONAL_SCORING).alias("_extra_sum"),
         F.count(ADDITIONAL_SCORING).alias("_extra_n"),
+        *([F.collect_set(CITY).alias("_cities")] if with_cities else []),
+    )
+    cities = (
+        [F.sort_array(F.array_distinct(F.flatten(F.collect_list("_cities")))).alias("Cities")]
+        if with_cities
+        else []
     )
     return (
         partials.groupBy(HOTEL_NAME)
         .agg(
+            *cities,
             F.sum("_n").cast("long").alias("Total_Reviews"),
             F.sum("_pos").cast("long").alias("Total_Positive_Reviews"),
             F.sum("_neg").cast("long").alias("Total_Negative_Reviews"),
@@ -113,7 +125,7 @@ def hotel_statistics(
             ),
         )
         .withColumns({"Latitude": F.col("p.lat"), "Longitude": F.col("p.lng")})
-        .select(STATISTICS_COLUMNS)
+        .select(*STATISTICS_COLUMNS, *(["Cities"] if with_cities else []))
     )
 
 

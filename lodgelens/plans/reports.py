@@ -137,12 +137,7 @@ def _profiles(df: DataFrame, *, with_cities: bool) -> DataFrame:
     latest review the day-first pick of ``latest_review_per_hotel``; both sides
     hold one row per hotel.
     """
-    stats = hotel_statistics(df)
-    if with_cities:
-        cities = df.groupBy(HOTEL_NAME).agg(
-            F.sort_array(F.collect_set(CITY)).alias("Cities")
-        )
-        stats = stats.join(cities, HOTEL_NAME, "inner")
+    stats = hotel_statistics(df, with_cities=with_cities)
     latest = latest_review_per_hotel(df).select(
         HOTEL_NAME,
         F.col(DAYS_SINCE).alias("DSR"),
