@@ -24,12 +24,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.llm.components import components
+from lodgelens.llm.slots import slot_counts, slot_of
 from lodgelens.llm.storage import narrow_side, written
 from lodgelens.llm.words import Words, mix, multipliers, slices
 
-#: The global order rests on hashed counts, 2 ** 22 of them in 1024 blocks.
-_SLOT_BITS = 22
-_BLOCKS = 1024
 #: Longs in the parity bitmap that bounds the overlap of two sets from above.
 _BITMAP_LONGS = 8
 
@@ -43,7 +41,7 @@ class GlobalOrder:
 
     def keys(self, grams: np.ndarray) -> np.ndarray:
         """Place n-gram hashes in the order: frequency class first, then the hash."""
-        level = self.levels[(grams >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)]
+        level = self.levels[slot_of(grams)]
         return ((level.astype(np.uint64) << np.uint64(57)) | (mix(grams) >> np.uint64(7))).astype(np.int64)
 
 
@@ -76,38 +74,10 @@ def _grams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 def _global_order(texts: DataFrame, size: int, fragments: int) -> GlobalOrder:
     """Count all n-grams of the corpus in hashed slots and derive the order from the counts.
 
-    The slots bound memory whatever the corpus holds. A shared slot only makes an
-    n-gram look more frequent, which moves it in the order; results don't depend on it.
+    A shared slot only makes an n-gram look more frequent, which moves it in the order;
+    results don't depend on it.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << _SLOT_BITS, np.int32)
-        for batch in batches:
-            for piece in slices(batch, "text"):
-                grams, _ = _grams(Words(piece.column("text")), size)
-                slots, found = np.unique((grams >> np.uint64(64 - _SLOT_BITS)).astype(np.int32), return_counts=True)
-                counts[slots] += found.astype(np.int32)
-        if counts.any():
-            rows = [block.tobytes() for block in counts.reshape(_BLOCKS, -1)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(_BLOCKS), pa.int32()), pa.array(rows, pa.binary())], ["block", "counts"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                part = np.frombuffer(counts.as_buffer(), np.int32).astype(np.int64)
-                sums[block] = sums.get(block, 0) + part
-        if sums:
-            rows = [counts.tobytes() for counts in sums.values()]
-            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(rows, pa.binary())], ["block", "counts"])
-
-    schema = "block int, counts binary"
-    # The result is one count for each slot, however large the corpus is.
-    rows = texts.mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).collect()
-    counts = np.zeros((_BLOCKS, (1 << _SLOT_BITS) // _BLOCKS), np.int64)
-    for row in rows:
-        counts[row.block] = np.frombuffer(row.counts, np.int64)
-    counts = counts.ravel()
+    counts = slot_counts(texts, lambda words: _grams(words, size)[0])
     levels = np.minimum(63, np.floor(2 * np.log2(np.maximum(counts, 1)))).astype(np.uint8)
     mass = np.cumsum(np.bincount(levels, counts, minlength=64)) / max(1, counts.sum())
     cuts = []
