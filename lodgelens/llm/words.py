@@ -39,20 +39,28 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_NO_LETTER = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 
 
 class Words:
-    """The words of some texts: ``hashes`` in order, text ``i`` owning ``bounds[i]:bounds[i + 1]``."""
+    """The words of some texts: ``hashes`` in order, text ``i`` owning ``bounds[i]:bounds[i + 1]``.
 
-    def __init__(self, texts: pa.Array, lower: bool = True):
+    The letters A to Z count in lower case. With ``plain``, punctuation separates words too,
+    and accented capitals of Western European languages count as their small letters.
+    """
+
+    def __init__(self, texts: pa.Array, plain: bool = False):
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         _, offsets, data = texts.buffers()
         offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
         size = int(offsets[-1] - offsets[0]) if len(texts) else 0
         self.offsets = offsets - offsets[0]
         flat = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if size else np.zeros(0, np.uint8)
-        self.data = _LOWER[flat] if lower else flat
-        inside = ~_SPACE[self.data]
+        self.data = _LOWER[flat]
+        if plain:  # in UTF-8 these capitals are byte 195 and then 128 to 158
+            capital = (self.data[:-1] == 195) & (self.data[1:] >= 128) & (self.data[1:] < 159)
+            self.data[1:][capital] += 32
+        inside = ~(_NO_LETTER if plain else _SPACE)[self.data]
         edge = np.zeros(size + 1, bool)
         edge[self.offsets] = True
         after_gap = np.ones(size, bool)
