@@ -142,17 +142,19 @@ class BytePairCodec:
 
 
 def encoded_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """Tokens of every row of ``docs(doc_id, text)`` and the text they decode to.
+    """Tokens of every row of ``docs(doc_id, text)``.
 
-    Returns ``doc_id, tokens array<int>, decoded``. ``vocabulary`` is the path of a byte-level
-    vocabulary file that every executor can read. A null text counts as empty and has no tokens.
+    Returns ``doc_id, n_tokens, tokens, exact``; ``exact`` tells whether the tokens decode to the
+    very text. ``vocabulary`` is the path of a byte-level vocabulary file that every executor can
+    read. A null text counts as empty and has no tokens. Repeated rows give equal rows.
     """
-    return _coded(docs, vocabulary, "tokens array<int>, decoded string", lambda ids, text: (ids.astype(np.int32), text))
+    result = lambda tokens, decoded, text: (len(tokens), tokens.astype(np.int32), decoded == text)
+    return _coded(docs, vocabulary, "n_tokens long, tokens array<int>, exact boolean", result)
 
 
-def _digests(tokens: np.ndarray, text: str) -> tuple[int, str, str]:
+def _digests(tokens: np.ndarray, decoded: str, text: str) -> tuple[int, str, str]:
     ids = hashlib.sha256(tokens.astype("<u4").tobytes()).hexdigest()
-    return len(tokens), ids, hashlib.sha256(text.encode()).hexdigest()
+    return len(tokens), ids, hashlib.sha256(decoded.encode()).hexdigest()
 
 
 def encoded_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -170,8 +172,8 @@ def _coded(docs: DataFrame, vocabulary: str, columns: str, result) -> DataFrame:
         codec = BytePairCodec(vocabulary)
         for batch in batches:
             for piece in slices(batch, "text"):
-                tokens = codec.encode([text or "" for text in piece.column("text").to_pylist()])
-                rows = zip(*(result(own, codec.decode(own)) for own in tokens))
+                texts = [text or "" for text in piece.column("text").to_pylist()]
+                rows = zip(*(result(own, codec.decode(own), text) for own, text in zip(codec.encode(texts), texts)))
                 yield pa.RecordBatch.from_arrays([piece.column("doc_id"), *map(pa.array, rows)], names)
 
     names = ["doc_id", *(column.split()[0] for column in columns.split(", "))]
