@@ -14,12 +14,13 @@ one by one. So every link between different texts is honoured in the components.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +29,10 @@ from lodgelens.llm.slots import slot_counts, slot_of
 from lodgelens.llm.storage import narrow_side, written
 from lodgelens.llm.words import Words, mix, multipliers, slices
 
-#: Longs in the parity bitmap that bounds the overlap of two sets from above.
-_BITMAP_LONGS = 8
+#: Longs in the coarse parity bitmap that bounds the overlap of two sets from above.
+_COARSE_LONGS = 8
+#: Lowest bits of an n-gram's key that the search for candidates does without.
+_SPARED_BITS = 15
 
 
 @dataclass(frozen=True)
@@ -89,99 +92,122 @@ def _global_order(texts: DataFrame, size: int, fragments: int) -> GlobalOrder:
     return GlobalOrder(levels, np.array(cuts, np.int64))
 
 
-def _document_sets(piece: pa.RecordBatch, order: GlobalOrder, size: int) -> Iterator[tuple[int, np.ndarray, int]]:
-    """For each row its number, its ordered set of n-gram keys and the set's signature."""
+def _document_sets(piece: pa.RecordBatch, order: GlobalOrder, size: int) -> Iterator[np.ndarray]:
+    """The ordered set of n-gram keys of each row."""
     grams, firsts = _grams(Words(piece.column("text")), size)
     keys = order.keys(grams)
-    for i in range(len(firsts) - 1):
-        own = np.unique(keys[firsts[i] : firsts[i + 1]])
-        signature = mix(own.astype(np.uint64)).sum(dtype=np.uint64) + np.uint64(len(own))
-        yield i, own, int(mix(np.array([signature]))[0].astype(np.int64))
+    for start, end in zip(firsts, firsts[1:]):
+        yield np.unique(keys[start:end])
+
+
+def _parity(own: np.ndarray, longs: int) -> np.ndarray:
+    """A bitmap that tells for each residue class whether it holds an odd number of keys."""
+    counts = np.bincount(own & (64 * longs - 1), minlength=64 * longs)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
 def _described_sets(texts: DataFrame, order: Broadcast, size: int, percent: int) -> DataFrame:
-    """One row per document: set size, signature, parity bitmap and front n-grams.
+    """One row per document: its node in the graph of links and the size of its set.
 
-    The front is left out of a copy that its task has seen before.
+    A task gives copies of one set the same node. The first of them also has the set's
+    parity bitmaps and its front n-grams.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
+        first_node = TaskContext.get().partitionId() << 33
+        seen: dict[bytes, int] = {}
         for batch in batches:
             for piece in slices(batch, "text"):
-                sizes, signatures, bitmaps, fronts = [], [], [], []
-                for _, own, signature in _document_sets(piece, order.value, size):
+                nodes, sizes, coarse, fine, fronts = [], [], [], [], []
+                for own in _document_sets(piece, order.value, size):
                     n = len(own)
+                    digest = hashlib.blake2b(own, digest_size=16).digest()
+                    new = n > 0 and digest not in seen
+                    nodes.append(seen.setdefault(digest, first_node + len(seen)))
                     sizes.append(n)
-                    signatures.append(signature)
-                    parity = np.bincount(own & (64 * _BITMAP_LONGS - 1), minlength=64 * _BITMAP_LONGS) & 1
-                    bitmaps.append(np.packbits(parity.astype(np.uint8)).view(np.int64))
-                    fronts.append(None if signature in seen or not n else own[: n - -(-percent * n // 100) + 1])
-                    seen.add(signature)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        piece.column("doc_id"),
-                        pa.array(sizes, pa.int64()),
-                        pa.array(signatures, pa.int64()),
-                        pa.array(bitmaps, pa.list_(pa.int64())),
-                        pa.array(fronts, pa.list_(pa.int64())),
-                    ],
-                    ["doc_id", "n", "signature", "bitmap", "front"],
-                )
+                    coarse.append(_parity(own, _COARSE_LONGS) if new else None)
+                    fine.append(_parity(own, max(_COARSE_LONGS, 1 << (n // 32).bit_length())) if new else None)
+                    fronts.append(own[: n - -(-percent * n // 100) + 1] >> _SPARED_BITS if new else None)
+                lists = [pa.array(values, pa.list_(pa.int64())) for values in (coarse, fine, fronts)]
+                columns = [piece.column("doc_id"), piece.column("content"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64())]
+                yield pa.RecordBatch.from_arrays([*columns, *lists], ["doc_id", "content", "node", "n", "coarse", "fine", "front"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(describe, f"doc_id {kind}, n long, signature long, bitmap array<long>, front array<long>")
+    return texts.mapInArrow(
+        describe, f"doc_id {kind}, content long, node long, n long, coarse array<long>, fine array<long>, front array<long>"
+    )
+
+
+def _reachable(differing: Column, percent: int) -> Column:
+    """Whether sets of sizes ``x.n`` and ``y.n`` with at least so many differing n-grams can be similar."""
+    both = F.col("x.n") + F.col("y.n")
+    return (100 + percent) * (both - differing) >= 2 * percent * both
 
 
 def _may_link(percent: int) -> Column:
-    """Whether two sets, described by columns of ``x`` and ``y``, can reach the similarity.
+    """A quick test of two sets ``x`` and ``y`` that refuses no similar pair."""
+    differing = sum((F.bit_count(F.col("x.coarse")[i].bitwiseXOR(F.col("y.coarse")[i])) for i in range(_COARSE_LONGS)), F.lit(0))
+    return (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) & _reachable(differing, percent)
+
 
-    Both the sizes and the differing parity bits bound the overlap from above, so no
-    similar pair is refused.
+def _likely_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Refuse more of the pairs ``a, b`` by bitmaps that grow with the sets, and add their sizes.
+
+    The longer of two bitmaps is folded to the length of the shorter one.
     """
-    differing = sum((F.bit_count(F.col("x.bitmap")[i].bitwiseXOR(F.col("y.bitmap")[i])) for i in range(_BITMAP_LONGS)), F.lit(0))
-    both = F.col("x.n") + F.col("y.n")
-    sizes = 100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")
-    return sizes & ((100 + percent) * (both - differing) >= 2 * percent * both)
+    xor = lambda one, other: one.bitwiseXOR(other)
+    half = lambda bits, start: F.slice(bits, start, F.floor(F.size(bits) / 2).cast("int"))
+    folded = lambda bits: F.zip_with(half(bits, F.lit(1)), half(bits, F.floor(F.size(bits) / 2).cast("int") + 1), xor)
+    x, y = F.col("x.fine"), F.col("y.fine")
+    x, y = F.when(F.size(x) > F.size(y), folded(x)).otherwise(x), F.when(F.size(y) > F.size(x), folded(y)).otherwise(y)
+    differing = F.aggregate(F.zip_with(x, y, xor), F.lit(0), lambda total, bits: total + F.bit_count(bits))
+    described = sets.select("node", F.struct("n", "fine").alias("set"))
+    return (
+        pairs.join(described.select(F.col("node").alias("a"), F.col("set").alias("x")), "a")
+        .join(described.select(F.col("node").alias("b"), F.col("set").alias("y")), "b")
+        .where(_reachable(differing, percent))
+        .select("a", "b", F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b"))
+    )
 
 
 def _links(texts: DataFrame, pairs: DataFrame, sets: DataFrame, order: Broadcast, size: int, percent: int) -> DataFrame:
-    """Keep the pairs ``a, b`` of signatures whose sets are similar, by overlaps summed over fragments."""
+    """Keep the pairs ``a, b`` of nodes whose sets are similar, by overlaps summed over fragments."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "text"):
-                signatures, fragments, segments = [], [], []
-                for _, own, signature in _document_sets(piece, order.value, size):
+                nodes, fragments, segments = [], [], []
+                for node, own in zip(piece.column("node").to_pylist(), _document_sets(piece, order.value, size)):
                     ends = [0, *np.searchsorted(own, order.value.cuts), len(own)]
                     for fragment, (start, end) in enumerate(zip(ends, ends[1:])):
                         if end > start:
-                            signatures.append(signature)
+                            nodes.append(node)
                             fragments.append(fragment)
                             segments.append(own[start:end])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(signatures, pa.int64()), pa.array(fragments, pa.int32()), pa.array(segments, pa.list_(pa.int64()))],
-                    ["signature", "fragment", "segment"],
-                )
-
-    used = pairs.select(F.explode(F.array("a", "b")).alias("signature")).distinct()
-    chosen = written(sets.join(used, "signature").select("doc_id"), "compared")
-    segments = texts.join(narrow_side(chosen), "doc_id", "left_semi").mapInArrow(
-        cut, "signature long, fragment int, segment array<long>"
-    )
-    segments = written(segments, "segments")
-    first = segments.select(F.col("signature").alias("a"), "fragment", F.col("segment").alias("segment_a"))
-    second = segments.select(F.col("signature").alias("b"), "fragment", F.col("segment").alias("segment_b"))
+                columns = [pa.array(nodes, pa.int64()), pa.array(fragments, pa.int32()), pa.array(segments, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "fragment", "segment"])
+
+    def segments(side: str) -> DataFrame:
+        used = sets.join(pairs.select(F.col(side).alias("node")).distinct(), "node")
+        used = written(used.select(F.col("doc_id").alias("_id"), F.col("content").alias("_content"), "node"), "compared")
+        same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("content") == F.col("_content"))
+        chosen = texts.join(narrow_side(used), same).select("node", "text")
+        return chosen.mapInArrow(cut, "node long, fragment int, segment array<long>").withColumnRenamed("node", side)
+
+    shared = F.size(F.array_intersect("segment", "other"))
+    # A row that was delivered twice gives its segments twice, hence the maximum.
+    parts = [F.coalesce(F.max(F.when(F.col("fragment") == i, shared)), F.lit(0)) for i in range(len(order.value.cuts) + 1)]
     overlap = (
-        pairs.join(first, "a")
-        .join(second, ["b", "fragment"])
+        segments("b")
+        .join(narrow_side(pairs), "b")
+        .join(segments("a").withColumnRenamed("segment", "other"), ["a", "fragment"])
         .groupBy("a", "b", "n_a", "n_b")
-        .agg(F.sum(F.size(F.array_intersect("segment_a", "segment_b"))).alias("shared"))
+        .agg(sum(parts[1:], parts[0]).alias("shared"))
     )
     return overlap.where(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b")
 
 
-def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, fragments: int = 8) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, fragments: int = 4) -> DataFrame:
     """Group documents whose sets of ``size``-word n-grams have a Jaccard similarity of ``percent``.
 
     Returns ``doc_id, n_shingles, component_id`` for every row of ``docs(doc_id, text)``;
@@ -190,64 +216,47 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, fra
     of it. Null, empty and blank texts have none and stay alone. Repeated rows group together.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", "text")
-    order = spark.sparkContext.broadcast(_global_order(texts.select("text"), size, fragments))
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
+    order = spark.sparkContext.broadcast(_global_order(texts, size, fragments))
     described = written(_described_sets(texts, order, size, percent), "sets")
+    sets = described.where("front is not null")
 
-    # One row for each different set; its least document stands for all copies.
-    firsts = described.where("n > 0").groupBy("signature").agg(F.min("doc_id").alias("doc_id"), F.min("n").alias("n"))
-    sets = written(firsts, "distinct-sets")
-    bitmaps = described.where("front is not null").select("signature", "n", "bitmap").dropDuplicates(["signature"])
-
-    fronts = described.select(F.explode("front").alias("gram"), "signature")
-    leaders = fronts.groupBy("gram").agg(F.min("signature").alias("low"), F.max("signature").alias("high")).where("low < high")
-    members = written(fronts.join(leaders, "gram").distinct(), "members")
+    fronts = sets.select(F.explode("front").alias("gram"), "node")
+    leaders = fronts.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    members = written(fronts.join(leaders, "gram"), "members")
 
     def similar(pairs: DataFrame) -> DataFrame:
-        return written(_links(texts, written(pairs, "pairs"), sets, order, size, percent), "similar")
-
-    stars = members.select(F.explode(F.array("low", "high")).alias("a"), F.col("signature").alias("b")).where("a <> b")
-    stars = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    stars = (
-        stars.join(bitmaps.select(F.col("signature").alias("a"), F.struct("n", "bitmap").alias("x")), "a")
-        .join(bitmaps.select(F.col("signature").alias("b"), F.struct("n", "bitmap").alias("y")), "b")
-        .where(_may_link(percent))
-        .select("a", "b", F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b"))
+        pairs = written(_likely_links(pairs, sets, percent), "pairs")
+        return written(_links(texts, pairs, sets, order, size, percent), "similar")
+
+    stars = members.select(F.col("low").alias("a"), F.col("node").alias("b")).unionByName(
+        members.where("node <> low").select(F.col("high").alias("a"), F.col("node").alias("b"))
     )
-    links = similar(stars)
+    links = similar(stars.where("a <> b").distinct())
     roots = written(components(links), "roots")
 
     # What the leaders left apart: n-grams whose documents lie in several components.
-    placed = members.join(roots, F.col("signature") == F.col("node"), "left").select(
-        "gram", "signature", F.coalesce("root", "signature").alias("root")
-    )
+    roots = roots.withColumnRenamed("node", "of")
+    placed = members.join(roots, F.col("node") == F.col("of"), "left").select("gram", "node", F.coalesce("root", "node").alias("root"))
     placed = written(placed, "placed")
     apart = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    rest = written(placed.join(apart.select("gram"), "gram").join(bitmaps, "signature"), "apart")
-    pairs = (
-        rest.alias("x")
-        .join(
-            rest.alias("y"),
-            (F.col("x.gram") == F.col("y.gram"))
-            & (F.col("x.signature") < F.col("y.signature"))
-            & (F.col("x.root") != F.col("y.root"))
-            & _may_link(percent),
-        )
-        .select(
-            F.col("x.signature").alias("a"), F.col("y.signature").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")
-        )
-        .distinct()
+    rest = placed.join(apart.select("gram"), "gram").join(sets.select("node", "n", "coarse"), "node")
+    rest = written(rest, "apart")
+    pairs = rest.alias("x").join(
+        rest.alias("y"),
+        (F.col("x.gram") == F.col("y.gram"))
+        & (F.col("x.node") < F.col("y.node"))
+        & (F.col("x.root") != F.col("y.root"))
+        & _may_link(percent),
     )
-    links = links.unionByName(similar(pairs))
-    roots = written(components(links), "roots")
+    links = links.unionByName(similar(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()))
+    roots = written(components(links), "roots").withColumnRenamed("node", "of")
 
-    placed = sets.join(roots, F.col("signature") == F.col("node"), "left").select(
-        "signature", "doc_id", F.coalesce("root", "signature").alias("root")
-    )
+    placed = described.where("n > 0").join(roots, F.col("node") == F.col("of"), "left")
+    placed = written(placed.select("doc_id", "n", F.coalesce("root", "node").alias("root")), "placed-documents")
     least = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    groups = placed.join(least, "root").select("signature", "component_id")
+    grouped = placed.join(least, "root").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
     alone = described.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
-    grouped = described.where("n > 0").join(groups, "signature").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
     return grouped.unionByName(alone)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -40,7 +41,7 @@ def slot_counts(texts: DataFrame, hashes: Callable[[Words], np.ndarray]) -> np.n
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                sums[block] = sums.get(block, 0) + np.frombuffer(counts.as_buffer(), np.int32).astype(np.int64)
+                sums[block] = sums.get(block, 0) + _counts(counts.as_py())
         if sums:
             yield _blocks(sums, sums.values())
 
@@ -48,10 +49,14 @@ def slot_counts(texts: DataFrame, hashes: Callable[[Words], np.ndarray]) -> np.n
     rows = texts.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).collect()
     total = np.zeros((_BLOCKS, (1 << SLOT_BITS) // _BLOCKS), np.int64)
     for row in rows:
-        total[row.block] = np.frombuffer(row.counts, np.int64)
+        total[row.block] = _counts(row.counts)
     return total.ravel()
 
 
 def _blocks(numbers, counts) -> pa.RecordBatch:
-    data = [part.tobytes() for part in counts]
+    data = [zlib.compress(part.astype(np.int64).tobytes(), 1) for part in counts]
     return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(data, pa.binary())], ["block", "counts"])
+
+
+def _counts(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), np.int64)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 #: Longer words are rare (links, encoded data) and are hashed one by one.
 _LONG_WORD = 64
 #: Bytes of text handled at once; a longer text is handled alone.
-_SLICE_BYTES = 8_000_000
+_SLICE_BYTES = 2_000_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
