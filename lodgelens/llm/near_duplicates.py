@@ -222,7 +222,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, fra
     sets = described.where("front is not null")
 
     fronts = sets.select(F.explode("front").alias("gram"), "node")
-    leaders = fronts.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    leaders = fronts.groupBy("gram").agg(
+        F.min("node").alias("low"), F.max("node").alias("high"), F.count(F.lit(1)).alias("nodes")
+    ).where("low < high")
     members = written(fronts.join(leaders, "gram"), "members")
 
     def similar(pairs: DataFrame) -> DataFrame:
@@ -235,9 +237,10 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, fra
     links = similar(stars.where("a <> b").distinct())
     roots = written(components(links), "roots")
 
-    # What the leaders left apart: n-grams whose documents lie in several components.
+    # What the leaders left apart: n-grams whose documents lie in several components. Up to
+    # three documents have all been compared, as two of them were the leaders.
     roots = roots.withColumnRenamed("node", "of")
-    placed = members.join(roots, F.col("node") == F.col("of"), "left").select("gram", "node", F.coalesce("root", "node").alias("root"))
+    placed = members.where("nodes > 3").join(roots, F.col("node") == F.col("of"), "left").select("gram", "node", F.coalesce("root", "node").alias("root"))
     placed = written(placed, "placed")
     apart = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     rest = placed.join(apart.select("gram"), "gram").join(sets.select("node", "n", "coarse"), "node")
