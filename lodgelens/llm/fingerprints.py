@@ -16,14 +16,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgelens.llm.slots import slot_counts, slot_of
 from lodgelens.llm.storage import written
 from lodgelens.llm.words import Words, mix, multipliers, slices
 
-_EMPTY = "-" * 8
+#: Bytes of one lexicon's hash; zeros stand for a text without terms.
+_HASH_BYTES = 4
 
 
 def _distinct_terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -40,8 +41,8 @@ class Lexicon:
     in_band: np.ndarray
     subsets: int
 
-    def fingerprints(self, texts: list[str]) -> list[str]:
-        """One fingerprint per text: a hash of eight digits for each lexicon, dashes without any term.
+    def fingerprints(self, texts: list[str]) -> list[bytes]:
+        """One fingerprint per text: a hash for each lexicon.
 
         A text with no term in the band is fingerprinted by all its terms.
         """
@@ -61,16 +62,17 @@ class Lexicon:
                 limit |= limit >> np.uint64(shift)
             chosen = np.where(places <= np.repeat(limit, lengths), mix(places), np.uint64(0))
             hashes[owner[starts], subset] = mix(np.add.reduceat(chosen, starts)) >> np.uint64(32)
-        filled = np.zeros(len(texts), bool)
-        filled[owner] = True
-        digits = hashes.astype(">u4")
-        return [row.tobytes().hex() if full else _EMPTY * self.subsets for row, full in zip(digits, filled)]
+        return [row.tobytes() for row in hashes.astype(">u4")]
 
 
-def likeness(one: str, other: str) -> float:
+def likeness(one: bytes, other: bytes) -> float:
     """Share of lexicons in which two fingerprints agree, from 0 to 1."""
-    parts = range(0, len(one), 8)
-    return sum(one[i : i + 8] == other[i : i + 8] for i in parts) / len(parts)
+    parts = range(0, len(one), _HASH_BYTES)
+    return sum(one[i : i + _HASH_BYTES] == other[i : i + _HASH_BYTES] for i in parts) / len(parts)
+
+
+def _digits(column: str) -> Column:
+    return F.lower(F.hex(column)).alias(column)
 
 
 def band_lexicon(docs: DataFrame, least: int = 2, most_share: float = 0.02, subsets: int = 32) -> Lexicon:
@@ -83,18 +85,19 @@ def band_lexicon(docs: DataFrame, least: int = 2, most_share: float = 0.02, subs
 
 
 def fingerprinted(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Fingerprint every row of ``docs(doc_id, text)``: ``doc_id, fingerprint``. Null counts as empty."""
+    """Fingerprint every row of ``docs(doc_id, text)``: ``doc_id, fingerprint`` in hexadecimal. Null counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "text"):
                 texts = [text or "" for text in piece.column("text").to_pylist()]
-                prints = pa.array(shared.value.fingerprints(texts), pa.string())
+                prints = pa.array(shared.value.fingerprints(texts), pa.binary())
                 yield pa.RecordBatch.from_arrays([piece.column("doc_id"), prints], ["doc_id", "fingerprint"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, fingerprint string")
+    found = docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, fingerprint binary")
+    return found.select("doc_id", _digits("fingerprint"))
 
 
 def edited(text: str, following: str) -> str:
@@ -113,7 +116,7 @@ def _compared(ids: list, texts: list[str], following: list[str], lexicon: Lexico
     return [
         ids,
         [len(text) for text in texts],
-        [hashlib.sha256(text.encode()).hexdigest() for text in changed],
+        [hashlib.sha256(text.encode()).digest() for text in changed],
         own,
         others,
         [likeness(one, other) for one, other in zip(own, others)],
@@ -133,9 +136,9 @@ def edit_robustness(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     passes on its first and last text, which are paired afterwards.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    results = f"doc_id {kind}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    results = f"doc_id {kind}, n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
     shared: Broadcast = docs.sparkSession.sparkContext.broadcast(lexicon)
-    types = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
+    types = [pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.float64(), pa.float64()]
 
     def rows(ids: pa.Array, columns: list[list]) -> list[pa.Array]:
         return [ids, *(pa.array(column, kind) for column, kind in zip(columns[1:], types))]
@@ -176,7 +179,8 @@ def edit_robustness(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     following = F.coalesce(F.lead("text").over(order), F.first("text").over(whole))
     edges = edges.select("doc_id", "text", "is_last", following.alias("following")).where("is_last").drop("is_last")
-    return compared.where("is_last is null").select(_COLUMNS).unionByName(edges.mapInArrow(edges_compared, results))
+    rows_compared = compared.where("is_last is null").select(_COLUMNS).unionByName(edges.mapInArrow(edges_compared, results))
+    return rows_compared.select([_digits(name) if name.endswith(("sha256", "fingerprint")) else name for name in _COLUMNS])
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
