@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.llm.storage import written
+from lodgelens.llm.storage import narrow_side, written
 from lodgelens.llm.url_rules import url_host
 from lodgelens.llm.words import slices
 
@@ -230,7 +230,9 @@ def main_texts(pages: DataFrame) -> DataFrame:
     nodes = parsed.select("row", "host", F.explode("nodes").alias("node")).select("row", "host", "node.*").distinct()
     nodes = written(nodes, "style-nodes")
     template = node_importance(nodes).where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
+    template = narrow_side(written(template.select("host", "place"), "repeated-nodes"))
     removed = nodes.join(template, ["host", "place"]).groupBy("row").agg(F.collect_set("place").alias("removed"))
+    removed = narrow_side(written(removed, "removed-branches"))
     kept = F.filter("blocks", lambda block: F.isnull("removed") | ~F.arrays_overlap(block["places"], F.col("removed")))
     text = F.array_join(F.transform(kept, lambda block: block["text"]), "\n")
     texts = parsed.join(removed, "row", "left").select("page_id", "url", text.alias("text"))
