@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lodgelens.llm.storage import small_batches
 from lodgelens.llm.words import Words, slices
 
 SLOT_BITS = 22
@@ -46,7 +47,8 @@ def slot_counts(texts: DataFrame, hashes: Callable[[Words], np.ndarray]) -> np.n
             yield _blocks(sums, sums.values())
 
     schema = "block int, counts binary"
-    rows = texts.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).collect()
+    with small_batches(texts.sparkSession):
+        rows = texts.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).collect()
     total = np.zeros((_BLOCKS, (1 << SLOT_BITS) // _BLOCKS), np.int64)
     for row in rows:
         total[row.block] = _counts(row.counts)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.session import run_path
@@ -11,6 +14,23 @@ from lodgelens.session import run_path
 BROADCAST_ROWS = 2_000_000
 
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Send at most ``rows`` rows at a time to Python while a job on whole texts runs.
+
+    Spark's usual batch of 10,000 long texts takes hundreds of megabytes outside the heap.
+    """
+    before = spark.conf.get(_BATCH_ROWS)
+    spark.conf.set(_BATCH_ROWS, min(rows, int(before)) if int(before) > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_ROWS, before)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a table of the shared folder and read it back.
 
@@ -18,7 +38,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
     never the work that made it. The folder's owner clears old runs.
     """
     path = run_path(df.sparkSession, name)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
