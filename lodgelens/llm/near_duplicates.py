@@ -89,7 +89,7 @@ def _global_order(texts: DataFrame, size: int, fragments: int) -> GlobalOrder:
     mass = np.cumsum(np.bincount(levels, counts, minlength=64)) / max(1, counts.sum())
     cuts = []
     for share in np.arange(1, fragments) / fragments:
-        level = int(np.searchsorted(mass, share))
+        level = min(63, int(np.searchsorted(mass, share)))
         below = mass[level - 1] if level else 0.0
         inside = (share - below) / max(mass[level] - below, 1e-12)
         cuts.append((level << 57) + int(min(inside, 0.999999) * (1 << 57)))

@@ -209,7 +209,9 @@ def fit_label_model(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray, r
     Voters start out independent. As long as two groups of at most three voters in all depend on
     each other within one label, the two that do most are joined and the model is fitted again.
     """
-    toxic = np.where(labels >= 0, labels, np.where(votes > 0, 0.9, 0.02)).astype(float)
+    guess = np.where(votes > 0, 0.9, 0.02)
+    toxic = np.where(labels >= 0, labels, guess).astype(float)
+    unlabelled = bool((labels < 0).all())
     groups = [[voter] for voter in range(len(VOTERS))]
 
     def tables(groups: list[list[int]], toxic: np.ndarray) -> list[np.ndarray]:
@@ -233,6 +235,8 @@ def fit_label_model(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray, r
             share = np.clip((counts * toxic).sum() / counts.sum(), 1e-4, 0.5)
             model = LabelModel(float(share), groups, tables(groups, toxic))
             toxic = model.posterior(votes, labels)
+            if unlabelled:  # nothing else says which of the two kinds of text is the toxic one
+                toxic = (toxic + guess) / 2
         near = [(dependence(a, b), a, b) for i, a in enumerate(groups) for b in groups[:i] if len(a) + len(b) <= 3]
         strength, one, other = max(near, default=(0.0, [], []))
         if strength < 0.003:
