@@ -6,6 +6,8 @@ not parse become NULL, which works with ANSI mode on.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,14 +27,17 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
 def lenient_int(c: str | Column) -> Column:
     """Text to int; empty, 'NA' or non-numeric text gives NULL."""
     return _col(c).try_cast("int")
 
 
 def lenient_double(c: str | Column) -> Column:
-    """Text to double parsed from its decimal text; bad text gives NULL."""
-    return _col(c).try_cast("double")
+    """Decimal number text to double; other text, also ``NaN`` or ``1d``, gives NULL."""
+    return F.when(_col(c).rlike(DECIMAL_NUMBER), _col(c).try_cast("double"))
 
 
 def parse_review_date(c: str | Column) -> Column:
@@ -54,24 +59,28 @@ def parse_tags(c: str | Column) -> Column:
     pieces (plus empty ones, which are dropped) without a per-element lambda.
     """
     raw = _col(c)
-    pieces = F.split(F.translate(raw, "[]'", ""), "^ +| *, +| +$")
+    pieces = F.split(F.translate(raw, "[]'", ""), r"^ +| *, +| +\z")
     return F.when(raw.isNotNull(), F.array_remove(pieces, ""))
 
 
-def extract_country(c: str | Column) -> Column:
+def extract_country(c: str | Column, countries: Sequence[str] = ()) -> Column:
     """Country from the end of an address.
 
     'United Kingdom' when the address ends in those two words, otherwise the final
     capitalised ASCII word, otherwise NULL. Trailing spaces defeat the match.
     The final word cannot contain a space, so its pattern is matched against the
     last space-separated token only; the costlier 'United Kingdom' pattern runs
-    only on addresses ending in 'Kingdom'.
+    only on addresses ending in 'Kingdom'. ``countries`` names further countries of several
+    words; an address that ends in one of them is in it.
     """
     address = _col(c)
     last_token = F.substring_index(address, " ", -1)
     last_word = F.regexp_extract(last_token, r"\b([A-Z][a-z]+)\z", 1)
     is_uk = address.endswith("Kingdom") & address.rlike(r"United\s+Kingdom\z")
-    return F.when(is_uk, F.lit(UNITED_KINGDOM)).when(last_word != F.lit(""), last_word)
+    named = F.when(is_uk, F.lit(UNITED_KINGDOM))
+    for country in countries:
+        named = named.when(address.endswith(f" {country}"), F.lit(country))
+    return named.when(last_word != F.lit(""), last_word)
 
 
 def extract_city(address: str | Column, country: str | Column) -> Column:

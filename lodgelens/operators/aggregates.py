@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 
 # Scale of the exact decimal sums behind the means of fractional columns.
-EXACT_SUM_TYPE = "decimal(24,6)"
+EXACT_SUM_TYPE = "decimal(28,12)"
 
 
 def mean_of(c: str | Column, *, exact: bool = False) -> Column:
     """Mean over non-NULL values; NULL when there are none.
 
-    With ``exact`` the values are summed as decimals (six places), so the mean
+    With ``exact`` the values are summed as decimals (twelve places), so the mean
     does not depend on the order in which partitions are combined: 9.6 repeated
     averages to exactly 9.6, in batch and streaming alike. Integer columns are
     summed exactly as longs either way.

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions.text import is_real_text
 from lodgelens.operators.aggregates import EXACT_SUM_TYPE, count_where, mean_of, smallest
-from lodgelens.operators.joins import DEFAULT_BROADCAST_ROW_LIMIT, broadcast_if_small
 from lodgelens.schema import (
     ADDITIONAL_SCORING,
     CITY,
@@ -140,29 +139,16 @@ def compare_hotels(curated: DataFrame, names: Sequence[str]) -> DataFrame:
     return hotel_statistics(only_hotels(curated, names))
 
 
-def latest_review_per_hotel(
-    curated: DataFrame, *, max_broadcast_hotels: int = DEFAULT_BROADCAST_ROW_LIMIT
-) -> DataFrame:
+def latest_review_per_hotel(curated: DataFrame) -> DataFrame:
     """Each hotel's most recent review (smallest days since review).
 
     Ties go to the smallest positive, then negative text (NULL first), and both
-    texts come from the same row. Rows without a day count are ignored.
-
-    A struct minimum over text columns needs a sort-based aggregate, so it is
-    kept off the full table: a hash aggregate finds each hotel's smallest day
-    count, a join with that per-hotel table (broadcast after a size check) keeps
-    only the rows on that day, and the tie-break runs over those few rows.
+    texts come from the same row. Rows without a day count are ignored. One
+    aggregate finds the row: partial minima keep one candidate per hotel and task.
     """
-    dated = curated.where(F.col(DAYS_SINCE).isNotNull())
-    first_day = dated.groupBy(HOTEL_NAME).agg(F.min(DAYS_SINCE).alias("_first"))
-    first_day = broadcast_if_small(first_day, max_broadcast_hotels)
-    candidates = dated.join(
-        first_day,
-        (dated[HOTEL_NAME] == first_day[HOTEL_NAME]) & (dated[DAYS_SINCE] == first_day["_first"]),
-        "left_semi",
-    )
     return (
-        candidates.groupBy(HOTEL_NAME)
+        curated.where(F.col(DAYS_SINCE).isNotNull())
+        .groupBy(HOTEL_NAME)
         .agg(smallest(DAYS_SINCE, POSITIVE, NEGATIVE).alias("r"))
         .select(
             HOTEL_NAME,

@@ -9,6 +9,7 @@ scores new text exactly as it saw the training text.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,7 +27,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelens.operators.aggregates import explode_elements
-from lodgelens.operators.joins import broadcast_if_small
 from lodgelens.functions.text import (
     TERM_PATTERN,
     WHITESPACE_RUN,
@@ -149,32 +149,25 @@ def tfidf_fit(train: DataFrame, text: str = TEXT) -> DataFrame:
     )
 
 
-def tfidf_transform(
-    rows: DataFrame,
-    vocabulary: DataFrame,
-    text: str = TEXT,
-    max_broadcast_terms: int = 2_000_000,
-) -> DataFrame:
+def tfidf_transform(rows: DataFrame, vocabulary: DataFrame, text: str = TEXT) -> DataFrame:
     """Unit-length TF-IDF weights per (row, term) in SQL, terms outside the vocabulary ignored.
 
-    Rows are identified by (review_id, Sentiment): copies of a line are identical,
-    so weights are computed once per distinct row and repeated for each copy.
-    The rows are shuffled once, by that identity; the vocabulary is broadcast
-    after a size check, so the per-term counts and the per-row norm reuse the
-    same partitioning without further shuffles.
+    Copies of a line are identical, so weights are computed once for the copies that one
+    task reads and repeated for each of them. Rows are identified by (review_id, Sentiment)
+    and the task's number, so that the copies of a line stay spread over the tasks.
     """
-    distinct_rows = rows.groupBy(REVIEW_ID, LABEL).agg(
-        F.min(text).alias(text), F.count(F.lit(1)).alias("_copies")
+    identity = [REVIEW_ID, LABEL, "_task"]
+    distinct_rows = (
+        rows.withColumn("_task", F.spark_partition_id())
+        .groupBy(identity)
+        .agg(F.min(text).alias(text), F.count(F.lit(1)).alias("_copies"))
     )
-    terms = explode_elements(distinct_rows, terms_of(text), "term", (REVIEW_ID, LABEL, "_copies"))
-    vocab = broadcast_if_small(vocabulary.select("term", "idf"), max_broadcast_terms)
-    raw = (
-        terms.join(vocab, "term", "inner")
-        .groupBy(REVIEW_ID, LABEL, "term")
-        .agg(F.count(F.lit(1)).alias("_tf"), F.first("idf").alias("idf"), F.first("_copies").alias("_copies"))
-        .withColumn("_raw", F.col("_tf") * F.col("idf"))
+    terms = explode_elements(distinct_rows, terms_of(text), "term", (*identity, "_copies"))
+    counts = terms.groupBy(*identity, "term").agg(
+        F.count(F.lit(1)).alias("_tf"), F.first("_copies").alias("_copies")
     )
-    norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(REVIEW_ID, LABEL)))
+    raw = counts.join(vocabulary.select("term", "idf"), "term").withColumn("_raw", F.col("_tf") * F.col("idf"))
+    norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(identity)))
     weighted = raw.withColumn("weight", F.col("_raw") / norm)
     return weighted.select(
         REVIEW_ID,
@@ -234,8 +227,14 @@ def fit_sentiment_model(
     vocabulary: DataFrame,
     params: ForestParams = ForestParams(),
     text: str = TEXT,
+    remove_stop_words: bool = False,
 ) -> PipelineModel:
-    """Fit TF-IDF features and a random forest on the training rows only."""
+    """Fit TF-IDF features and a random forest on the training rows only.
+
+    With ``remove_stop_words`` common English words are no features.
+    """
+    if remove_stop_words:
+        vocabulary = vocabulary.where(~F.col("term").isin(list(ENGLISH_STOP_WORDS)))
     terms, idf = ordered_vocabulary(vocabulary)
     forest = RandomForestClassifier(
         featuresCol="features",
@@ -251,7 +250,7 @@ def fit_sentiment_model(
         cacheNodeIds=params.cache_node_ids,
         impurity="gini",
     )
-    pipeline = Pipeline(stages=[*feature_stages(terms, idf, text="_text"), forest])
+    pipeline = Pipeline(stages=[*feature_stages(terms, idf, "_text", remove_stop_words), forest])
     data = _model_input(train, text).withColumn("_label", F.col(LABEL).cast("double"))
     return pipeline.fit(data)
 
@@ -388,15 +387,17 @@ def preprocess_text(
 
 
 def top_feature_importances(model: PipelineModel, spark, k: int = 10) -> DataFrame:
-    """The k terms with the largest forest importance, ties by term."""
+    """The k terms with the largest forest importance, ties by term.
+
+    Only terms that a tree uses have an importance; if there are fewer than k, the first
+    other terms by name follow with 0.
+    """
     terms = vocabulary_of(model)
-    importances = forest_of(model).featureImportances.toArray().tolist()
-    table = spark.createDataFrame(
-        list(zip(terms, [float(v) for v in importances])), "term string, importance double"
-    )
-    ordered = Window.orderBy(F.col("importance").desc(), F.col("term").asc())
-    return (
-        table.orderBy(F.col("importance").desc(), F.col("term").asc())
-        .limit(k)
-        .select(F.row_number().over(ordered).cast("int").alias("rank"), "term", "importance")
-    )
+    importances = forest_of(model).featureImportances
+    used = {terms[i]: float(v) for i, v in zip(importances.indices, importances.values) if v > 0}
+    ranked = heapq.nsmallest(k, used.items(), key=lambda item: (-item[1], item[0]))
+    if len(ranked) < k:
+        others = heapq.nsmallest(k - len(ranked), (term for term in terms if term not in used))
+        ranked += [(term, 0.0) for term in others]
+    rows = [(rank, term, value) for rank, (term, value) in enumerate(ranked, 1)]
+    return spark.createDataFrame(rows, "rank int, term string, importance double")

@@ -1,22 +1,9 @@
-"""Approximate answers in bounded memory.
-
-Distinct counts use Spark's HyperLogLog++ aggregate. Frequent words use a
-Misra-Gries summary per partition (a fixed number of counters in each task),
-merged by summing counters; the merged summary under-counts any word by at
-most N / (k + 1), where N is the number of word occurrences and k the number of
-counters.
-"""
+"""Approximate answers in bounded memory, from Spark's own sketches."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lodgelens.operators.words import WORD, review_words
 from lodgelens.schema import CITY, HOTEL_NAME, NATIONALITY
@@ -47,72 +34,22 @@ def approx_distinct_words(curated: DataFrame, rsd: float = DEFAULT_RELATIVE_SD)
     )
 
 
-_SUMMARY_SCHEMA = StructType(
-    [StructField(WORD, StringType()), StructField("n", LongType())]
-)
-
-
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary over Arrow batches of words.
-
-    Each batch is counted with Arrow's hash kernel, merged into at most
-    ``capacity`` counters, and reduced whenever more survive. Emits the
-    counters plus one row with a NULL word carrying the number of occurrences
-    the partition saw.
-    """
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            words = batch.column(0)
-            seen += len(words) - words.null_count
-            counts = pc.value_counts(pc.drop_null(words))
-            if len(counts) == 0:
-                continue
-            batch_counts = pd.Series(
-                counts.field("counts").to_numpy(zero_copy_only=False).astype("int64"),
-                index=counts.field("values").to_pandas(),
-            )
-            counters = counters.add(batch_counts, fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                # Subtract the (capacity + 1)-th largest count from every counter
-                # and keep the positive ones: at most `capacity` survive.
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        words_out = pa.array(list(counters.index) + [None], type=pa.string())
-        counts_out = pa.array(list(counters.values) + [seen], type=pa.int64())
-        yield pa.RecordBatch.from_arrays([words_out, counts_out], names=[WORD, "n"])
-
-    return summarise
-
-
 def approx_top_words(
-    curated: DataFrame,
-    *,
-    report: int = 100,
-    support: float = 0.01,
-    counters: int = 10_000,
+    curated: DataFrame, *, report: int = 100, support: float = 0.01, tracked: int = 10_000
 ) -> DataFrame:
-    """Frequent words with estimated counts from mergeable Misra-Gries summaries.
+    """Frequent words with estimated counts, from Spark's frequent-items sketch.
 
-    Every word with frequency at least ``support * N`` is reported, each estimate
-    is low by at most ``N / (counters + 1)``, and at most ``report`` rows come out.
-    The recall guarantee needs that error to stay below the support, so
-    ``counters + 1`` must exceed ``1 / support``.
+    The sketch tracks at most ``tracked`` words in each task, whatever the vocabulary. Every
+    word with a share of at least ``support`` of all occurrences is reported, no word below
+    three quarters of that is, and at most ``report`` rows come out.
     """
-    if (counters + 1) * support <= 1:
-        raise ValueError("counters + 1 must exceed 1 / support for the recall guarantee")
-    words = review_words(curated, keep=())
-    summaries = words.mapInArrow(_misra_gries(counters), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy(WORD).agg(F.sum("n").alias("n"))
-    total = merged.where(F.col(WORD).isNull()).select(F.col("n").alias("_occurrences"))
-    occurrences = F.col("_occurrences")
-    error = occurrences / F.lit(counters + 1)
-    candidates = merged.where(F.col(WORD).isNotNull()).crossJoin(F.broadcast(total))
+    if tracked * support < 8:
+        raise ValueError("tracked must be at least 8 / support, or estimates are too coarse for it")
+    top = review_words(curated, keep=()).agg(
+        F.expr(f"approx_top_k({WORD}, {report}, {tracked})").alias("top"), F.count(F.lit(1)).alias("occurrences")
+    )
     return (
-        candidates.where(F.col("n") >= occurrences * F.lit(support) - error)
-        .orderBy(F.col("n").desc(), F.col(WORD).asc())
-        .limit(report)
-        .select(WORD, F.col("n").cast("long").alias("Frequency_Estimate"))
+        top.select(F.inline("top"), "occurrences")
+        .where(F.col("count") >= 0.75 * support * F.col("occurrences"))
+        .select(F.col("item").alias(WORD), F.col("count").cast("long").alias("Frequency_Estimate"))
     )

@@ -7,6 +7,8 @@ of all rows only shuffles per-partition partial counts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,14 +20,17 @@ WORD = "word"
 FREQUENCY = "Frequency"
 
 
-def review_words(curated: DataFrame, *, keep: tuple[str, ...] = (REVIEW_ID,)) -> DataFrame:
-    """One row per word occurrence of each review, both halves together."""
-    return explode_elements(curated, words_of(review_text()), WORD, keep)
+def review_words(
+    curated: DataFrame, *, keep: tuple[str, ...] = (REVIEW_ID,), stop_words: Sequence[str] = ()
+) -> DataFrame:
+    """One row per word occurrence of each review, both halves together, without ``stop_words``."""
+    words = explode_elements(curated, words_of(review_text()), WORD, keep)
+    return words.where(~F.lower(WORD).isin(list(stop_words))) if stop_words else words
 
 
-def word_frequency(curated: DataFrame) -> DataFrame:
-    """Occurrences of each word over all reviews."""
-    return review_words(curated, keep=()).groupBy(WORD).agg(F.count(F.lit(1)).alias(FREQUENCY))
+def word_frequency(curated: DataFrame, stop_words: Sequence[str] = ()) -> DataFrame:
+    """Occurrences of each word over all reviews; ``stop_words`` are left out in any case."""
+    return review_words(curated, keep=(), stop_words=stop_words).groupBy(WORD).agg(F.count(F.lit(1)).alias(FREQUENCY))
 
 
 def word_frequency_by(curated: DataFrame, key: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from lodgelens.schema import (
     TEXT_POSITIVE_PLACEHOLDERS,
 )
 from lodgelens.session import run_path
-from lodgelens.sources.committed import UNIT, committed_units, read_units, write_unit
+from lodgelens.sources.committed import read_units, write_unit
 from lodgelens.plans.sql_curated import (
     ALL_TYPED_REVIEWS_SQL,
     CURATED_CTE,
@@ -132,29 +134,23 @@ def merge_curated_delivery(
 ) -> None:
     """Merge one delivery of raw lines into a curated table keyed by review id.
 
-    The target is a write-once committed table with one unit per delivery. A
-    delivery adds only the review ids that other committed deliveries do not
-    hold, de-duplicated within the delivery; only the key column of the existing
-    table is read for that anti-join, and only within the delivery's id range,
-    which Parquet statistics turn into skipped files. A delivery already committed is skipped,
-    and an interrupted one is simply written again (its partial attempt is never
-    committed), so repeated deliveries and reruns never add rows; deliveries may
-    arrive in any order.
+    The target is a write-once committed table; each merge adds a unit, whose name starts
+    with ``batch_key``. A delivery adds only the review ids that the table does not hold yet,
+    de-duplicated within the delivery; only the key column of the existing table is read for
+    that anti-join, and only within the delivery's id range, which Parquet statistics turn
+    into skipped files. An interrupted merge is never committed, so repeated deliveries and
+    reruns never add rows, and a delivery sent again with further rows adds just these;
+    deliveries may arrive in any order.
     """
-    if batch_key in committed_units(spark, target):
-        return
     rows = C.curate(delivery).dropDuplicates([REVIEW_ID])
     existing = read_units(spark, target)
     if existing is not None:
         # Only keys inside the delivery's id range can match; source line ids grow
         # with time, so the range filter lets Parquet statistics skip most files.
         bounds = delivery.agg(F.min(REVIEW_ID).alias("lo"), F.max(REVIEW_ID).alias("hi")).first()
-        keys = existing.where(
-            (F.col(UNIT) != F.lit(batch_key))
-            & F.col(REVIEW_ID).between(F.lit(bounds["lo"]), F.lit(bounds["hi"]))
-        ).select(REVIEW_ID)
-        rows = rows.join(keys, REVIEW_ID, "left_anti")
-    write_unit(rows.select(CURATED_COLUMNS), target, batch_key)
+        keys = existing.where(F.col(REVIEW_ID).between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
+        rows = rows.join(keys.select(REVIEW_ID), REVIEW_ID, "left_anti")
+    write_unit(rows.select(CURATED_COLUMNS), target, f"{batch_key}-{uuid.uuid4().hex[:12]}")
 
 
 def read_curated_target(spark: SparkSession, target: str) -> DataFrame:

@@ -50,7 +50,7 @@ def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("Total_Reviews"),
         (
             F.count_distinct(HOTEL_NAME)
-            + F.max(F.col(HOTEL_NAME).isNull().cast("int"))
+            + F.coalesce(F.max(F.col(HOTEL_NAME).isNull().cast("int")), F.lit(0))
         ).cast("long").alias("Number_Hotel"),
         F.count_distinct(COUNTRY).alias("Number_Country"),
         F.count_distinct(NATIONALITY).alias("Total_Nationality"),

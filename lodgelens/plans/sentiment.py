@@ -48,13 +48,15 @@ MODEL_FORMAT = 2
 def model_key(
     spark: SparkSession, data_dir: str, params: S.ForestParams = DEFAULT_PARAMS
 ) -> str:
-    """Registry key of a model: input folder, its row count, forest settings, format.
+    """Registry key of a model: the input's files, forest settings and format.
 
-    The row count (answered from Parquet metadata, reading no columns) makes a
-    changed export train a new model instead of reusing one fitted on older data.
+    Names, sizes and modification times of the files stand for their content, so a replaced
+    export trains a new model instead of reusing one fitted on older data.
     """
-    rows = read_raw_reviews(spark, table_path(data_dir, REVIEWS_TABLE)).select().count()
-    text = f"{data_dir.rstrip('/')}|{rows}|{params}|{MODEL_FORMAT}"
+    raw = read_raw_reviews(spark, table_path(data_dir, REVIEWS_TABLE))
+    file = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
+    files = raw.select(file).distinct().agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(*))")).first()
+    text = f"{data_dir.rstrip('/')}|{tuple(files)}|{params}|{MODEL_FORMAT}"
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
@@ -171,8 +173,8 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions of the fitted model and of a copy saved to and loaded from a folder."""
-    model = saved_model(spark, data_dir)
+    """Predictions of a model just fitted, and of a copy saved to and loaded from a folder."""
+    model, _ = _fit_and_register(spark, data_dir, DEFAULT_PARAMS)
     path = run_path(spark, "sentiment_model_copy")
     model.write().save(path)
     reloaded = PipelineModel.load(path)

@@ -10,29 +10,15 @@ from lodgelens.sources.requests import SCORE_REQUESTS_TABLE, read_score_requests
 from lodgelens.sources.reviews import REVIEWS_TABLE, read_raw_reviews, table_path
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that scans in fewer tasks than the cluster has cores.
-
-    A large splittable input already scans in many tasks and is returned
-    unchanged (no shuffle). An input with few row groups or a non-splittable file
-    would otherwise run all parsing and tokenising in a handful of tasks, so it is
-    spread round-robin: even when one line is delivered a vast number of times
-    its copies do not pile up in one task, and Spark sorts each input partition
-    before distributing, so a recomputation after an executor loss sends every
-    row to the same place.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        scan_tasks = df.rdd.getNumPartitions()
-    except Exception:  # sessions without a SparkContext (Spark Connect) keep the scan as is
-        return df
-    if scan_tasks >= cores:
-        return df
-    return df.repartition(cores)
+#: Session setting: spread the raw reviews over so many tasks before parsing them. Off by default.
+#: It costs a shuffle, which pays for a table of few, large, unsplittable files.
+SCAN_PARTITIONS = "lodgelens.scan.partitions"
 
 
 def raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_small_input(read_raw_reviews(spark, table_path(data_dir, REVIEWS_TABLE)))
+    raw = read_raw_reviews(spark, table_path(data_dir, REVIEWS_TABLE))
+    partitions = spark.conf.get(SCAN_PARTITIONS, None)
+    return raw.repartition(int(partitions)) if partitions else raw
 
 
 def curated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

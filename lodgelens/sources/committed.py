@@ -9,6 +9,7 @@ twice. Nothing is ever overwritten or deleted.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ def _missing(err: Exception) -> bool:
 
 
 def commits(spark: SparkSession, path: str) -> DataFrame | None:
-    """One committed attempt per unit (the earliest recorded), or None if nothing is committed."""
+    """One committed attempt per unit (the one started first), or None if nothing is committed."""
     try:
         log = spark.read.parquet(f"{path}/commits")
     except Exception as err:
@@ -42,7 +43,7 @@ def committed_units(spark: SparkSession, path: str) -> list[str]:
 
 def write_unit(df: DataFrame, path: str, unit: str) -> str:
     """Write one unit to a fresh attempt folder and record it in the commit log."""
-    attempt = f"a{uuid.uuid4().hex}"
+    attempt = f"a{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(f"{path}/data/{UNIT}={unit}/{ATTEMPT}={attempt}")
     spark = df.sparkSession
     record = spark.createDataFrame([(unit, attempt)], f"{UNIT} string, {ATTEMPT} string")
@@ -50,14 +51,22 @@ def write_unit(df: DataFrame, path: str, unit: str) -> str:
     return attempt
 
 
-def read_units(spark: SparkSession, path: str, units: list[str] | None = None) -> DataFrame | None:
-    """Rows of the committed attempts (optionally of some units), with a ``unit`` column."""
+def read_units(
+    spark: SparkSession, path: str, units: list[str] | None = None, after: str | None = None
+) -> DataFrame | None:
+    """Rows of the committed attempts, with a ``unit`` column.
+
+    Optionally only of some units, or of those whose names sort after ``after``.
+    """
     log = commits(spark, path)
     if log is None:
         return None
+    some = log.first()
+    # Folder names are text, whatever they look like.
+    schema = spark.read.parquet(f"{path}/data/{UNIT}={some[UNIT]}/{ATTEMPT}={some[ATTEMPT]}").schema
+    data = spark.read.schema(schema.add(UNIT, "string").add(ATTEMPT, "string")).parquet(f"{path}/data")
     if units is not None:
-        log = log.where(F.col(UNIT).isin(units))
-    data = spark.read.parquet(f"{path}/data")
-    if units is not None:
-        data = data.where(F.col(UNIT).isin(units))
+        log, data = (df.where(F.col(UNIT).isin(units)) for df in (log, data))
+    if after is not None:
+        log, data = (df.where(F.col(UNIT) > after) for df in (log, data))
     return data.join(log, [UNIT, ATTEMPT], "left_semi").drop(ATTEMPT)

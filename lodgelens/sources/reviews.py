@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.schema import RAW_REVIEW_COLUMNS, RAW_REVIEW_SCHEMA
+from lodgelens.schema import RAW_REVIEW_COLUMNS, RAW_REVIEW_SCHEMA, REVIEW_ID
+from lodgelens.sources.csv_text import read_csv_as_text
 
 REVIEWS_TABLE = "hotel_reviews"
 # A text that never occurs in exports, so only unquoted empty fields read as NULL.
@@ -32,36 +33,27 @@ def read_raw_reviews_csv(
 ) -> DataFrame:
     """Read a CSV review export with a header, every field as raw text, bound by name.
 
-    The header is used only for names (no inference pass); columns are then picked
-    by name and typed to the declared schema, so column order in the file does not
-    matter. Padding is kept, quoted empty fields stay empty strings and unquoted
-    empty fields are NULL. ``multi_line`` allows newlines inside quoted fields at
-    the cost of splitting each file into one task.
+    Each file's own header names its columns, so files may order them differently; a file
+    without one of the declared columns is an error, except for the line id, which is then
+    NULL. Padding is kept, quoted empty fields stay empty strings and unquoted empty fields
+    are NULL. ``multi_line`` allows newlines inside quoted fields at the cost of splitting
+    each file into one task.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("quote", '"')
-        .option("escape", '"')
+    options = {
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+        "quote": '"',
+        "escape": '"',
         # Unquoted empty fields are NULL; a quoted "" stays an empty string as
         # long as no text is declared to mean NULL.
-        .option("nullValue", NO_NULL_MARKER)
-        .option("emptyValue", "")
-        .option("multiLine", multi_line)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    present = set(raw.columns)
-    return raw.select(
-        [
-            (F.col(f"`{f.name}`") if f.name in present else F.lit(None))
-            .cast(f.dataType)
-            .alias(f.name)
-            for f in RAW_REVIEW_SCHEMA.fields
-        ]
-    )
+        "nullValue": NO_NULL_MARKER,
+        "emptyValue": "",
+        "multiLine": multi_line,
+        "mode": "PERMISSIVE",
+    }
+    texts = [name for name in RAW_REVIEW_COLUMNS if name != REVIEW_ID]
+    raw = read_csv_as_text(spark, path, texts, [REVIEW_ID], options)
+    return raw.select([F.col(f.name).cast(f.dataType) for f in RAW_REVIEW_SCHEMA.fields])
 
 
 def write_raw_reviews_csv(df: DataFrame, path: str) -> None:

@@ -53,10 +53,10 @@ def _state(spark: SparkSession, table: str):
 
 def read_folded(spark: SparkSession, table: str, keys: list[str], values: list[str]) -> DataFrame:
     """Current totals: the newest snapshot plus every increment written after it."""
-    snapshot, _, later = _state(spark, table)
+    snapshot, covered, later = _state(spark, table)
     parts = snapshot
     if later:
-        inc = read_units(spark, f"{table}/{INCREMENTS}", later).drop(UNIT)
+        inc = read_units(spark, f"{table}/{INCREMENTS}", after=covered).drop(UNIT)
         parts = inc if parts is None else parts.unionByName(inc)
     return _fold(parts, keys, values)
 
@@ -71,7 +71,7 @@ def compact(spark: SparkSession, table: str, keys: list[str], values: list[str])
     snapshot, covered, later = _state(spark, table)
     if not later:
         return covered
-    parts = read_units(spark, f"{table}/{INCREMENTS}", later).drop(UNIT)
+    parts = read_units(spark, f"{table}/{INCREMENTS}", after=covered).drop(UNIT)
     if snapshot is not None:
         parts = snapshot.unionByName(parts)
     upto = max(later)

@@ -72,13 +72,12 @@ def test_positions_reduce_rows_with_a_hash_aggregate_first(spark, folder, job):
     assert all("keys=[Hotel_Name#" in l or "key=[Hotel_Name#" in l for l in sort_aggs)
 
 
-def test_only_inputs_with_few_scan_tasks_are_spread(spark):
-    from lodgelens.plans.tables import spread_small_input
-
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread_small_input(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread = spread_small_input(narrow)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
+def test_raw_reviews_are_spread_only_on_request(spark, folder):
+    from lodgelens.plans.tables import SCAN_PARTITIONS, raw_reviews
+
+    assert "Exchange" not in plan_of(raw_reviews(spark, folder))
+    spark.conf.set(SCAN_PARTITIONS, "3")
+    try:
+        assert raw_reviews(spark, folder).rdd.getNumPartitions() == 3
+    finally:
+        spark.conf.unset(SCAN_PARTITIONS)
