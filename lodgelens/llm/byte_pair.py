@@ -25,7 +25,7 @@ _WORD = regex.compile(
 )
 _NO_RANK = np.int64(1 << 40)
 #: Words whose tokens a task remembers; beyond that it starts afresh.
-_REMEMBERED = 400_000
+_REMEMBERED = 150_000
 
 
 def _byte_letters() -> list[str]:

@@ -31,8 +31,8 @@ from lodgelens.llm.words import Words, mix, multipliers, slices
 
 #: Longs in the coarse parity bitmap that bounds the overlap of two sets from above.
 _COARSE_LONGS = 8
-#: Each mask reorders the documents of a group and so gives it two other leaders.
-_LEADER_MASKS = (0x2A5_5A3C_96B1, 0x1D3_C5A9_3A6E)
+#: Reorders the documents of a group and so gives it two other leaders.
+_LEADER_MASK = 0x2A5_5A3C_96B1
 #: A pair that shares several of its documents' first n-grams in question is listed for the first only.
 _HEAD_GRAMS = 32
 #: Lowest bits of an n-gram's key that the search for candidates does without.
@@ -239,25 +239,25 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, fra
         members.where("node <> low").select(F.col("high").alias("a"), F.col("node").alias("b"))
     )
     links = similar(stars.where("a <> b").distinct())
-    # Up to three documents have all been compared, as two of them were the leaders.
-    members = members.where("nodes > 3").select("gram", "node")
 
-    def apart() -> DataFrame:
+    def apart(members: DataFrame) -> DataFrame:
         """Members of the n-grams whose documents still lie in several components."""
-        roots = written(components(links), "roots").withColumnRenamed("node", "of")
+        roots = narrow_side(written(components(links), "roots").withColumnRenamed("node", "of"))
         placed = members.join(roots, F.col("node") == F.col("of"), "left")
-        placed = written(placed.select("gram", "node", F.coalesce("root", "node").alias("root")), "placed")
+        placed = placed.select("gram", "node", F.coalesce("root", "node").alias("root"))
         several = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
         return written(placed.join(several.select("gram"), "gram"), "apart")
 
-    rest = apart()
-    for mask in map(F.lit, _LEADER_MASKS):
-        masked = F.col("node").bitwiseXOR(mask)
-        leaders = rest.groupBy("gram").agg(F.min(masked).alias("low"), F.max(masked).alias("high"))
-        stars = rest.join(leaders, "gram").select(F.explode(F.array("low", "high")).alias("leader"), F.col("node").alias("b"))
-        stars = stars.select(F.col("leader").bitwiseXOR(mask).alias("a"), "b").where("a <> b").distinct()
-        links = links.unionByName(similar(stars))
-        rest = apart()
+    # Up to three documents have all been compared, as two of them were the leaders. The others
+    # get two more leaders, least and greatest in another order of the nodes.
+    rest = apart(members.where("nodes > 3").select("gram", "node"))
+    mask = F.lit(_LEADER_MASK)
+    masked = F.col("node").bitwiseXOR(mask)
+    leaders = rest.groupBy("gram").agg(F.min(masked).alias("low"), F.max(masked).alias("high"))
+    stars = rest.join(leaders, "gram").select(F.explode(F.array("low", "high")).alias("leader"), F.col("node").alias("b"))
+    stars = stars.select(F.col("leader").bitwiseXOR(mask).alias("a"), "b").where("a <> b").distinct()
+    links = links.unionByName(similar(stars))
+    rest = apart(rest.select("gram", "node"))
 
     heads = rest.groupBy("node").agg(F.slice(F.sort_array(F.collect_list("gram")), 1, _HEAD_GRAMS).alias("head"))
     rest = written(rest.join(sets.select("node", "n", "coarse"), "node").join(heads, "node"), "described-members")

@@ -87,9 +87,13 @@ class Words:
 
 
 def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each piece holds a bounded amount of text, or a single row."""
+    """Cut a batch so that each piece holds a bounded amount of text, or a single row.
+
+    Memory that the pieces no longer need goes back to the system, as workers live long.
+    """
     sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
     piece = np.cumsum(sizes, dtype=np.int64) // _SLICE_BYTES
     starts = np.flatnonzero(np.diff(piece, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(sizes)]):
         yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
