@@ -85,8 +85,13 @@ def _global_order(texts: DataFrame, size: int, fragments: int) -> GlobalOrder:
     results don't depend on it.
     """
     counts = slot_counts(texts, lambda words: _grams(words, size)[0])
-    levels = np.minimum(63, np.floor(2 * np.log2(np.maximum(counts, 1)))).astype(np.uint8)
-    mass = np.cumsum(np.bincount(levels, counts, minlength=64)) / max(1, counts.sum())
+    levels, mass = np.zeros(len(counts), np.uint8), np.zeros(64)
+    for start in range(0, len(counts), 1 << 16):  # in parts, for the sake of the driver's memory
+        part = counts[start : start + (1 << 16)]
+        own = np.minimum(63, np.floor(2 * np.log2(np.maximum(part, 1)))).astype(np.uint8)
+        levels[start : start + (1 << 16)] = own
+        mass += np.bincount(own, part, minlength=64)
+    mass = np.cumsum(mass) / max(1, mass.sum())
     cuts = []
     for share in np.arange(1, fragments) / fragments:
         level = min(63, int(np.searchsorted(mass, share)))
@@ -260,7 +265,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, fra
     rest = apart(rest.select("gram", "node"))
 
     heads = rest.groupBy("node").agg(F.slice(F.sort_array(F.collect_list("gram")), 1, _HEAD_GRAMS).alias("head"))
-    rest = written(rest.join(sets.select("node", "n", "coarse"), "node").join(heads, "node"), "described-members")
+    described_nodes = written(heads.join(sets.select("node", "n", "coarse"), "node"), "described-nodes")
+    rest = written(rest.join(described_nodes, "node"), "described-members")
     pairs = rest.alias("x").join(
         rest.alias("y"),
         (F.col("x.gram") == F.col("y.gram"))
