@@ -6,10 +6,10 @@ overlap of a candidate pair is counted in each fragment separately and summed.
 
 Candidates come from the front of the order: two sets with similarity ``t`` share
 one of the first ``n - ceil(t * n) + 1`` n-grams of each. Copies of one set count
-once from there on. Documents that share a front n-gram are first compared with two
-leaders of their group only, which joins large groups of near copies without listing
-their pairs; pairs that are still in different components afterwards are compared
-one by one. So every link between different texts is honoured in the components.
+once from there on. Documents that share a front n-gram are first compared with one
+leader of their group only, and then with two others from other components. This joins
+large groups of near copies without listing their pairs; pairs that are still in
+different components afterwards are compared one by one. So every link between different texts is honoured in the components.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ _COARSE_LONGS = 8
 #: Reorders the documents of a group and so gives it two other leaders.
 _LEADER_MASK = 0x2A5_5A3C_96B1
 #: A pair that shares several of its documents' first n-grams in question is listed for the first only.
-_HEAD_GRAMS = 32
+_HEAD_GRAMS = 16
 #: Lowest bits of an n-gram's key that the search for candidates does without.
 _SPARED_BITS = 15
 
@@ -159,6 +159,26 @@ def _may_link(percent: int) -> Column:
     return (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) & _reachable(differing, percent)
 
 
+def _with_sets(pairs: DataFrame, sets: DataFrame, bits: str) -> DataFrame:
+    """Add the sizes and one kind of bitmap of both sets of the pairs ``a, b``, as ``x`` and ``y``."""
+    described = sets.select("node", F.struct("n", bits).alias("set"))
+    return pairs.join(described.select(F.col("node").alias("a"), F.col("set").alias("x")), "a").join(
+        described.select(F.col("node").alias("b"), F.col("set").alias("y")), "b"
+    )
+
+
+def _used_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets of the pairs ``a, b``, so that no others move."""
+    nodes = written(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "nodes")
+    return sets.join(narrow_side(nodes), "node")
+
+
+def _coarse_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Refuse most dissimilar pairs ``a, b`` by small bitmaps, so that few pairs carry larger ones."""
+    pairs = written(pairs, "candidates")
+    return _with_sets(pairs, _used_sets(pairs, sets), "coarse").where(_may_link(percent)).select("a", "b")
+
+
 def _likely_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Refuse more of the pairs ``a, b`` by bitmaps that grow with the sets, and add their sizes.
 
@@ -170,13 +190,9 @@ def _likely_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     x, y = F.col("x.fine"), F.col("y.fine")
     x, y = F.when(F.size(x) > F.size(y), folded(x)).otherwise(x), F.when(F.size(y) > F.size(x), folded(y)).otherwise(y)
     differing = F.aggregate(F.zip_with(x, y, xor), F.lit(0), lambda total, bits: total + F.bit_count(bits))
-    described = sets.select("node", F.struct("n", "fine").alias("set"))
-    return (
-        pairs.join(described.select(F.col("node").alias("a"), F.col("set").alias("x")), "a")
-        .join(described.select(F.col("node").alias("b"), F.col("set").alias("y")), "b")
-        .where(_reachable(differing, percent))
-        .select("a", "b", F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b"))
-    )
+    pairs = written(pairs, "candidates")
+    likely = _with_sets(pairs, _used_sets(pairs, sets), "fine").where(_reachable(differing, percent))
+    return likely.select("a", "b", F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b"))
 
 
 def _links(texts: DataFrame, pairs: DataFrame, sets: DataFrame, order: Broadcast, size: int, percent: int) -> DataFrame:
@@ -231,19 +247,15 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, fra
     sets = described.where("front is not null")
 
     fronts = sets.select(F.explode("front").alias("gram"), "node")
-    leaders = fronts.groupBy("gram").agg(
-        F.min("node").alias("low"), F.max("node").alias("high"), F.count(F.lit(1)).alias("nodes")
-    ).where("low < high")
+    leaders = fronts.groupBy("gram").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("nodes")).where("nodes > 1")
     members = written(fronts.join(leaders, "gram"), "members")
 
     def similar(pairs: DataFrame) -> DataFrame:
         pairs = written(_likely_links(pairs, sets, percent), "pairs")
         return written(_links(texts, pairs, sets, order, size, percent), "similar")
 
-    stars = members.select(F.col("low").alias("a"), F.col("node").alias("b")).unionByName(
-        members.where("node <> low").select(F.col("high").alias("a"), F.col("node").alias("b"))
-    )
-    links = similar(stars.where("a <> b").distinct())
+    stars = members.select(F.col("leader").alias("a"), F.col("node").alias("b"))
+    links = similar(_coarse_links(stars.where("a <> b").distinct(), sets, percent))
 
     def apart(members: DataFrame) -> DataFrame:
         """Members of the n-grams whose documents still lie in several components."""
@@ -253,15 +265,22 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, fra
         several = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
         return written(placed.join(several.select("gram"), "gram"), "apart")
 
-    # Up to three documents have all been compared, as two of them were the leaders. The others
-    # get two more leaders, least and greatest in another order of the nodes.
-    rest = apart(members.where("nodes > 3").select("gram", "node"))
+    # Two documents have been compared, as one of them was the leader. The others get two more
+    # leaders, least and greatest in another order of the nodes. Only a pair from different
+    # components can still join any.
+    rest = apart(members.where("nodes > 2").select("gram", "node"))
     mask = F.lit(_LEADER_MASK)
     masked = F.col("node").bitwiseXOR(mask)
-    leaders = rest.groupBy("gram").agg(F.min(masked).alias("low"), F.max(masked).alias("high"))
-    stars = rest.join(leaders, "gram").select(F.explode(F.array("low", "high")).alias("leader"), F.col("node").alias("b"))
-    stars = stars.select(F.col("leader").bitwiseXOR(mask).alias("a"), "b").where("a <> b").distinct()
-    links = links.unionByName(similar(stars))
+    leaders = rest.groupBy("gram").agg(
+        F.min(masked).alias("low"), F.min_by("root", masked).alias("low_root"),
+        F.max(masked).alias("high"), F.max_by("root", masked).alias("high_root"),
+    )
+    led = rest.join(leaders, "gram")
+    led_by = lambda end: led.where(F.col(f"{end}_root") != F.col("root")).select(
+        F.col(end).bitwiseXOR(mask).alias("a"), F.col("node").alias("b")
+    )
+    stars = led_by("low").unionByName(led_by("high")).distinct()
+    links = links.unionByName(similar(_coarse_links(stars, sets, percent)))
     rest = apart(rest.select("gram", "node"))
 
     heads = rest.groupBy("node").agg(F.slice(F.sort_array(F.collect_list("gram")), 1, _HEAD_GRAMS).alias("head"))
