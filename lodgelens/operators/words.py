@@ -25,7 +25,7 @@ def review_words(
 ) -> DataFrame:
     """One row per word occurrence of each review, both halves together, without ``stop_words``."""
     words = explode_elements(curated, words_of(review_text()), WORD, keep)
-    return words.where(~F.lower(WORD).isin(list(stop_words))) if stop_words else words
+    return words.where(~F.lower(WORD).isin([word.lower() for word in stop_words])) if stop_words else words
 
 
 def word_frequency(curated: DataFrame, stop_words: Sequence[str] = ()) -> DataFrame:

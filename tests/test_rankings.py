@@ -104,3 +104,16 @@ def test_mean_of_repeated_score_is_exact(spark):
     from lodgelens.operators.places import city_summary
 
     assert city_summary(C.curate(raw).repartition(5)).first()["Average_Score"] == 9.6
+
+
+def test_stop_words_are_left_out_in_any_case(spark):
+    curated = C.curate(raw_reviews(spark, [{"Positive_Review": "The room and the view", "Negative_Review": "AND noise"}]))
+    counts = {r["word"]: r["Frequency"] for r in W.word_frequency(curated, stop_words=("The", "and")).collect()}
+    assert counts == {"room": 1, "view": 1, "noise": 1}
+    assert {r["word"] for r in W.word_frequency(curated).collect()} >= {"room", "view", "noise", "the"}
+
+
+def test_word_weights_are_shares_of_the_top_count(spark):
+    counts = spark.createDataFrame([("b", 2), ("a", 2), ("top", 8), ("rare", 1)], "word string, Frequency long")
+    found = [tuple(r) for r in W.top_word_weights(counts, 3).orderBy("rank").collect()]
+    assert found == [(1, "top", 8, 1.0), (2, "a", 2, 0.25), (3, "b", 2, 0.25)]

@@ -96,3 +96,17 @@ def test_stop_list_is_sparks_default_english_list(spark):
     from pyspark.ml.feature import StopWordsRemover
 
     assert S.ENGLISH_STOP_WORDS == StopWordsRemover.loadDefaultStopWords("english")
+
+
+def test_common_words_can_be_left_out_of_the_features(spark):
+    # Made-up reviews in which only "the" tells the labels apart.
+    rows = [("the room", 1), ("room", 0)] * 20
+    train = spark.createDataFrame(rows, f"{S.TEXT} string, {S.LABEL} int")
+    vocabulary = spark.createDataFrame([("room", 40, 1.0), ("the", 20, 1.7)], "term string, doc_freq long, idf double")
+    forest = S.ForestParams(num_trees=5, max_depth=2)
+    labels = {}
+    for without in (False, True):
+        model = S.fit_sentiment_model(train, vocabulary, forest, remove_stop_words=without)
+        labels[without] = {r[S.TEXT]: r["prediction"] for r in S.predict(model, train).distinct().collect()}
+    assert labels[False] == {"the room": 1, "room": 0}
+    assert labels[True]["the room"] == labels[True]["room"]
