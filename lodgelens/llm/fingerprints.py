@@ -1,7 +1,8 @@
 """Document fingerprints after I-Match, with nested random lexicons.
 
 Terms count by their inverse document frequency: very common ones say little about a
-text, and one-off ones are often errors. For the terms inside the band, each of several
+text, and one-off ones are often errors. Near copies count as one text there, or else a
+text that was copied often would lose all of its terms. For the terms inside the band, each of several
 random lexicons is thinned by half again and again, as long as it still holds a term of
 the text. What remains, a term or two, is sorted and hashed. Texts that share most of
 their terms therefore agree in many of the hashes, whatever their length.
@@ -20,11 +21,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgelens.llm.slots import slot_counts, slot_of
-from lodgelens.llm.storage import written
+from lodgelens.llm.storage import narrow_side, written
 from lodgelens.llm.words import Words, mix, multipliers, slices
 
 #: Bytes of one lexicon's hash; zeros stand for a text without terms.
 _HASH_BYTES = 4
+#: Near copies agree in one of so many keys, each made of the least hashes of a few random orders.
+_COPY_KEYS, _KEY_HASHES = 8, 2
+#: Words in a row that are compared to find near copies.
+_PASSAGE_WORDS = 3
+#: One text, in the whole numbers that weigh copies.
+_WHOLE = 1 << 16
 
 
 def _distinct_terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -75,13 +82,56 @@ def _digits(column: str) -> Column:
     return F.lower(F.hex(column)).alias(column)
 
 
+def _copy_keys(words: Words) -> list[np.ndarray | None]:
+    """Keys of each text, of which near copies share some and other texts none; null without words."""
+    counts = np.diff(words.bounds)
+    ends = np.repeat(words.bounds[1:], counts)
+    passages = np.zeros(len(words.hashes), np.uint64)
+    for ahead, factor in enumerate(multipliers(_PASSAGE_WORDS, 4)):  # the last passages of a text are shorter
+        inside = np.flatnonzero(np.arange(len(ends)) + ahead < ends)
+        passages[inside] += words.hashes[inside + ahead] * factor
+    passages = mix(passages)
+    starts = words.bounds[:-1][counts > 0]
+    keys = np.zeros((len(starts), _COPY_KEYS), np.uint64)
+    for number, factor in enumerate(multipliers(_COPY_KEYS * _KEY_HASHES, 5) if len(starts) else ()):
+        key = number // _KEY_HASHES
+        keys[:, key] = mix(keys[:, key] + np.minimum.reduceat(passages * factor, starts) + np.uint64(number))
+    found = iter(keys.view(np.int64))
+    return [next(found) if count else None for count in counts]
+
+
+def _copies(docs: DataFrame) -> DataFrame:
+    """Rows of ``docs(text)`` that have near copies: ``text, surplus``.
+
+    The surplus is what a row has to weigh less, in parts of ``_WHOLE``, for its group to weigh one text.
+    """
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch, "text"):
+                keys = pa.array(_copy_keys(Words(piece.column("text"))), pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([piece.column("content"), keys], ["content", "keys"])
+
+    texts = docs.select("text", F.xxhash64("text").alias("content"))
+    keys = written(texts.mapInArrow(describe, "content long, keys array<long>"), "copy-keys").select("content", F.explode("keys").alias("key"))
+    shared = written(keys.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "shared-keys")
+    groups = keys.join(narrow_side(shared), "key", "left").groupBy("content").agg(F.max("texts").alias("texts"))
+    groups = narrow_side(written(groups.where("texts > 1"), "copied-texts"))
+    surplus = F.round(_WHOLE * (1 - 1 / F.col("texts"))).cast("long")
+    return texts.join(groups, "content").select("text", surplus.alias("surplus"))
+
+
 def band_lexicon(docs: DataFrame, least: int = 2, most_share: float = 0.02, subsets: int = 32) -> Lexicon:
     """Count in how many texts of ``docs(text)`` each term occurs and choose the band.
 
     Terms stay that occur in at least ``least`` texts and at most in a share of ``most_share``.
+    For this share, a group of near copies counts as one text.
     """
     frequencies = slot_counts(docs, lambda words: _distinct_terms(words)[0])
-    return Lexicon((frequencies >= least) & (frequencies <= max(least, most_share * docs.count())), subsets)
+    copies = _copies(docs)
+    apart = frequencies - slot_counts(copies, _distinct_terms, "surplus") / _WHOLE
+    texts = docs.count() - (copies.agg(F.sum("surplus")).first()[0] or 0) / _WHOLE
+    return Lexicon((frequencies >= least) & (apart <= max(least, most_share * texts)), subsets)
 
 
 def fingerprinted(docs: DataFrame, lexicon: Lexicon) -> DataFrame:

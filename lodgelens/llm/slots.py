@@ -21,20 +21,30 @@ def slot_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
 
 
-def slot_counts(texts: DataFrame, hashes: Callable[[Words], np.ndarray]) -> np.ndarray:
+def slot_counts(texts: DataFrame, hashes: Callable[[Words], np.ndarray | tuple], weight: str | None = None) -> np.ndarray:
     """Count the hashes that ``hashes`` finds in the column ``text``, over all rows.
 
+    With a column of whole numbers as ``weight``, a hash counts as much as its text weighs, and
+    ``hashes`` also returns the first hash of each text.
+
     Each task sums its own texts; the sums are added block by block as they stream in.
     Memory and the result are 2 ** 22 counts, whatever the corpus holds. Hashes that share
     a slot are counted together.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << SLOT_BITS, np.int32)
+        counts = np.zeros(1 << SLOT_BITS, np.int64 if weight else np.int32)
         for batch in batches:
             for piece in slices(batch, "text"):
-                found, times = np.unique(slot_of(hashes(Words(piece.column("text")))), return_counts=True)
-                counts[found] += times.astype(np.int32)
+                own = hashes(Words(piece.column("text")))
+                if weight:
+                    own, firsts = own
+                    weights = np.repeat(piece.column(weight).to_numpy(), np.diff(firsts))
+                    found, places = np.unique(slot_of(own), return_inverse=True)
+                    times = np.bincount(places, weights, len(found))
+                else:
+                    found, times = np.unique(slot_of(own), return_counts=True)
+                counts[found] += times.astype(counts.dtype)
         if counts.any():
             yield _blocks(range(_BLOCKS), counts.reshape(_BLOCKS, -1))
 
@@ -48,7 +58,7 @@ def slot_counts(texts: DataFrame, hashes: Callable[[Words], np.ndarray]) -> np.n
 
     schema = "block int, counts binary"
     with small_batches(texts.sparkSession):
-        rows = texts.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).collect()
+        rows = texts.select("text", *([weight] if weight else [])).mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).collect()
     total = np.zeros((_BLOCKS, (1 << SLOT_BITS) // _BLOCKS), np.int64)
     for row in rows:
         total[row.block] = _counts(row.counts)

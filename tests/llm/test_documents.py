@@ -116,6 +116,22 @@ def test_fingerprints_tell_edits_from_other_texts(docs):
     assert np.mean([row.near_edited for row in found]) > 0.3
 
 
+def test_fingerprints_of_a_text_with_many_near_copies_survive_edits(spark):
+    random = np.random.default_rng(8)
+    words = [f"term{i}" for i in range(6000)]
+    base, rows = random.choice(words, 80).tolist(), []
+    for i in range(600):
+        text = list(base) if i % 3 == 0 else random.choice(words, 80).tolist()
+        text[i % 80] = f"new{i}"
+        rows.append((i, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(60)
+    found = fingerprints.edit_robustness(docs, fingerprints.band_lexicon(docs)).collect()
+    copies, others = ([row.near_edited for row in found if (row.doc_id % 3 == 0) == copied] for copied in (True, False))
+    assert np.mean(copies) > 0.3 and np.mean(others) > 0.3
+    prints = [bytes.fromhex(row.fingerprint) for row in found if row.doc_id % 3 == 0]
+    assert np.mean([fingerprints.likeness(prints[0], other) for other in prints[1:]]) > 0.8
+
+
 def test_toxic_texts_are_found_in_held_out_rows(spark):
     random = np.random.default_rng(3)
     rows = []
