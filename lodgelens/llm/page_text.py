@@ -37,6 +37,7 @@ _BLOCKS = frozenset(
     """address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
+_REMOVABLE = _BLOCKS - {"html", "body"}
 _WITHOUT_END = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSES_PARAGRAPH = _BLOCKS - {"html", "body", "head", "td", "th", "tr", "tbody", "thead", "tfoot"}
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
@@ -79,7 +80,8 @@ class PageTree:
     """Text blocks of a page in order, and its elements of undeclared role as style-tree nodes.
 
     ``blocks`` holds ``(text, places)``, with the template places of the undeclared elements
-    around the text. ``nodes`` holds ``(place, content, layout)`` as hashes. Once a page has an
+    around the text that can be removed: never the whole page, nor what holds declared main
+    text. ``nodes`` holds ``(place, content, layout)`` as hashes. Once a page has an
     article, only the article's blocks count.
     """
 
@@ -151,7 +153,7 @@ class PageTree:
             self._finish_block()
         while len(self._open) > max(depth, 1):
             tag, role, place, first, children = self._open.pop()
-            if role == _UNKNOWN and tag in _BLOCKS:
+            if role == _UNKNOWN and tag in _REMOVABLE:
                 content = _number(*(text for text, _ in self.blocks[first:]))
                 self.nodes.append((_number(place), content, _number(*children)))
 
@@ -167,7 +169,8 @@ class PageTree:
             text = html.unescape(text)
         text = " ".join(text.split())
         if text:
-            places = [_number(place) for tag, _, place, _, _ in self._open if place and tag in _BLOCKS]
+            removable = self._open if role != _MAIN else []
+            places = [_number(place) for tag, _, place, _, _ in removable if place and tag in _REMOVABLE]
             self.blocks.append((text, places))
             self._in_main.append(role == _MAIN)
 
@@ -226,10 +229,11 @@ def main_texts(pages: DataFrame) -> DataFrame:
     host = url_host(F.col("url"))
     rows = pages.select(F.xxhash64("page_id", "url", "html").alias("row"), "page_id", "url", host.alias("host"), "html")
     parsed = written(_parsed(rows), "parsed-pages")
-    # A page that was fetched many times is one page of its site.
-    nodes = parsed.select("row", "host", F.explode("nodes").alias("node")).select("row", "host", "node.*").distinct()
-    nodes = written(nodes, "style-nodes")
-    template = node_importance(nodes).where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
+    content = F.xxhash64(F.transform("blocks", lambda block: block["text"]))
+    nodes = parsed.select("row", "host", content.alias("page"), F.explode("nodes").alias("node"))
+    nodes = written(nodes.select("row", "host", "page", "node.*"), "style-nodes")
+    # Equal texts are one page of their site, however often and under whatever addresses they were fetched.
+    template = node_importance(nodes.drop("row").distinct()).where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
     template = narrow_side(written(template.select("host", "place"), "repeated-nodes"))
     removed = nodes.join(template, ["host", "place"]).groupBy("row").agg(F.collect_set("place").alias("removed"))
     removed = narrow_side(written(removed, "removed-branches"))

@@ -54,6 +54,15 @@ def test_parts_that_a_site_repeats_are_removed(spark):
     assert found[91].text == found[92].text == ""
 
 
+def test_copies_of_a_page_leave_its_text_and_that_of_others(spark):
+    article = "<html><body><div class=page><article><p>story {0}</p></article></div></body></html>"
+    plain = "<html><body><div class=page><p>story {0}</p></div></body></html>"
+    rows = [(i, f"http://one.example/{i}", article.format(0)) for i in range(12)]
+    rows += [(100 + i, f"http://two.example/{i}", plain.format(max(0, i - 100))) for i in range(120)]
+    found = page_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"story {max(0, i - 200)}" for i, _, _ in rows}
+
+
 def test_only_the_longest_conversations_are_rendered(spark):
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "hello <|im_end|>"), (3, 0, "user", "hi"), (3, 1, "assistant", "hello <|im_end|>")]
     turns += [(4, 0, None, None), (2, 0, "user", "hi"), (5, None, "user", "last"), (5, 0, "user", "first")]
