@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.llm.byte_pair import encoded_documents
@@ -19,25 +19,33 @@ from lodgelens.llm.storage import narrow_side, written
 from lodgelens.llm.toxicity import toxicity_scores
 
 
-def _listed(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Keep (``left_semi``) or drop (``left_anti``) the documents that the written table ``ids`` lists."""
-    ids = narrow_side(ids.select(F.col("doc_id").alias("_id")))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(F.col("_id")), how)
+def _content() -> Column:
+    """A hash of the text. Ids may be missing or repeated, so a document is known by both."""
+    return F.xxhash64("text").alias("content")
+
+
+def _listed(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Keep (``left_semi``) or drop (``left_anti``) the documents that the written table ``keys(doc_id, content)`` lists."""
+    keys = narrow_side(keys.select(F.col("doc_id").alias("_id"), F.col("content").alias("_content")))
+    return docs.join(keys, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_content")), how)
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the toxicity classifier, trained on the folder's labels, rejects."""
-    scores = toxicity_scores(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return _listed(docs, written(scores.where("predicted = 1").select("doc_id").distinct(), "toxic-documents"), "left_anti")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    scores = toxicity_scores(docs.select("doc_id", "text", _content()), labels, kept=("content",))
+    toxic = scores.where("predicted = 1").select("doc_id", "content").distinct()
+    return _listed(docs, written(toxic, "toxic-documents"), "left_anti")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each near-duplicate group, and one row of each document."""
-    groups = written(near_duplicate_groups(docs), "document-groups")
-    copies = written(groups.where("doc_id <> component_id").select("doc_id"), "near-copies")
-    repeated = written(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-documents")
+    keyed = docs.select(F.struct("doc_id", _content()).alias("doc_id"), "text")
+    groups = written(near_duplicate_groups(keyed), "document-groups")
+    copies = written(groups.where("doc_id <> component_id").select("doc_id.*"), "near-copies")
+    repeated = written(groups.groupBy("doc_id").count().where("count > 1").select("doc_id.*"), "repeated-documents")
     kept = _listed(docs, copies, "left_anti")
-    return _listed(kept, repeated, "left_anti").unionByName(_listed(kept, repeated, "left_semi").dropDuplicates(["doc_id"]))
+    return _listed(kept, repeated, "left_anti").unionByName(_listed(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

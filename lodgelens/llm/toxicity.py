@@ -129,10 +129,10 @@ def mined_terms(labelled: DataFrame, most: int = 400, least_evidence: float = 25
     return [(row.term, row.whole) for row in strong.collect()]
 
 
-def evidence(docs: DataFrame, mined: list[tuple[int, bool]]) -> DataFrame:
+def evidence(docs: DataFrame, mined: list[tuple[int, bool]], kept: tuple[str, ...] = ()) -> DataFrame:
     """Let all voters look at every row of ``docs(doc_id, text)``.
 
-    Returns ``doc_id, votes, signs``: the votes as bits in the order of ``VOTERS``, and the
+    Returns ``doc_id``, the columns ``kept``, and ``votes, signs``: the votes as bits in the order of ``VOTERS``, and the
     numbers of the voters that fired and, after them, of the mined terms that occur.
     """
     lists = [_hashes(words) for words in ABUSIVE_WORDS.values()]
@@ -171,10 +171,12 @@ def evidence(docs: DataFrame, mined: list[tuple[int, bool]]) -> DataFrame:
                 votes = np.bincount(owner[fired], 2.0 ** sign[fired], len(piece)).astype(np.int32)
                 offsets = np.searchsorted(owner, np.arange(len(piece) + 1)).astype(np.int32)
                 signs = pa.ListArray.from_arrays(pa.array(offsets), pa.array(sign, pa.int32()))
-                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(votes), signs], ["doc_id", "votes", "signs"])
+                columns = [*(piece.column(name) for name in names), pa.array(votes), signs]
+                yield pa.RecordBatch.from_arrays(columns, [*names, "votes", "signs"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(vote, f"doc_id {kind}, votes int, signs array<int>")
+    names = ("doc_id", *kept)
+    kinds = ", ".join(f"{name} {docs.schema[name].dataType.simpleString()}" for name in names)
+    return docs.select(*names, "text").mapInArrow(vote, f"{kinds}, votes int, signs array<int>")
 
 
 @dataclass
@@ -248,17 +250,17 @@ def _held_out(doc_id: str) -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, sample: int = 4000, kept: tuple[str, ...] = ()) -> DataFrame:
     """Score every row of ``docs(doc_id, text)`` for toxicity.
 
-    Returns ``doc_id, held_out, score, predicted``. A fifth of the ids, chosen by checksum, is
+    Returns ``doc_id``, the columns ``kept``, and ``held_out, score, predicted``. A fifth of the ids, chosen by checksum, is
     held out: their rows of ``labels(doc_id, toxic)`` are never used. Terms are mined from, and
     the classifier is trained on, at most ``sample`` toxic, clean and unlabelled texts each; the
     votes are counted over all texts. Null labels count as none. Null and empty texts get the
     score of a text without signs. Repeated rows get equal scores. Without labels the voters'
     own lists decide.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", *kept, "text")
     known = labels.where(~_held_out("doc_id") & F.col("toxic").isin(0, 1))
     known = written(known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")), "known-labels")
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
@@ -266,13 +268,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> D
     chosen = written(chosen[0].unionByName(chosen[1]), "labelled-sample")
     mined = mined_terms(written(texts.join(narrow_side(chosen), "doc_id").select("text", "toxic"), "labelled-texts"))
 
-    found = written(evidence(texts, mined), "evidence")
+    found = written(evidence(texts, mined, kept), "evidence")
     judged = found.join(known, "doc_id", "left").select("doc_id", "votes", "signs", F.coalesce("toxic", F.lit(-1)).alias("label"))
     judged = written(judged, "judged")
     # One row for each pattern of the eight voters and each label.
     patterns = judged.groupBy("votes", "label").count().orderBy("votes", "label").toPandas()
     if patterns.empty:
-        return texts.select("doc_id", _held_out("doc_id").alias("held_out"), F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
+        return texts.select("doc_id", *kept, _held_out("doc_id").alias("held_out"), F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     votes, label, counts = (patterns[name].to_numpy(np.int64) for name in ("votes", "label", "count"))
     patterns["toxic"] = fit_label_model(votes, label, counts).posterior(votes, label)
     posterior = docs.sparkSession.createDataFrame(patterns[["votes", "label", "toxic"]])
@@ -296,7 +298,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> D
 
     weights = F.array(*(F.lit(float(weight)) for weight in model.coefficients))
     total = F.aggregate("signs", F.lit(float(model.intercept)), lambda total, sign: total + F.get(weights, sign))
-    scored = found.select("doc_id", _held_out("doc_id").alias("held_out"), (1 / (1 + F.exp(-total))).alias("score"))
+    scored = found.select("doc_id", *kept, _held_out("doc_id").alias("held_out"), (1 / (1 + F.exp(-total))).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

@@ -92,6 +92,19 @@ def test_neighbours_reach_the_recall_and_order_ties_by_id(spark):
     assert found["query_id"].nunique() == 75 and hits >= 0.9 * 750
 
 
+def test_pipeline_tells_documents_without_or_with_equal_ids_apart(spark, root):
+    folder = os.path.join(root, "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    clean = [f"The {thing} stood by the window all morning" for thing in ("lamp", "chair", "piano", "clock")]
+    rows = [(None, clean[0]), (None, clean[1]), (-5, clean[2]), (-5, clean[3])]
+    toxic = "shut up you stupid idiot, you pathetic disgusting scum"  # made up for the test
+    own = spark.createDataFrame([*rows, rows[0], (None, toxic), (-5, toxic)], docs.schema)
+    kept = corpus_pipeline.without_toxic(spark, docs.unionByName(own), folder).where("doc_id is null or doc_id < 0")
+    key = lambda row: (row[0] or 0, row[1])
+    assert sorted(map(tuple, kept.collect()), key=key) == sorted([*rows, rows[0]], key=key)
+    assert sorted(map(tuple, corpus_pipeline.without_near_copies(spark, kept, folder).collect()), key=key) == sorted(rows, key=key)
+
+
 def test_pipeline_keeps_columns_and_ends_in_tokens(spark, root):
     folder = os.path.join(root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
