@@ -107,27 +107,32 @@ def _nearest(ids: np.ndarray, queries: np.ndarray, other_ids: np.ndarray, others
     """For each query the positions of its ``most`` best vectors among ``others``, with exact scores.
 
     A matrix product finds the candidates. Its last digits depend on its blocking, so scores
-    are computed again row by row before equal ones are ordered by id.
+    are computed again row by row before equal ones are ordered by id. An id that has several
+    vectors counts once, by its best score.
     """
     rows, places, scores = [], [], []
+    order = np.argsort(other_ids, kind="stable")
+    other_ids, others = other_ids[order], others[order]
+    firsts_of_ids = np.flatnonzero(np.diff(other_ids, prepend=other_ids[:1] - 1))
     for start in range(0, len(queries), 256):
         block = queries[start : start + 256]
         product = block @ others.T
         product[ids[start : start + 256, None] == other_ids[None, :]] = -np.inf
-        most_here = min(most, product.shape[1])
-        limit = -np.partition(-product, most_here - 1, axis=1)[:, most_here - 1]
+        best = np.maximum.reduceat(product, firsts_of_ids, axis=1) if len(firsts_of_ids) < len(other_ids) else product
+        most_here = min(most, best.shape[1])
+        limit = -np.partition(-best, most_here - 1, axis=1)[:, most_here - 1]
         limit -= _ROUNDING * np.maximum(1, np.abs(np.where(np.isfinite(limit), limit, 0)))
         row, place = np.nonzero((product >= limit[:, None]) & np.isfinite(product))
         score = (block[row] * others[place]).sum(axis=1)
-        order = np.lexsort((other_ids[place], -score, row))
-        row, place, score = row[order], place[order], score[order]
-        again = np.zeros(len(row), bool)  # an id that was delivered twice
-        again[1:] = (row[1:] == row[:-1]) & (other_ids[place[1:]] == other_ids[place[:-1]])
-        row, place, score = row[~again], place[~again], score[~again]
+        ranked = np.lexsort((other_ids[place], -score, row))
+        row, place, score = row[ranked], place[ranked], score[ranked]
+        pairs = row * len(other_ids) + np.searchsorted(other_ids, other_ids[place])
+        once = np.sort(np.unique(pairs, return_index=True)[1])
+        row, place, score = row[once], place[once], score[once]
         firsts = np.searchsorted(row, np.arange(len(block)))
         kept = np.arange(len(row)) - firsts[row] < most
         rows.append(row[kept] + start)
-        places.append(place[kept])
+        places.append(order[place[kept]])
         scores.append(score[kept])
     join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
     return join(rows, np.int64), join(places, np.int64), join(scores, np.float64)
@@ -159,6 +164,7 @@ def _leaves_to_visit(placed: DataFrame, tree: Broadcast, calibrators: int, most:
             )
 
     found = placed.select("vec_id", "vector", "leaf").mapInArrow(search, "query long, vec_id long, score double, leaf int")
+    found = found.groupBy("query", "vec_id").agg(F.max("score").alias("score"), F.max_by("leaf", "score").alias("leaf"))
     order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     true = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).toArrow()
     orders = [{leaf: place for place, leaf in enumerate(tree.value.leaf_order(query, 1 << 30))} for query in queries]
@@ -183,7 +189,7 @@ def nearest_neighbours(
         F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
         & F.exists("vector", lambda x: x != 0)
     )
-    clean = lambda df: df.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")).where(usable)
+    clean = lambda df: df.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")).where(usable).distinct()
     vectors, queries = clean(vectors), clean(queries)
     lengths = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     if lengths is None:

@@ -92,6 +92,17 @@ def test_neighbours_reach_the_recall_and_order_ties_by_id(spark):
     assert found["query_id"].nunique() == 75 and hits >= 0.9 * 750
 
 
+def test_repeated_ids_take_no_other_neighbours_place():
+    random = np.random.default_rng(4)
+    ids, vectors = np.repeat(np.arange(1, 31), 25), random.normal(size=(750, 6))
+    vectors[::2] = np.repeat(random.normal(size=(30, 6)), 25, axis=0)[::2]  # equal and different vectors of one id
+    query = random.normal(size=(1, 6))
+    row, place, score = nearest_vectors._nearest(np.array([0]), query, ids, vectors, 20)
+    best = {i: (vectors[ids == i] @ query[0]).max() for i in range(1, 31)}
+    assert ids[place].tolist() == sorted(best, key=best.get, reverse=True)[:20]
+    assert np.allclose(score, [best[i] for i in ids[place]])
+
+
 def test_pipeline_tells_documents_without_or_with_equal_ids_apart(spark, root):
     folder = os.path.join(root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
