@@ -11,12 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodgelens.llm.storage import narrow_side, written
+from lodgelens.llm.storage import written
 
 _WORDS = r"[^\x20\x09-\x0D]+"
 #: Sums are kept in whole 1024ths, so that they don't depend on the order of addition.
@@ -32,7 +31,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], max_repeats: int) -
     Weights repeat over the sources in code-point order, null last. What a full source
     can't take goes to the others by weight. The windows run over one row per source.
     """
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("rows"))
+    sources = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"), F.sum("rows").alias("rows"))
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     sources = sources.select("*", F.element_at(F.array(*map(F.lit, weights)), place % len(weights) + 1).alias("weight"))
     sources = sources.withColumn("most", max_repeats * F.col("source_size"))
@@ -58,7 +57,7 @@ def _multipliers(sizes: DataFrame, targets: DataFrame, max_repeats: int) -> Data
 
     A step that would leave the interval known to hold the solution halves it instead.
     """
-    counts = written(sizes.where("size > 0").groupBy("source", "size").count(), "size-counts")
+    counts = written(sizes.where("size > 0").groupBy("source", "size").agg(F.sum("rows").alias("count")), "size-counts")
     state = targets.where("source_size > 0").select(
         "*",
         (F.col("source_size") / F.col("rows")).alias("scale"),
@@ -113,22 +112,41 @@ def _multipliers(sizes: DataFrame, targets: DataFrame, max_repeats: int) -> Data
     return state.select("source", "scale", "full", "multiplier")
 
 
-def _whole_copies(group: pd.DataFrame) -> pd.DataFrame:
+def _whole_copies(group: pa.Table) -> pa.Table:
     """Round rates to whole copies, long documents first, carrying the missing words onward.
 
     Shorter documents make up for what longer ones left, so a group misses its words by
     about half its shortest document.
     """
-    group = group.sort_values(["size", "doc_id"], ascending=[False, True], kind="stable")
-    copies, missing = np.zeros(len(group), np.int64), 0.0
-    for i, (size, rate) in enumerate(zip(group["size"].tolist(), group["rate"].tolist())):
+    group = group.sort_by([("size", "descending"), ("doc_id", "ascending"), ("content", "ascending")])
+    copies, missing = [], 0.0
+    for size, rate, rows in zip(*(group.column(name).to_pylist() for name in ("size", "rate", "rows"))):
         if size:
-            missing += rate * size
-            copies[i] = min(max(round(missing / size), int(rate)), -int(-rate // 1))
-            missing -= copies[i] * size
+            missing += rate * size * rows
+            copies.append(min(max(round(missing / size), int(rate) * rows), -int(-rate // 1) * rows))
+            missing -= copies[-1] * size
         else:
-            copies[i] = 1
-    return group.assign(copies=copies)[["doc_id", "size", "source_size", "target", "copies"]]
+            copies.append(rows)
+    return group.drop_columns(["rate", "part"]).append_column("copies", pa.array(copies, pa.int64()))
+
+
+def _distinct_plan(docs: DataFrame, weights: Sequence[int], max_repeats: int) -> DataFrame:
+    """Plan the copies of each distinct ``(doc_id, source, content)``, ``content`` being a hash of the text.
+
+    ``rows`` counts the equal rows of ``docs``, and ``copies`` is how often the mix takes them together.
+    """
+    size = F.coalesce(F.regexp_count("text", F.lit(_WORDS)), F.lit(0)).cast("long").alias("size")
+    sizes = docs.select("doc_id", "source", F.xxhash64("text").alias("content"), size)
+    sizes = written(sizes.groupBy(*sizes.columns).agg(F.count(F.lit(1)).alias("rows")), "sizes")
+    targets = written(source_targets(sizes, weights, max_repeats), "targets")
+    solved = _multipliers(sizes, targets, max_repeats).withColumnRenamed("source", "of")
+    sources = written(targets.join(solved, F.col("source").eqNullSafe(F.col("of")), "left").drop("of"), "rates")
+    part = F.pmod(F.xxhash64("doc_id", "content"), F.ceil(F.col("s.rows") / _ROUNDED_TOGETHER)).alias("part")
+    rate = F.coalesce(_rate(max_repeats), F.lit(1.0)).alias("rate")
+    rated = sizes.alias("d").join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
+    rated = rated.select("doc_id", "d.source", "content", "size", "d.rows", "source_size", "target", rate, part)
+    kinds = [f"{field.name} {field.dataType.simpleString()}" for field in rated.drop("rate", "part").schema]
+    return rated.groupBy("source", "part").applyInArrow(_whole_copies, ", ".join([*kinds, "copies long"]))
 
 
 def mixing_plan(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
@@ -136,34 +154,29 @@ def mixing_plan(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repeats
 
     Returns ``doc_id, size, source_size, target, taken, copies``. Sizes are words, a null
     or blank text has none and stays once. Null is a source of its own. No row is taken more
-    than ``max_repeats`` times. Repeated rows are planned one by one; further columns are
-    ignored. The same rows give the same plan, whatever their order.
+    than ``max_repeats`` times. Equal rows share their copies as evenly as whole numbers allow;
+    further columns are ignored. The same rows give the same plan, whatever their order.
     """
-    sizes = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(_WORDS)), F.lit(0)).cast("long").alias("size"))
-    sizes = written(sizes, "sizes")
-    targets = written(source_targets(sizes, weights, max_repeats), "targets")
-    solved = _multipliers(sizes, targets, max_repeats).withColumnRenamed("source", "of")
-    sources = written(targets.join(solved, F.col("source").eqNullSafe(F.col("of")), "left").drop("of"), "rates")
-    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("rows") / _ROUNDED_TOGETHER))
-    rated = sizes.alias("d").join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source"))).select(
-        "doc_id", "d.source", "size", "source_size", "target", F.coalesce(_rate(max_repeats), F.lit(1.0)).alias("rate"), part.alias("part")
-    )
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    plan = rated.groupBy("source", "part").applyInPandas(
-        _whole_copies, f"doc_id {kind}, size long, source_size long, target double, copies long"
-    )
+    plan = _distinct_plan(docs, weights, max_repeats)
+    plan = plan.select("*", F.explode(F.sequence(F.lit(1), "rows")).alias("place"))
+    share = F.floor(F.col("copies") / F.col("rows")) + (F.col("place") <= F.col("copies") % F.col("rows")).cast("long")
+    plan = plan.withColumn("copies", share)
     return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
     """The mix itself: each document as often as the plan takes it, with all its columns.
 
-    Rows that share an id count as one document for this; the first by content is kept.
+    Ids may be missing or shared: a document is known by its id, source and text together. Of rows
+    equal in these, one is repeated as often as the plan takes all of them.
     """
-    plan = mixing_plan(docs, weights, max_repeats).groupBy("doc_id").agg(F.sum("copies").alias("copies"))
-    plan = written(plan.where("copies > 0"), "mixing-plan").select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
-    repeated = docs.join(narrow_side(plan), docs["doc_id"].eqNullSafe(F.col("_id")))
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    plan = written(_distinct_plan(docs, weights, max_repeats).where("copies > 0"), "mixing-plan")
+    plan = plan.select(*(F.col(name).alias(f"_{name}") for name in ("doc_id", "source", "content", "rows", "copies")))
+    same = docs["doc_id"].eqNullSafe(F.col("_doc_id")) & docs["source"].eqNullSafe(F.col("_source"))
+    same &= F.xxhash64(docs["text"]) == F.col("_content")
+    single, repeated = (docs.join(plan.where(rows), same) for rows in ("_rows = 1", "_rows > 1"))
+    taken = single.unionByName(repeated.dropDuplicates(["_doc_id", "_source", "_content"]))
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

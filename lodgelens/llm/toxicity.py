@@ -72,7 +72,7 @@ class _Lookup:
 
 
 def mined_terms(labelled: DataFrame, most: int = 400, least_evidence: float = 25.0) -> list[tuple[int, bool]]:
-    """Terms of ``labelled(text, toxic)`` that are far more frequent in toxic texts than by chance.
+    """Terms of ``labelled(text, toxic)`` that a toxic text holds more than twice as often as a clean one.
 
     Returns at most ``most`` pairs of a term's hash and whether it is a whole word, those with the
     greatest likelihood ratio. Ratios under ``least_evidence`` don't count at any size of the table.
@@ -107,7 +107,8 @@ def mined_terms(labelled: DataFrame, most: int = 400, least_evidence: float = 25
         own = part(a, n * share) + part(n - a, n * (1 - share))
         return 2 * (own + part(others, rest * share) + part(rest - others, rest * (1 - share)))
 
-    strong = counts.where(a > 2 * n * share).withColumn("ratio", ratio(a, n)).where(F.col("ratio") >= least_evidence)
+    more_common = a * (totals["all"] - totals.toxic) > 2 * (n - a) * totals.toxic
+    strong = counts.where(more_common).withColumn("ratio", ratio(a, n)).where(F.col("ratio") >= least_evidence)
     strong = written(strong.orderBy(F.desc("ratio"), "term").limit(10 * most), "strong-terms")
     lookup = _Lookup(np.array([row.term for row in strong.select("term").collect()], np.int64).astype(np.uint64))
 

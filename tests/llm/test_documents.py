@@ -67,7 +67,21 @@ def test_mix_meets_targets_within_the_repeats(docs):
     again = mixing.mixing_plan(docs.repartition(5)).toPandas()
     order = ["doc_id", "copies"]
     assert again.sort_values(order)[order].values.tolist() == plan.sort_values(order)[order].values.tolist()
-    assert mixing.mixed_documents(docs.dropDuplicates()).columns == docs.columns
+
+
+def test_mix_holds_each_document_as_often_as_planned(spark, docs):
+    """Also documents without an id, with a shared id, and repeated rows."""
+    odd = [(None if i % 2 else 7, " ".join(_text(300 + i // 2 * 2, 20 + i)), "c", None) for i in range(40)]
+    odd = docs.unionByName(spark.createDataFrame(odd + odd[:9] * 5, COLUMNS))
+    plan = mixing.mixing_plan(odd).toPandas()
+    mixed = mixing.mixed_documents(odd)
+    assert mixed.columns == odd.columns
+    of_id = mixed.groupBy("doc_id").count().toPandas().set_index("doc_id")["count"]
+    planned = plan.groupby("doc_id", dropna=False)["copies"].sum()
+    assert of_id.sort_index().to_dict().items() >= {k: v for k, v in planned.items() if v and k == k}.items()
+    assert mixed.count() == plan["copies"].sum()
+    assert mixed.where("doc_id is null").count() == plan[plan["doc_id"].isna()]["copies"].sum()
+    assert (plan["taken"] <= 3 * plan["size"]).all() and len(plan) == odd.count()
 
 
 def test_shards_are_even_and_keep_equal_texts_together(docs):
@@ -146,6 +160,11 @@ def test_toxic_texts_are_found_in_held_out_rows(spark):
     held_out = [(found[i].predicted, toxic) for i, _, toxic in rows[:600] if found[i].held_out]
     assert np.mean([guess == toxic for guess, toxic in held_out]) > 0.95
     assert found[600].predicted == found[601].predicted == 0
+    few = toxicity.toxicity_scores(table, table.select("doc_id", "toxic"), sample=90).collect()
+    found = {row.doc_id: row.predicted for row in few if row.held_out}  # as many clean as toxic texts to learn from
+    unlisted = [found[i] for i, text, toxic in rows[:600] if i in found and toxic and "blorg" in text]
+    assert len(unlisted) > 5 and np.mean(unlisted) > 0.9
+    assert np.mean([found[i] for i, _, toxic in rows[:600] if i in found and not toxic]) < 0.05
     unlabelled = toxicity.toxicity_scores(table, table.select("doc_id", "toxic").limit(0))
     assert unlabelled.where("predicted = 1").count() >= 50
 
