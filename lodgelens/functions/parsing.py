@@ -20,14 +20,14 @@ CANARY_WHARF_POSTCODE_TAIL = "6BD"
 # Offsets, counted back from the last address token, of the city token.
 UK_CITY_OFFSET = 4
 UK_CANARY_WHARF_CITY_OFFSET = 6
-OTHER_CITY_OFFSET = 1
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+# Letters that a cast accepts in numbers of program text, such as 1d, 2.5f and 0x1p3.
+PROGRAM_NUMBER_LETTERS = "dDfFxX"
 
 
 def lenient_int(c: str | Column) -> Column:
@@ -37,7 +37,11 @@ def lenient_int(c: str | Column) -> Column:
 
 def lenient_double(c: str | Column) -> Column:
     """Decimal number text to double; other text, also ``NaN`` or ``1d``, gives NULL."""
-    return F.when(_col(c).rlike(DECIMAL_NUMBER), _col(c).try_cast("double"))
+    number = _col(c).try_cast("double")
+    plain = F.abs(number) < F.lit(float("inf"))  # NaN counts as larger than infinity
+    for letter in PROGRAM_NUMBER_LETTERS:
+        plain &= ~_col(c).contains(letter)
+    return F.when(plain, number)
 
 
 def parse_review_date(c: str | Column) -> Column:
@@ -79,7 +83,7 @@ def extract_country(c: str | Column, countries: Sequence[str] = ()) -> Column:
     is_uk = address.endswith("Kingdom") & address.rlike(r"United\s+Kingdom\z")
     named = F.when(is_uk, F.lit(UNITED_KINGDOM))
     for country in countries:
-        named = named.when(address.endswith(f" {country}"), F.lit(country))
+        named = named.when((address == country) | address.endswith(f" {country}"), F.lit(country))
     return named.when(last_word != F.lit(""), last_word)
 
 
@@ -88,7 +92,7 @@ def extract_city(address: str | Column, country: str | Column) -> Column:
 
     UK addresses put the city four tokens before the end (six for Canary Wharf
     addresses, recognised by a token '6BD'); elsewhere the city is the token
-    before the country. NULL when the index falls before the first token or the
+    before the country, which may have several words. NULL when the index falls before the first token or the
     country is unknown.
     """
     address, country = _col(address), _col(country)
@@ -101,7 +105,7 @@ def extract_city(address: str | Column, country: str | Column) -> Column:
                 F.array_contains(tokens, CANARY_WHARF_POSTCODE_TAIL),
                 F.lit(UK_CANARY_WHARF_CITY_OFFSET),
             ).otherwise(F.lit(UK_CITY_OFFSET)),
-        ).otherwise(F.lit(OTHER_CITY_OFFSET))
+        ).otherwise(F.size(F.split(country, " ")))
     )
     index = n - F.lit(1) - offset
     return F.when(

@@ -188,7 +188,7 @@ def ordered_vocabulary(vocabulary: DataFrame) -> tuple[list[str], list[float]]:
 
 
 def feature_stages(
-    terms: list[str], idf: list[float], text: str = TEXT, remove_stop_words: bool = False
+    terms: list[str], idf: list[float], text: str = TEXT, stop_words: Sequence[str] = ()
 ):
     """Tokeniser, term counts over the fixed vocabulary, idf scaling and L2 norm."""
     stages = [
@@ -202,11 +202,9 @@ def feature_stages(
         )
     ]
     tokens = "_tokens"
-    if remove_stop_words:
+    if stop_words:
         stages.append(
-            StopWordsRemover(
-                inputCol=tokens, outputCol="_kept", stopWords=list(ENGLISH_STOP_WORDS)
-            )
+            StopWordsRemover(inputCol=tokens, outputCol="_kept", stopWords=list(stop_words))
         )
         tokens = "_kept"
     stages += [
@@ -227,14 +225,14 @@ def fit_sentiment_model(
     vocabulary: DataFrame,
     params: ForestParams = ForestParams(),
     text: str = TEXT,
-    remove_stop_words: bool = False,
+    stop_words: Sequence[str] = (),
 ) -> PipelineModel:
     """Fit TF-IDF features and a random forest on the training rows only.
 
-    With ``remove_stop_words`` common English words are no features.
+    ``stop_words`` are no features. The fitted pipeline drops them from any text it scores.
     """
-    if remove_stop_words:
-        vocabulary = vocabulary.where(~F.col("term").isin(list(ENGLISH_STOP_WORDS)))
+    if stop_words:
+        vocabulary = vocabulary.where(~F.col("term").isin([word.lower() for word in stop_words]))
     terms, idf = ordered_vocabulary(vocabulary)
     forest = RandomForestClassifier(
         featuresCol="features",
@@ -250,7 +248,7 @@ def fit_sentiment_model(
         cacheNodeIds=params.cache_node_ids,
         impurity="gini",
     )
-    pipeline = Pipeline(stages=[*feature_stages(terms, idf, "_text", remove_stop_words), forest])
+    pipeline = Pipeline(stages=[*feature_stages(terms, idf, "_text", stop_words), forest])
     data = _model_input(train, text).withColumn("_label", F.col(LABEL).cast("double"))
     return pipeline.fit(data)
 

@@ -12,9 +12,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgelens.functions.text import review_text, words_of
+from lodgelens.functions.text import is_real_text, review_text, strip_ascii_punctuation, words_of
 from lodgelens.operators.aggregates import explode_elements, smallest
-from lodgelens.schema import CITY, REVIEW_ID, TAGS, YEAR
+from lodgelens.schema import (
+    CITY,
+    HOTEL_NAME,
+    NEGATIVE,
+    POSITIVE,
+    REVIEW_ID,
+    SUMMARY_NEGATIVE_PLACEHOLDERS,
+    SUMMARY_POSITIVE_PLACEHOLDERS,
+    TAGS,
+    YEAR,
+)
 
 WORD = "word"
 FREQUENCY = "Frequency"
@@ -148,3 +158,63 @@ def top_word_weights(frequencies: DataFrame, k: int = 200) -> DataFrame:
 def top_tag_weights(tags: DataFrame, k: int = 200) -> DataFrame:
     """The k most used tags with word-cloud weights."""
     return top_weights(tags, "count", k)
+
+
+def city_word_clouds(curated: DataFrame, stop_words: Sequence[str] = (), k: int = 200) -> DataFrame:
+    """The k most frequent words of praise and of complaint in each city, with word-cloud weights.
+
+    Punctuation and case don't matter. Counts combine before the shuffle, and the rank filter keeps
+    only the leaders of each task.
+    """
+    halves = F.array(
+        *(
+            F.struct(F.lit(half).alias("half"), F.when(is_real_text(text, placeholders), F.col(text)).alias("text"))
+            for half, text, placeholders in (
+                ("positive", POSITIVE, SUMMARY_POSITIVE_PLACEHOLDERS),
+                ("negative", NEGATIVE, SUMMARY_NEGATIVE_PLACEHOLDERS),
+            )
+        )
+    )
+    texts = curated.where(F.col(CITY).isNotNull()).select(CITY, F.inline(halves))
+    words = explode_elements(texts, words_of(strip_ascii_punctuation("text")), WORD, (CITY, "half"))
+    counts = words.where(~F.col(WORD).isin([word.lower() for word in stop_words])) if stop_words else words
+    counts = counts.groupBy(CITY, "half", WORD).agg(F.count(F.lit(1)).alias("count"))
+    cloud = Window.partitionBy(CITY, "half")
+    rank = F.row_number().over(cloud.orderBy(F.desc("count"), WORD))
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= k)
+    return top.select(CITY, "half", "rank", WORD, "count", (F.col("count") / F.max("count").over(cloud)).alias("weight"))
+
+
+def hotel_weak_points(curated: DataFrame, k: int = 10, least_complaints: int = 5) -> DataFrame:
+    """The k words that each hotel's complaints hold most noticeably more often than its city's others.
+
+    ``strength`` compares the two shares in units of their standard error. Words in fewer than
+    ``least_complaints`` of the hotel's complaints don't count. Figures of a city are sums over its
+    hotels, so the complaints themselves are read and grouped once.
+    """
+    hotel = [HOTEL_NAME, CITY]
+    real = curated.where(F.col(CITY).isNotNull() & is_real_text(NEGATIVE, SUMMARY_NEGATIVE_PLACEHOLDERS))
+    # An empty word in each complaint counts the complaints themselves.
+    words = F.array_append(F.array_distinct(words_of(strip_ascii_punctuation(NEGATIVE))), F.lit(""))
+    counts = explode_elements(real, words, WORD, (*hotel,)).groupBy(*hotel, WORD).agg(F.count(F.lit(1)).alias("complaints"))
+    of_city = counts.groupBy(CITY, WORD).agg(F.sum("complaints").alias("in_city"))
+    own = counts.where("word = ''").select(*hotel, F.col("complaints").alias("n"))
+    everyone = of_city.where("word = ''").select(CITY, F.col("in_city").alias("all"))
+    found = counts.where((F.col(WORD) != "") & (F.col("complaints") >= least_complaints))
+    found = found.join(of_city, [CITY, WORD]).join(own.join(everyone, CITY), hotel)
+    n, others = F.col("n"), F.col("all") - F.col("n")
+    found = found.where(others > 0).select(
+        *hotel,
+        WORD,
+        "complaints",
+        (F.col("complaints") / n).alias("share"),
+        ((F.col("in_city") - F.col("complaints")) / others).alias("city_share"),
+        (F.col("in_city") / F.col("all")).alias("p"),
+        (1 / n + 1 / others).alias("spread"),
+    )
+    found = found.where("share > city_share").withColumn(
+        "strength", (F.col("share") - F.col("city_share")) / F.sqrt(F.col("p") * (1 - F.col("p")) * F.col("spread"))
+    )
+    rank = F.row_number().over(Window.partitionBy(*hotel).orderBy(F.desc("strength"), WORD))
+    columns = [*hotel, "rank", WORD, "complaints", "share", "city_share", "strength"]
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select(columns)

@@ -39,13 +39,16 @@ from lodgelens.plans.sql_curated import CURATED_CTE, REVIEW_WORDS_SQL
 
 
 def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overview_of(curated(spark, data_dir))
+
+
+def overview_of(df: DataFrame) -> DataFrame:
     """One row: reviews, hotels, countries, nationalities, top and bottom word, top tag.
 
     Words and tags come from one scan: both are exploded into (kind, token) rows
     and counted in one aggregate, and a single global aggregate picks the top
     and bottom word and the top tag with conditional struct minima.
     """
-    df = curated(spark, data_dir)
     totals = df.agg(
         F.count(F.lit(1)).alias("Total_Reviews"),
         (
@@ -97,8 +100,12 @@ def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cities_of(curated(spark, data_dir))
+
+
+def cities_of(df: DataFrame) -> DataFrame:
     """Per known city: summary, nationalities, tied top words and the rarest word."""
-    df = curated(spark, data_dir).where(F.col(CITY).isNotNull())
+    df = df.where(F.col(CITY).isNotNull())
     by_city = W.word_frequency_by_city(df)
     top = W.most_used_words_by_city(by_city).groupBy(CITY).agg(
         F.sort_array(F.collect_list("Words")).alias("Most_Used_Words"),
@@ -148,8 +155,12 @@ def _profiles(df: DataFrame, *, with_cities: bool) -> DataFrame:
 
 
 def hotel_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles_of(curated(spark, data_dir))
+
+
+def profiles_of(df: DataFrame) -> DataFrame:
     """One row per hotel name: statistics, its cities and its most recent review."""
-    return _profiles(curated(spark, data_dir), with_cities=True).select(
+    return _profiles(df, with_cities=True).select(
         *STATISTICS_COLUMNS, "Cities", "DSR", "Positive", "Negative"
     )
 

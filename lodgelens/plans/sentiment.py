@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,9 @@ from lodgelens.operators.sentiment import ENGLISH_STOP_WORDS
 from lodgelens.plans.sql_curated import CURATED_CTE
 
 DEFAULT_PARAMS = S.ForestParams()
+#: Frequent words without a sentiment of their own.
+TRIAL_STOP_WORDS = "and as at for had in is it no not of on so the to too very was we were with".split()
+STOP_WORD_TRIAL = "-stop-words"
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,20 +89,24 @@ def _fit_and_register(
     train = training_half(spark, data_dir).checkpoint(eager=True)
     vocabulary = S.tfidf_fit(train)
     model = S.fit_sentiment_model(train, vocabulary, params)
-    key = model_key(spark, data_dir, params)
+    _register(spark, model, model_key(spark, data_dir, params))
+    return model, train
+
+
+def _register(spark: SparkSession, model: PipelineModel, key: str) -> None:
+    """Save a model to a fresh folder and list it in the registry."""
     path = work_path(spark, "models", f"sentiment-{key}-{uuid.uuid4().hex[:12]}")
     model.write().save(path)
     entry = spark.createDataFrame(
         [(key, path)], "key string, path string"
     ).withColumn("saved_at", F.current_timestamp())
     entry.coalesce(1).write.mode("append").parquet(_registry(spark))
-    return model, train
 
 
 def saved_model_path(
-    spark: SparkSession, data_dir: str, params: S.ForestParams = DEFAULT_PARAMS
+    spark: SparkSession, data_dir: str, params: S.ForestParams = DEFAULT_PARAMS, kind: str = ""
 ) -> str | None:
-    """Folder of the newest registered model for this input and settings, if any."""
+    """Folder of the newest registered model for this input, settings and kind, if any."""
     try:
         registry = spark.read.parquet(_registry(spark))
     except Exception as err:
@@ -106,7 +114,7 @@ def saved_model_path(
             return None
         raise
     newest = (
-        registry.where(F.col("key") == F.lit(model_key(spark, data_dir, params)))
+        registry.where(F.col("key") == F.lit(model_key(spark, data_dir, params) + kind))
         .orderBy(F.col("saved_at").desc(), F.col("path").desc())
         .limit(1)
         .collect()
@@ -215,6 +223,42 @@ def sentiment_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sentiment_stop_word_trial(
+    spark: SparkSession, data_dir: str, stop_words: Sequence[str] = TRIAL_STOP_WORDS
+) -> DataFrame:
+    """Train with and without stop words on the same half, compare, and save the better model.
+
+    A saved pipeline holds its stop words, so scoring treats text as training did. The chosen one
+    is registered as its own kind, which ``saved_model_path`` finds.
+    """
+    shared_dir(spark)
+    train = training_half(spark, data_dir).checkpoint()
+    test = test_half(spark, data_dir).checkpoint()
+    vocabulary = S.tfidf_fit(train).checkpoint()
+    trials = []
+    for name, dropped in (("kept", ()), ("dropped", stop_words)):
+        model = S.fit_sentiment_model(train, vocabulary, DEFAULT_PARAMS, stop_words=dropped)
+        result = S.accuracy(S.predict(model, test)).first()
+        trials.append((result["accuracy"] or 0.0, name, result["test_rows"], model))
+    best = max(trials, key=lambda trial: trial[0])  # the first of equal ones keeps its stop words
+    _register(spark, best[-1], model_key(spark, data_dir) + STOP_WORD_TRIAL)
+    rows = [(name, len(S.vocabulary_of(model)), count, accuracy, name == best[1]) for accuracy, name, count, model in trials]
+    return spark.createDataFrame(rows, "stop_words string, num_features long, test_rows long, accuracy double, chosen boolean")
+
+
+def score_requests_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the requests labelled by people that the saved model labels alike.
+
+    A request and its label count once, however often they were delivered.
+    """
+    labels = spark.read.schema("submission_id long, label string").parquet(table_path(data_dir, "request_labels"))
+    labels = labels.where(F.col("label").isin("Positive", "Negative")).dropDuplicates(["submission_id"])
+    requests = score_requests(spark, data_dir).dropDuplicates(["submission_id"])
+    scored = S.score_reviews(saved_model(spark, data_dir), requests.join(labels.select("submission_id"), "submission_id", "left_semi"))
+    right = (F.col("sentiment") == F.col("label")).cast("double")
+    return scored.join(labels, "submission_id").agg(F.count(F.lit(1)).alias("labelled_requests"), F.avg(right).alias("accuracy"))
+
+
 # Reference SQL (DuckDB) for the jobs above that do not depend on the fitted forest.
 
 LABELLED_REVIEWS_SQL = CURATED_CTE + """

@@ -45,6 +45,11 @@ def season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.season_summary(curated(spark, data_dir))
 
 
+def hotel_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly reviewer score of each hotel, over three months and against the year before."""
+    return T.hotel_score_trend(curated(spark, data_dir))
+
+
 # Reference SQL (DuckDB) for the jobs above.
 
 REVIEWS_BY_YEAR_SQL = CURATED_CTE + """
@@ -86,3 +91,13 @@ SELECT Season, count(*) AS Total, avg(Average_Score) AS AScore FROM (
   FROM curated)
 GROUP BY Season ORDER BY Season NULLS FIRST
 """
+HOTEL_SCORE_TREND_SQL = CURATED_CTE + """
+, rated AS (SELECT Hotel_Name, Review_Year AS y, Review_Month AS m, Reviewer_Score AS s FROM curated
+            WHERE Review_Date IS NOT NULL AND Reviewer_Score IS NOT NULL),
+months AS (SELECT Hotel_Name, y, m, count(*) AS n, avg(s) AS mean FROM rated GROUP BY ALL),
+three AS (SELECT a.Hotel_Name, a.y, a.m, avg(s) AS three FROM months a JOIN rated b
+          ON a.Hotel_Name = b.Hotel_Name AND 12 * a.y + a.m - 12 * b.y - b.m BETWEEN 0 AND 2 GROUP BY ALL)
+SELECT Hotel_Name, y AS Review_Year, m AS Review_Month, n AS Reviews, mean AS Avg_Reviewer_Score, t.three AS Three_Month_Avg,
+       (SELECT b.three FROM three b WHERE b.Hotel_Name = t.Hotel_Name AND b.y = t.y - 1 AND b.m = t.m) AS Year_Before_Avg
+FROM months JOIN three t USING (Hotel_Name, y, m)
+"""

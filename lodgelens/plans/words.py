@@ -74,6 +74,20 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return SK.approx_top_words(curated(spark, data_dir))
 
 
+#: Frequent words that say nothing about a stay.
+CLOUD_STOP_WORDS = "a an and as at for had i in is it no not of on so the to too very was we were with".split()
+
+
+def city_word_clouds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 200 most frequent words of praise and of complaint in each city."""
+    return W.city_word_clouds(curated(spark, data_dir), CLOUD_STOP_WORDS)
+
+
+def hotel_weak_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each hotel's guests complain about more often than others in its city."""
+    return W.hotel_weak_points(curated(spark, data_dir))
+
+
 # Reference SQL (DuckDB) for the exact jobs above.
 
 _WORDS_CTE = f"WITH words AS ({REVIEW_WORDS_SQL})\n"
@@ -132,3 +146,33 @@ TOP_WORD_WEIGHTS_SQL = (
 TOP_TAG_WEIGHTS_SQL = (
     _TAGS_CTE + ", counted AS (SELECT word, count(*) AS c FROM tags GROUP BY word)\n" + _TOP_WEIGHTS_SQL
 )
+_PLAIN_WORDS_SQL = r"""regexp_split_to_array(lower(regexp_replace({}, '[!"#$%&''()*+,\-./:;<=>?@\[\\\]^_`{{|}}~]', '', 'g')), '\s+')"""
+CITY_WORD_CLOUDS_SQL = CURATED_CTE + f"""
+, texts AS (
+  SELECT City_Hotel, 'positive' AS half, Positive_Review AS t FROM curated WHERE Positive_Review NOT IN ('No Positive', 'Nothing')
+  UNION ALL
+  SELECT City_Hotel, 'negative', Negative_Review FROM curated WHERE Negative_Review NOT IN ('No Negative', 'Nothing')),
+words AS (SELECT City_Hotel, half, unnest({_PLAIN_WORDS_SQL.format("t")}) AS word FROM texts WHERE City_Hotel IS NOT NULL),
+counts AS (SELECT City_Hotel, half, word, count(*) AS count FROM words
+           WHERE word NOT IN ('', {", ".join(f"'{word}'" for word in CLOUD_STOP_WORDS)}) GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY City_Hotel, half ORDER BY count DESC, word) AS rank,
+                  count / max(count) OVER (PARTITION BY City_Hotel, half) AS weight FROM counts)
+SELECT City_Hotel, half, rank, word, count, weight FROM ranked WHERE rank <= 200
+"""
+HOTEL_WEAK_POINTS_SQL = CURATED_CTE + f"""
+, complaints AS (SELECT row_number() OVER () AS id, Hotel_Name, City_Hotel, Negative_Review AS t FROM curated
+                 WHERE City_Hotel IS NOT NULL AND Negative_Review NOT IN ('No Negative', 'Nothing')),
+words AS (SELECT DISTINCT id, Hotel_Name, City_Hotel, unnest({_PLAIN_WORDS_SQL.format("t")}) AS word FROM complaints),
+h AS (SELECT Hotel_Name, City_Hotel, count(*) AS n FROM complaints GROUP BY ALL),
+c AS (SELECT City_Hotel, count(*) AS everyone FROM complaints GROUP BY ALL),
+hw AS (SELECT Hotel_Name, City_Hotel, word, count(*) AS k FROM words WHERE word <> '' GROUP BY ALL),
+cw AS (SELECT City_Hotel, word, sum(k) AS in_city FROM hw GROUP BY ALL),
+shares AS (SELECT Hotel_Name, City_Hotel, word, k, k / n AS share, (in_city - k) / (everyone - n) AS city_share,
+                  in_city / everyone AS p, 1 / n + 1 / (everyone - n) AS spread
+           FROM hw JOIN h USING (Hotel_Name, City_Hotel) JOIN c USING (City_Hotel) JOIN cw USING (City_Hotel, word)
+           WHERE k >= 5 AND everyone > n),
+ranked AS (SELECT *, (share - city_share) / sqrt(p * (1 - p) * spread) AS strength FROM shares WHERE share > city_share)
+SELECT Hotel_Name, City_Hotel, rank, word, k AS complaints, share, city_share, strength FROM (
+  SELECT *, row_number() OVER (PARTITION BY Hotel_Name, City_Hotel ORDER BY strength DESC, word) AS rank FROM ranked)
+WHERE rank <= 10
+"""

@@ -106,7 +106,7 @@ def test_common_words_can_be_left_out_of_the_features(spark):
     forest = S.ForestParams(num_trees=5, max_depth=2)
     labels = {}
     for without in (False, True):
-        model = S.fit_sentiment_model(train, vocabulary, forest, remove_stop_words=without)
+        model = S.fit_sentiment_model(train, vocabulary, forest, stop_words=S.ENGLISH_STOP_WORDS if without else ())
         labels[without] = {r[S.TEXT]: r["prediction"] for r in S.predict(model, train).distinct().collect()}
     assert labels[False] == {"the room": 1, "room": 0}
     assert labels[True]["the room"] == labels[True]["room"]
