@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.llm.components import components
 from lodgelens.llm.slots import slot_counts, slot_of
-from lodgelens.llm.storage import narrow_side, written
+from lodgelens.llm.storage import written
 from lodgelens.llm.words import Words, mix, multipliers, slices
 
 #: Longs in the coarse parity bitmap that bounds the overlap of two sets from above.
@@ -170,7 +170,7 @@ def _with_sets(pairs: DataFrame, sets: DataFrame, bits: str) -> DataFrame:
 def _used_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The sets of the pairs ``a, b``, so that no others move."""
     nodes = written(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "nodes")
-    return sets.join(narrow_side(nodes), "node")
+    return sets.join(nodes, "node")
 
 
 def _coarse_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -216,7 +216,7 @@ def _links(texts: DataFrame, pairs: DataFrame, sets: DataFrame, order: Broadcast
         used = sets.join(pairs.select(F.col(side).alias("node")).distinct(), "node")
         used = written(used.select(F.col("doc_id").alias("_id"), F.col("content").alias("_content"), "node"), "compared")
         same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("content") == F.col("_content"))
-        chosen = texts.join(narrow_side(used), same).select("node", "text")
+        chosen = texts.join(used, same).select("node", "text")
         return chosen.mapInArrow(cut, "node long, fragment int, segment array<long>").withColumnRenamed("node", side)
 
     shared = F.size(F.array_intersect("segment", "other"))
@@ -224,7 +224,7 @@ def _links(texts: DataFrame, pairs: DataFrame, sets: DataFrame, order: Broadcast
     parts = [F.coalesce(F.max(F.when(F.col("fragment") == i, shared)), F.lit(0)) for i in range(len(order.value.cuts) + 1)]
     overlap = (
         segments("b")
-        .join(narrow_side(pairs), "b")
+        .join(pairs, "b")
         .join(segments("a").withColumnRenamed("segment", "other"), ["a", "fragment"])
         .groupBy("a", "b", "n_a", "n_b")
         .agg(sum(parts[1:], parts[0]).alias("shared"))
@@ -259,7 +259,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, fra
 
     def apart(members: DataFrame) -> DataFrame:
         """Members of the n-grams whose documents still lie in several components."""
-        roots = narrow_side(written(components(links), "roots").withColumnRenamed("node", "of"))
+        roots = written(components(links), "roots").withColumnRenamed("node", "of")
         placed = members.join(roots, F.col("node") == F.col("of"), "left")
         placed = placed.select("gram", "node", F.coalesce("root", "node").alias("root"))
         several = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")

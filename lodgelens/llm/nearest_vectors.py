@@ -34,14 +34,18 @@ class ClusterTree:
     children: list[np.ndarray]
     leaves: np.ndarray
 
-    def leaf_order(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves that a best-bin-first walk reaches."""
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < most:
+    def leaf_order(self, query: np.ndarray, most: int, ids: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """The first ``most`` leaves that a best-bin-first walk reaches.
+
+        With the number of ``ids`` in each leaf it goes on until they hold ``least`` of them together.
+        """
+        queue, found, held = [(0.0, 0)], [], 0
+        while queue and (len(found) < most or held < least):
             _, node = heapq.heappop(queue)
             below = self.children[node]
             if not len(below):
                 found.append(int(self.leaves[node]))
+                held += int(ids[found[-1]]) if ids is not None else 0
                 continue
             for near, child in zip((self.centres[below] @ query).tolist(), below.tolist()):
                 heapq.heappush(queue, (-near, child))
@@ -207,9 +211,15 @@ def nearest_neighbours(
     placed = written(vectors.mapInArrow(place, "vec_id long, vector array<double>, leaf int"), "placed-vectors")
     visited = _leaves_to_visit(placed, tree, calibrators, most, recall)
 
+    # Ids that occur in several leaves may be met twice, so these don't count towards a full list.
+    once = placed.groupBy("vec_id").agg(F.min("leaf").alias("leaf"), F.max("leaf").alias("last")).where("leaf = last")
+    ids = np.zeros(len(tree.value.centres), np.int64)
+    for row in once.groupBy("leaf").count().collect():  # one row per leaf of the tree
+        ids[row["leaf"]] = row["count"]
+
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = [tree.value.leaf_order(query, visited) for query in _matrix(batch.column("vector"))]
+            leaves = [tree.value.leaf_order(query, visited, ids, most + 1) for query in _matrix(batch.column("vector"))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int32()))], ["vec_id", "vector", "leaves"])
 
     walked = written(queries.mapInArrow(walk, "vec_id long, vector array<double>, leaves array<int>"), "walked-queries")

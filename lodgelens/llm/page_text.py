@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,15 +20,16 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.llm.storage import narrow_side, written
+from lodgelens.llm.storage import written
 from lodgelens.llm.url_rules import url_host
 from lodgelens.llm.words import slices
 
-#: One match for each comment, whole script or style, declaration or tag.
+#: One match for each comment, whole script or style, declaration or tag. Quotes enclose a value only
+#: right after its equals sign. Nothing is tried twice, so broken pages take no longer than others.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|iframe|svg|textarea|title|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<(/?)([a-z][a-z0-9:-]*+)((?:=\s*+\"[^\"]*+\"|=\s*+'[^']*+'|[^>])*+)(?:>|\Z)"
     r"|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
@@ -44,8 +46,9 @@ _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td",
 _SCOPES = frozenset("html body table ul ol dl article section main div td th aside nav header footer form".split())
 
 _MAIN_TAGS = frozenset(["article", "main"])
-_OTHER_TAGS = frozenset("aside button dialog footer form head header menu nav object".split())
-#: Words of a class, id or role that declare an element to be something other than main text.
+_OTHER_TAGS = frozenset("aside button dialog footer head header menu nav object".split())
+#: Words of a class, id or role that declare an element to be something other than main text. As part
+#: of a longer name, as in ``has-sidebar``, they don't hold for an article in the element or the article itself.
 _OTHER_NAMES = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies
     copyright disclaimer discussion disqus footer header login masthead menu modal nav navbar navigation newsletter
@@ -53,7 +56,10 @@ _OTHER_NAMES = frozenset(
     sponsored subscribe subscription toolbar widget""".split()
 )
 _WRAPPERS = frozenset(["html", "body", "main"])
-_UNKNOWN, _MAIN, _OTHER = 0, 1, -1
+_UNKNOWN, _MAIN, _OTHER, _OTHER_UNLESS_ARTICLE = 0, 1, -1, -2
+#: Elements nested deeper share the template place of the one at this depth.
+_DEEPEST = 64
+_PRIME, _BASE = (1 << 61) - 1, 0x9E3779B97F4A7C1
 
 #: A node of less importance is removed. Too few pages tell nothing about a node.
 LEAST_IMPORTANCE = 0.3
@@ -66,9 +72,13 @@ def _declared_role(tag: str, attributes: str, outer: int) -> int:
         return _OTHER
     if attributes and tag not in _WRAPPERS:
         names = " ".join(match[1].strip("\"'") for match in _NAMES.finditer(attributes)).lower()
-        if not _OTHER_NAMES.isdisjoint(re.split(r"[^a-z]+", names)):
+        if not _OTHER_NAMES.isdisjoint(names.split()):
             return _OTHER
-    return _MAIN if tag in _MAIN_TAGS else outer
+        if tag not in _MAIN_TAGS and not _OTHER_NAMES.isdisjoint(re.split(r"[^a-z]+", names)):
+            return _OTHER_UNLESS_ARTICLE
+    if tag in _MAIN_TAGS:
+        return _MAIN
+    return _OTHER_UNLESS_ARTICLE if tag == "form" else outer
 
 
 def _number(*parts: object) -> int:
@@ -90,10 +100,12 @@ class PageTree:
         self.nodes: list[tuple[int, int, int]] = []
         self._in_main: list[bool] = []
         self._text: list[str] = []
-        # Each open element: tag, role, template place, first block, tags of its children.
-        self._open: list[tuple[str, int, str, int, list[str]]] = [("", _UNKNOWN, "", 0, [])]
+        # Each open element: tag, role, template place, first block, tags of its children, removable places around.
+        self._open: list[tuple[str, int, int, int, list[str], list[int]]] = [("", _UNKNOWN, 0, 0, [], [])]
+        self._counts: Counter[str] = Counter()  # open elements by tag
+        self._sums = [0]  # a polynomial in the hashes of all blocks so far
         at = 0
-        for match in _MARKUP.finditer(source):
+        for match in _MARKUP.finditer(source, 0, source.rfind(">") + 1):
             if match.start() > at:
                 self._text.append(source[at : match.start()])
             at = match.end()
@@ -121,17 +133,21 @@ class PageTree:
                 self._close_nearest(_SIBLINGS[tag])
         if tag in _WITHOUT_END or attributes.endswith("/") and tag not in _BLOCKS:
             return
-        _, role, place, _, children = self._open[-1]
+        _, role, place, _, children, places = self._open[-1]
         role = _declared_role(tag, attributes, role)
         if role != _open_role(self._open) and tag not in _BLOCKS:
             self._finish_block()
         children.append(tag)
         names = " ".join(match[1].strip("\"'") for match in _NAMES.finditer(attributes)) if attributes else ""
-        place = f"{place}>{tag}.{names}" if role == _UNKNOWN else ""
-        self._open.append((tag, role, place, len(self.blocks), []))
+        if role == _UNKNOWN and len(self._open) <= _DEEPEST:
+            place = _number(place, tag, names)
+            if tag in _REMOVABLE:
+                places = [*places, place]
+        self._open.append((tag, role, place, len(self.blocks), [], places))
+        self._counts[tag] += 1
 
     def _end(self, tag: str) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
+        for depth in [] if not self._counts[tag] else range(len(self._open) - 1, 0, -1):
             if self._open[depth][0] == tag:
                 if tag in _BLOCKS or self._open[depth][1] != self._open[depth - 1][1]:
                     self._finish_block()
@@ -141,6 +157,8 @@ class PageTree:
             self._finish_block()
 
     def _close_nearest(self, tags: set[str]) -> None:
+        if not any(self._counts[tag] for tag in tags):
+            return None
         for depth in range(len(self._open) - 1, 0, -1):
             if self._open[depth][0] in tags:
                 return self._close(depth)
@@ -152,10 +170,11 @@ class PageTree:
         if depth == 0:
             self._finish_block()
         while len(self._open) > max(depth, 1):
-            tag, role, place, first, children = self._open.pop()
+            tag, role, place, first, children, _ = self._open.pop()
+            self._counts[tag] -= 1
             if role == _UNKNOWN and tag in _REMOVABLE:
-                content = _number(*(text for text, _ in self.blocks[first:]))
-                self.nodes.append((_number(place), content, _number(*children)))
+                content = (self._sums[-1] - self._sums[first] * pow(_BASE, len(self.blocks) - first, _PRIME)) % _PRIME
+                self.nodes.append((place, content, _number(*children)))
 
     def _finish_block(self) -> None:
         if not self._text:
@@ -163,15 +182,14 @@ class PageTree:
         text = "".join(self._text)
         self._text = []
         role = _open_role(self._open)
-        if role == _OTHER:
+        if role < _UNKNOWN:
             return
         if "&" in text:
             text = html.unescape(text)
         text = " ".join(text.split())
         if text:
-            removable = self._open if role != _MAIN else []
-            places = [_number(place) for tag, _, place, _, _ in removable if place and tag in _REMOVABLE]
-            self.blocks.append((text, places))
+            self.blocks.append((text, self._open[-1][-1] if role != _MAIN else []))
+            self._sums.append((self._sums[-1] * _BASE + _number(text)) % _PRIME)
             self._in_main.append(role == _MAIN)
 
 
@@ -234,9 +252,9 @@ def main_texts(pages: DataFrame) -> DataFrame:
     nodes = written(nodes.select("row", "host", "page", "node.*"), "style-nodes")
     # Equal texts are one page of their site, however often and under whatever addresses they were fetched.
     template = node_importance(nodes.drop("row").distinct()).where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
-    template = narrow_side(written(template.select("host", "place"), "repeated-nodes"))
+    template = written(template.select("host", "place"), "repeated-nodes")
     removed = nodes.join(template, ["host", "place"]).groupBy("row").agg(F.collect_set("place").alias("removed"))
-    removed = narrow_side(written(removed, "removed-branches"))
+    removed = written(removed, "removed-branches")
     kept = F.filter("blocks", lambda block: F.isnull("removed") | ~F.arrays_overlap(block["places"], F.col("removed")))
     text = F.array_join(F.transform(kept, lambda block: block["text"]), "\n")
     texts = parsed.join(removed, "row", "left").select("page_id", "url", text.alias("text"))

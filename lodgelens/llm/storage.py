@@ -1,4 +1,4 @@
-"""Intermediate tables in the session's shared folder, and size-checked broadcasts."""
+"""Intermediate tables in the session's shared folder."""
 
 from __future__ import annotations
 
@@ -6,14 +6,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lodgelens.session import run_path
 
-#: Rows of at most a few longs each that every executor can hold many times over.
-BROADCAST_ROWS = 2_000_000
-
-
 _BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
@@ -41,12 +36,3 @@ def written(df: DataFrame, name: str) -> DataFrame:
     with small_batches(df.sparkSession):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def narrow_side(df: DataFrame) -> DataFrame:
-    """Mark a written table of a few narrow columns for broadcast if its size allows.
-
-    The count reads only the table's footers. Beyond the bound the join stays an
-    ordinary one, which shuffles both sides and gives the same rows.
-    """
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df

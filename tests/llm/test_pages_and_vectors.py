@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import fnmatch
 import os
+import time
 
 import numpy as np
 
@@ -44,6 +45,34 @@ def test_article_text_without_its_surroundings():
     assert blocks == ["A & B", "One two three", "four", "five", "six"]
 
 
+def test_quotes_and_wrappers_lose_no_text():
+    texts = lambda page: [text for text, _ in page_text.PageTree(page).blocks]
+    assert texts("<p title=John's>one<p>two<p title=\"a > b\">three<p title=Ann's>four") == ["one", "two", "three", "four"]
+    assert texts("<div class='content has-sidebar'>menu<article>kept</article></div>") == ["kept"]
+    assert texts("<form><main class='post comments-open'>kept</main></form>") == ["kept"]
+    assert texts("<p>story<div id=comments><article>reply</article></div>") == ["story"]
+    assert texts("a <b and no end") == ["a <b and no end"]
+
+
+def test_broken_pages_take_no_longer_than_others():
+    started = time.process_time()
+    for part in ('<a href="', '<a =">" ', "<div class='", "<div><b>x"):
+        page_text.PageTree(part * 40_000)
+    assert time.process_time() - started < 20
+
+
+def test_sparse_regions_still_get_full_lists(spark):
+    """Tight clusters far away, and few vectors near the query."""
+    random = np.random.default_rng(9)
+    clusters = np.repeat(random.standard_normal((40, 8)) * 5, 60, axis=0) + random.standard_normal((2400, 8)) * 0.001
+    lonely = -clusters[:3] * 9
+    vectors = np.concatenate([clusters, lonely]).tolist()
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = nearest_vectors.nearest_neighbours(table, table.where("vec_id % 100 = 0 or vec_id >= 2400"), recall=0.5)
+    counts = found.groupBy("query_id").count().collect()
+    assert len(counts) == 27 and {row["count"] for row in counts} == {20}
+
+
 def test_parts_that_a_site_repeats_are_removed(spark):
     page = "<body><div class=top>Our shop</div><div class=body><p>text {0}</p><p>more {0}</p></div></body>"
     rows = [(i, f"http://shop.example/{i}", page.format(i)) for i in range(12)]
