@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lodgelens.llm.byte_pair import encoded_documents
 from lodgelens.llm.mixing import mixed_documents
 from lodgelens.llm.near_duplicates import near_duplicate_groups
-from lodgelens.llm.storage import written
+from lodgelens.llm.storage import small_side, written
 from lodgelens.llm.toxicity import toxicity_scores
 
 
@@ -26,7 +26,7 @@ def _content() -> Column:
 
 def _listed(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Keep (``left_semi``) or drop (``left_anti``) the documents that the written table ``keys(doc_id, content)`` lists."""
-    keys = keys.select(F.col("doc_id").alias("_id"), F.col("content").alias("_content"))
+    keys = small_side(keys.select(F.col("doc_id").alias("_id"), F.col("content").alias("_content")))
     return docs.join(keys, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_content")), how)
 
 
