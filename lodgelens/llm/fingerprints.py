@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgelens.llm.slots import slot_counts, slot_of
-from lodgelens.llm.storage import written
+from lodgelens.llm.storage import small_side, written
 from lodgelens.llm.words import Words, mix, multipliers, slices
 
 #: Bytes of one lexicon's hash; zeros stand for a text without terms.
@@ -115,8 +115,8 @@ def _copies(docs: DataFrame) -> DataFrame:
     texts = docs.select("text", F.xxhash64("text").alias("content"))
     keys = written(texts.mapInArrow(describe, "content long, keys array<long>"), "copy-keys").select("content", F.explode("keys").alias("key"))
     shared = written(keys.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "shared-keys")
-    groups = keys.join(shared, "key", "left").groupBy("content").agg(F.max("texts").alias("texts"))
-    groups = written(groups.where("texts > 1"), "copied-texts")
+    groups = keys.join(small_side(shared), "key", "left").groupBy("content").agg(F.max("texts").alias("texts"))
+    groups = small_side(written(groups.where("texts > 1"), "copied-texts"))
     surplus = F.round(_WHOLE * (1 - 1 / F.col("texts"))).cast("long")
     return texts.join(groups, "content").select("text", surplus.alias("surplus"))
 

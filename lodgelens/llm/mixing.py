@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodgelens.llm.storage import written
+from lodgelens.llm.storage import small_side, written
 
 _WORDS = r"[^\x20\x09-\x0D]+"
 #: Sums are kept in whole 1024ths, so that they don't depend on the order of addition.
@@ -170,11 +170,11 @@ def mixed_documents(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_rep
     Ids may be missing or shared: a document is known by its id, source and text together. Of rows
     equal in these, one is repeated as often as the plan takes all of them.
     """
-    plan = written(_distinct_plan(docs, weights, max_repeats).where("copies > 0"), "mixing-plan")
-    plan = plan.select(*(F.col(name).alias(f"_{name}") for name in ("doc_id", "source", "content", "rows", "copies")))
+    plan = _distinct_plan(docs, weights, max_repeats).where("copies > 0")
+    plan = written(plan.select(*(F.col(name).alias(f"_{name}") for name in ("doc_id", "source", "content", "copies", "rows"))), "mixing-plan")
     same = docs["doc_id"].eqNullSafe(F.col("_doc_id")) & docs["source"].eqNullSafe(F.col("_source"))
     same &= F.xxhash64(docs["text"]) == F.col("_content")
-    single, repeated = (docs.join(plan.where(rows), same) for rows in ("_rows = 1", "_rows > 1"))
+    single, repeated = (docs.join(small_side(plan.where(rows).drop("_rows")), same) for rows in ("_rows = 1", "_rows > 1"))
     taken = single.unionByName(repeated.dropDuplicates(["_doc_id", "_source", "_content"]))
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.llm.components import components
 from lodgelens.llm.slots import slot_counts, slot_of
-from lodgelens.llm.storage import written
+from lodgelens.llm.storage import small_side, written
 from lodgelens.llm.words import Words, mix, multipliers, slices
 
 #: Longs in the coarse parity bitmap that bounds the overlap of two sets from above.
@@ -35,6 +35,8 @@ _COARSE_LONGS = 8
 _LEADER_MASK = 0x2A5_5A3C_96B1
 #: A pair that shares several of its documents' first n-grams in question is listed for the first only.
 _HEAD_GRAMS = 16
+#: Counting slots: the more, the larger the corpus in which rare n-grams can be told from shared ones.
+_SLOT_BITS = 24
 #: Lowest bits of an n-gram's key that the search for candidates does without.
 _SPARED_BITS = 15
 
@@ -48,7 +50,7 @@ class GlobalOrder:
 
     def keys(self, grams: np.ndarray) -> np.ndarray:
         """Place n-gram hashes in the order: frequency class first, then the hash."""
-        level = self.levels[slot_of(grams)]
+        level = self.levels[slot_of(grams, _SLOT_BITS)]
         return ((level.astype(np.uint64) << np.uint64(57)) | (mix(grams) >> np.uint64(7))).astype(np.int64)
 
 
@@ -78,20 +80,21 @@ def _grams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(grams[keep]), firsts
 
 
+def _levels(counts: np.ndarray) -> np.ndarray:
+    """Frequency classes of some counts: 0 for none, then two for each doubling."""
+    return np.where(counts > 0, np.minimum(63, 1 + np.floor(2 * np.log2(np.maximum(counts, 1)))), 0).astype(np.uint8)
+
+
 def _global_order(texts: DataFrame, size: int, fragments: int) -> GlobalOrder:
     """Count all n-grams of the corpus in hashed slots and derive the order from the counts.
 
     A shared slot only makes an n-gram look more frequent, which moves it in the order;
     results don't depend on it.
     """
-    counts = slot_counts(texts, lambda words: _grams(words, size)[0])
-    levels, mass = np.zeros(len(counts), np.uint8), np.zeros(64)
-    for start in range(0, len(counts), 1 << 16):  # in parts, for the sake of the driver's memory
-        part = counts[start : start + (1 << 16)]
-        own = np.minimum(63, np.floor(2 * np.log2(np.maximum(part, 1)))).astype(np.uint8)
-        levels[start : start + (1 << 16)] = own
-        mass += np.bincount(own, part, minlength=64)
-    mass = np.cumsum(mass) / max(1, mass.sum())
+    levels = slot_counts(texts, lambda words: _grams(words, size)[0], bits=_SLOT_BITS, summary=_levels)
+    slots = np.bincount(levels, minlength=64)
+    mass = np.cumsum(np.where(np.arange(64) > 0, slots * 2.0 ** (np.arange(64) / 2), 0.0))  # n-grams up to each class
+    mass /= max(1.0, mass[-1])
     cuts = []
     for share in np.arange(1, fragments) / fragments:
         level = min(63, int(np.searchsorted(mass, share)))
@@ -170,7 +173,7 @@ def _with_sets(pairs: DataFrame, sets: DataFrame, bits: str) -> DataFrame:
 def _used_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The sets of the pairs ``a, b``, so that no others move."""
     nodes = written(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "nodes")
-    return sets.join(nodes, "node")
+    return sets.join(small_side(nodes), "node")
 
 
 def _coarse_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -216,7 +219,7 @@ def _links(texts: DataFrame, pairs: DataFrame, sets: DataFrame, order: Broadcast
         used = sets.join(pairs.select(F.col(side).alias("node")).distinct(), "node")
         used = written(used.select(F.col("doc_id").alias("_id"), F.col("content").alias("_content"), "node"), "compared")
         same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("content") == F.col("_content"))
-        chosen = texts.join(used, same).select("node", "text")
+        chosen = texts.join(small_side(used), same).select("node", "text")
         return chosen.mapInArrow(cut, "node long, fragment int, segment array<long>").withColumnRenamed("node", side)
 
     shared = F.size(F.array_intersect("segment", "other"))
@@ -224,7 +227,7 @@ def _links(texts: DataFrame, pairs: DataFrame, sets: DataFrame, order: Broadcast
     parts = [F.coalesce(F.max(F.when(F.col("fragment") == i, shared)), F.lit(0)) for i in range(len(order.value.cuts) + 1)]
     overlap = (
         segments("b")
-        .join(pairs, "b")
+        .join(small_side(pairs), "b")
         .join(segments("a").withColumnRenamed("segment", "other"), ["a", "fragment"])
         .groupBy("a", "b", "n_a", "n_b")
         .agg(sum(parts[1:], parts[0]).alias("shared"))
@@ -259,7 +262,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, fra
 
     def apart(members: DataFrame) -> DataFrame:
         """Members of the n-grams whose documents still lie in several components."""
-        roots = written(components(links), "roots").withColumnRenamed("node", "of")
+        roots = small_side(written(components(links), "roots").withColumnRenamed("node", "of"))
         placed = members.join(roots, F.col("node") == F.col("of"), "left")
         placed = placed.select("gram", "node", F.coalesce("root", "node").alias("root"))
         several = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")

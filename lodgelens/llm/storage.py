@@ -6,9 +6,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgelens.session import run_path
 
+#: Most bytes of keys and numbers that are sent to every executor.
+_BROADCAST_BYTES = 8 << 20
 _BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
@@ -36,3 +39,13 @@ def written(df: DataFrame, name: str) -> DataFrame:
     with small_batches(df.sparkSession):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(df: DataFrame) -> DataFrame:
+    """Mark a written table of numbers for broadcast if it has at most 8 MB.
+
+    Texts then stay where they are in a join that picks some of them. Spark's own estimate would
+    count the files of hashes at several times their size. A larger table is left to Spark.
+    The count reads only the table's footers, and the rows are the same either way.
+    """
+    return F.broadcast(df) if df.count() * 8 * len(df.columns) <= _BROADCAST_BYTES else df

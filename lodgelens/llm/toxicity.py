@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.llm.storage import written
+from lodgelens.llm.storage import small_side, written
 from lodgelens.llm.words import Words, mix, slices
 
 #: Each list is one voter.
@@ -267,7 +267,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample: int = 4000, kept
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = [known.where(F.col("toxic") == label).orderBy(*order).limit(sample) for label in (0, 1)]
     chosen = written(chosen[0].unionByName(chosen[1]), "labelled-sample")
-    mined = mined_terms(written(texts.join(chosen, "doc_id").select("text", "toxic"), "labelled-texts"))
+    mined = mined_terms(written(texts.join(small_side(chosen), "doc_id").select("text", "toxic"), "labelled-texts"))
 
     found = written(evidence(texts, mined, kept), "evidence")
     judged = found.join(known, "doc_id", "left").select("doc_id", "votes", "signs", F.coalesce("toxic", F.lit(-1)).alias("label"))
