@@ -10,6 +10,7 @@ import numpy as np
 
 import corpus_pipeline
 from lodgelens.llm import chat, nearest_vectors, page_text, url_rules
+from lodgelens.session import run_path
 
 
 def test_globs_match_like_fnmatch():
@@ -154,6 +155,13 @@ def test_pipeline_keeps_columns_and_ends_in_tokens(spark, root):
     assert corpus_pipeline.run(spark, folder).where("not exact").count() == 0
 
 
+def test_pipeline_without_documents_gives_no_tokens(spark, root):
+    folder = run_path(spark, "t-empty")
+    for name in ("documents", "labels"):
+        spark.read.parquet(os.path.join(root, "sf0.001", f"{name}.parquet")).limit(0).write.parquet(f"{folder}/{name}.parquet")
+    assert corpus_pipeline.run(spark, folder).count() == 0
+
+
 def test_empty_tables_give_empty_results(spark):
     none = lambda schema: spark.createDataFrame([], schema)
     vectors = none("vec_id long, embedding array<float>")
