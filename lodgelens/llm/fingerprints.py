@@ -1,11 +1,14 @@
-"""Document fingerprints after I-Match, with nested random lexicons.
+"""Document fingerprints by I-Match, with random lexicons of several sizes.
 
 Terms count by their inverse document frequency: very common ones say little about a
 text, and one-off ones are often errors. Near copies count as one text there, or else a
-text that was copied often would lose all of its terms. For the terms inside the band, each of several
-random lexicons is thinned by half again and again, as long as it still holds a term of
-the text. What remains, a term or two, is sorted and hashed. Texts that share most of
-their terms therefore agree in many of the hashes, whatever their length.
+text that was copied often would lose all of its terms. The terms inside the band form the
+widest lexicon; each further size keeps a random quarter of the one before, drawn several
+times. A text's distinct terms within a lexicon are hashed together, whatever their order.
+
+A single changed term changes the hash of every lexicon that holds it. Wide lexicons therefore
+agree for copies only, and narrow ones also for edited texts. Long texts need narrower lexicons
+than short ones, so texts are compared in the size that shows the most agreement.
 """
 
 from __future__ import annotations
@@ -24,8 +27,10 @@ from lodgelens.llm.slots import slot_counts, slot_of
 from lodgelens.llm.storage import small_side, written
 from lodgelens.llm.words import Words, mix, multipliers, slices
 
-#: Bytes of one lexicon's hash; zeros stand for a text without terms.
-_HASH_BYTES = 4
+#: One lexicon's hash; zero stands for a text without terms in it.
+_HASH = np.dtype(">u2")
+#: Sizes of lexicons: the whole band, a quarter of it, and so on.
+_SIZES = 8
 #: Near copies agree in one of so many keys, each made of the least hashes of a few random orders.
 _COPY_KEYS, _KEY_HASHES = 8, 2
 #: Words in a row that are compared to find near copies.
@@ -43,13 +48,13 @@ def _distinct_terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Which hashed terms lie in the frequency band, and how many random lexicons to draw."""
+    """Which hashed terms lie in the frequency band, and how many random lexicons to draw of each size."""
 
     in_band: np.ndarray
     subsets: int
 
     def fingerprints(self, texts: list[str]) -> list[bytes]:
-        """One fingerprint per text: a hash for each lexicon.
+        """One fingerprint per text: a hash for each lexicon, widest first.
 
         A text with no term in the band is fingerprinted by all its terms.
         """
@@ -59,23 +64,32 @@ class Lexicon:
         without = np.bincount(owner[kept], minlength=len(texts)) == 0
         kept |= without[owner]
         terms, owner = terms[kept], owner[kept]
-        starts = np.flatnonzero(np.diff(owner, prepend=-1))
-        lengths = np.diff(starts, append=len(owner))
-        hashes = np.zeros((len(texts), self.subsets), np.uint32)
-        for subset, factor in enumerate(multipliers(self.subsets, 3) if len(terms) else ()):
-            places = mix(terms * factor)
-            limit = np.minimum.reduceat(places, starts)
-            for shift in (1, 2, 4, 8, 16, 32):  # up to the end of the halved lexicon that holds it
-                limit |= limit >> np.uint64(shift)
-            chosen = np.where(places <= np.repeat(limit, lengths), mix(places), np.uint64(0))
-            hashes[owner[starts], subset] = mix(np.add.reduceat(chosen, starts)) >> np.uint64(32)
-        return [row.tobytes() for row in hashes.astype(">u4")]
+        hashes = np.zeros((len(texts), _SIZES, self.subsets), _HASH)
+        for subset, factor in enumerate(multipliers(self.subsets, 3)):
+            places, holders = mix(terms * factor), owner
+            for size in range(_SIZES):
+                starts = np.flatnonzero(np.diff(holders, prepend=-1))
+                if not len(starts):
+                    break
+                together = mix(np.add.reduceat(mix(places), starts)) >> np.uint64(48)
+                hashes[holders[starts], size, subset] = np.maximum(together, np.uint64(1))
+                inside = places < np.uint64(1 << 62 - 2 * size)
+                places, holders = places[inside], holders[inside]
+        return [row.tobytes() for row in hashes]
 
 
 def likeness(one: bytes, other: bytes) -> float:
-    """Share of lexicons in which two fingerprints agree, from 0 to 1."""
-    parts = range(0, len(one), _HASH_BYTES)
-    return sum(one[i : i + _HASH_BYTES] == other[i : i + _HASH_BYTES] for i in parts) / len(parts)
+    """Share of lexicons in which two fingerprints agree, from 0 to 1, in the size where it is greatest.
+
+    Only lexicons that hold terms of either text count, and only sizes with enough of these.
+    """
+    if one == other:
+        return 1.0
+    a, b = (np.frombuffer(some, _HASH).reshape(_SIZES, -1) for some in (one, other))
+    held = (a != 0) | (b != 0)
+    counted, same = held.sum(axis=1), (held & (a == b)).sum(axis=1)
+    enough = 4 * counted >= a.shape[1]
+    return float((same[enough] / counted[enough]).max())
 
 
 def _digits(column: str) -> Column:
