@@ -128,6 +128,25 @@ def hotel_statistics(
     )
 
 
+def running_hotel_statistics(curated: DataFrame) -> DataFrame:
+    """The same statistics in a single aggregate, as a stream keeps them."""
+    return (
+        curated.groupBy(HOTEL_NAME)
+        .agg(
+            F.count(F.lit(1)).alias("Total_Reviews"),
+            count_where(is_real_text(POSITIVE, TEXT_POSITIVE_PLACEHOLDERS)).alias("Total_Positive_Reviews"),
+            count_where(is_real_text(NEGATIVE, TEXT_NEGATIVE_PLACEHOLDERS)).alias("Total_Negative_Reviews"),
+            F.max(REVIEWER_SCORE).alias("Max_Reviewer_Score"),
+            F.min(REVIEWER_SCORE).alias("Min_Reviewer_Score"),
+            mean_of(REVIEWER_SCORE, exact=True).alias("Avg_Reviewer_Score"),
+            smallest(LAT, LNG).alias("p"),
+            mean_of(ADDITIONAL_SCORING).alias("Avg_Additional_Number_of_Scoring"),
+        )
+        .withColumns({"Latitude": F.col("p.lat"), "Longitude": F.col("p.lng")})
+        .select(STATISTICS_COLUMNS)
+    )
+
+
 def only_hotels(curated: DataFrame, names: Sequence[str]) -> DataFrame:
     """Rows of the given hotels, matched by exact name; filtering comes first so
     the predicate reaches the scan."""

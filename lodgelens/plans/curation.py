@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,6 @@ from lodgelens.schema import (
     TEXT_POSITIVE_PLACEHOLDERS,
 )
 from lodgelens.session import run_path
-from lodgelens.sources.committed import read_units, write_unit
 from lodgelens.plans.sql_curated import (
     ALL_TYPED_REVIEWS_SQL,
     CURATED_CTE,
@@ -129,33 +127,28 @@ def review_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return words_of_reviews(curated(spark, data_dir))
 
 
-def merge_curated_delivery(
-    spark: SparkSession, delivery: DataFrame, target: str, batch_key: str
-) -> None:
-    """Merge one delivery of raw lines into a curated table keyed by review id.
+def merge_curated_delivery(spark: SparkSession, delivery: DataFrame, target: str) -> None:
+    """Merge one delivery of raw lines into a curated Parquet table keyed by review id.
 
-    The target is a write-once committed table; each merge adds a unit, whose name starts
-    with ``batch_key``. A delivery adds only the review ids that the table does not hold yet,
-    de-duplicated within the delivery; only the key column of the existing table is read for
-    that anti-join, and only within the delivery's id range, which Parquet statistics turn
-    into skipped files. An interrupted merge is never committed, so repeated deliveries and
-    reruns never add rows, and a delivery sent again with further rows adds just these;
-    deliveries may arrive in any order.
+    A delivery appends only the review ids that the table does not hold yet, each once. So
+    deliveries may come in any order, again, or again with further rows, and a merge that was
+    interrupted is completed by repeating it. One merge at a time may write to a table.
+
+    Only the key column of the existing table is read, and only within the delivery's id range,
+    which Parquet statistics turn into skipped files.
     """
-    rows = C.curate(delivery).dropDuplicates([REVIEW_ID])
-    existing = read_units(spark, target)
-    if existing is not None:
-        # Only keys inside the delivery's id range can match; source line ids grow
-        # with time, so the range filter lets Parquet statistics skip most files.
-        bounds = delivery.agg(F.min(REVIEW_ID).alias("lo"), F.max(REVIEW_ID).alias("hi")).first()
-        keys = existing.where(F.col(REVIEW_ID).between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
-        rows = rows.join(keys.select(REVIEW_ID), REVIEW_ID, "left_anti")
-    write_unit(rows.select(CURATED_COLUMNS), target, f"{batch_key}-{uuid.uuid4().hex[:12]}")
+    rows = C.curate(delivery).dropDuplicates([REVIEW_ID]).select(CURATED_COLUMNS)
+    rows.limit(0).write.mode("ignore").parquet(target)  # the first delivery makes the table
+    # Source line ids grow with time, so the range leaves out most files.
+    bounds = delivery.agg(F.min(REVIEW_ID).alias("lo"), F.max(REVIEW_ID).alias("hi")).first()
+    keys = spark.read.schema(rows.schema).parquet(target).select(REVIEW_ID)
+    keys = keys.where(F.col(REVIEW_ID).between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
+    rows.join(keys, REVIEW_ID, "left_anti").select(CURATED_COLUMNS).write.mode("append").parquet(target)
 
 
 def read_curated_target(spark: SparkSession, target: str) -> DataFrame:
-    """The merged curated table (committed deliveries only)."""
-    return read_units(spark, target).select(CURATED_COLUMNS)
+    """The merged curated table."""
+    return spark.read.parquet(target).select(CURATED_COLUMNS)
 
 
 # Reference SQL (DuckDB) for the jobs above; see ``sql_curated``.

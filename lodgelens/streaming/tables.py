@@ -1,9 +1,8 @@
-"""Summary tables written from micro-batches, on top of write-once committed units.
+"""Summary tables that micro-batches keep current: plain Parquet files, only ever appended to.
 
-A summary produced by micro-batch ``b`` is committed as unit ``b``; a batch
-replayed after a restart commits again and readers keep one attempt per batch.
-Readers of versioned summaries take the newest batch. Logs of per-batch partial
-results are read by folding the newest snapshot with later increments.
+Each batch appends the current rows of the keys that it changed, with the number of the batch,
+and readers take the newest row of each key. A batch that is repeated after a restart appends
+equal rows, which changes nothing. Nothing is counted by adding up batches.
 """
 
 from __future__ import annotations
@@ -11,69 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.sources.committed import UNIT, committed_units, read_units, write_unit
+BATCH = "batch"
 
-INCREMENTS = "increments"
-SNAPSHOTS = "snapshots"
 
+def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Append what a micro-batch changed."""
+    rows.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
 
-def batch_unit(batch_id: int) -> str:
-    """Unit name of a micro-batch; zero-padded so names sort like batch ids."""
-    return f"b{batch_id:015d}"
 
+def newest_rows(spark: SparkSession, table: str, keys: list[str], with_batch: bool = False) -> DataFrame:
+    """The newest row of each key."""
+    rows = spark.read.parquet(table)
+    values = F.struct(*[name for name in rows.columns if name not in keys])
+    newest = rows.groupBy(*keys).agg(F.max_by(values, BATCH).alias("newest")).select(*keys, "newest.*")
+    return newest if with_batch else newest.drop(BATCH)
 
-def write_version(df: DataFrame, table: str, batch_id: int) -> None:
-    """Commit a micro-batch's summary as the version of that batch."""
-    write_unit(df, table, batch_unit(batch_id))
 
-
-def read_latest_version(spark: SparkSession, table: str) -> DataFrame:
-    """The newest committed version of a summary table."""
-    newest = max(committed_units(spark, table))
-    return read_units(spark, table, [newest]).drop(UNIT)
-
-
-def write_increment(df: DataFrame, table: str, batch_id: int) -> None:
-    """Append-only log of per-batch partial results, keyed by micro-batch id."""
-    write_unit(df, f"{table}/{INCREMENTS}", batch_unit(batch_id))
-
-
-def _fold(parts: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    return parts.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
-
-
-def _state(spark: SparkSession, table: str):
-    """(snapshot rows or None, last batch unit it covers or None, increments after it)."""
-    snaps = committed_units(spark, f"{table}/{SNAPSHOTS}")
-    covered = max(snaps) if snaps else None
-    later = [u for u in committed_units(spark, f"{table}/{INCREMENTS}") if covered is None or u > covered]
-    snapshot = read_units(spark, f"{table}/{SNAPSHOTS}", [covered]).drop(UNIT) if covered else None
-    return snapshot, covered, later
-
-
-def read_folded(spark: SparkSession, table: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Current totals: the newest snapshot plus every increment written after it."""
-    snapshot, covered, later = _state(spark, table)
-    parts = snapshot
-    if later:
-        inc = read_units(spark, f"{table}/{INCREMENTS}", after=covered).drop(UNIT)
-        parts = inc if parts is None else parts.unionByName(inc)
-    return _fold(parts, keys, values)
-
-
-def compact(spark: SparkSession, table: str, keys: list[str], values: list[str]) -> str | None:
-    """Fold the log into a new snapshot so readers stop re-reading old increments.
-
-    The snapshot is committed under the newest increment it covers; readers
-    ignore increments up to it. Old increments are left for the table's
-    retention policy to expire. Returns the covered unit.
-    """
-    snapshot, covered, later = _state(spark, table)
-    if not later:
-        return covered
-    parts = read_units(spark, f"{table}/{INCREMENTS}", after=covered).drop(UNIT)
-    if snapshot is not None:
-        parts = snapshot.unionByName(parts)
-    upto = max(later)
-    write_unit(_fold(parts, keys, values), f"{table}/{SNAPSHOTS}", upto)
-    return upto
+def compact(spark: SparkSession, table: str, target: str, keys: list[str]) -> None:
+    """Copy the newest rows to a new table, from which a stopped stream can go on."""
+    newest_rows(spark, table, keys, with_batch=True).write.parquet(target)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lodgelens.functions import parsing as P
+from lodgelens.operators.curate import curate
 from lodgelens.plans.curation import merge_curated_delivery, read_curated_target
 from lodgelens.plans.sentiment import model_key
 from lodgelens.schema import RAW_REVIEW_COLUMNS
@@ -23,26 +24,19 @@ def _merged(spark, target):
 
 def test_a_delivery_sent_again_with_more_rows_adds_these(spark):
     target = run_path(spark, "t-merge")
-    merge_curated_delivery(spark, _lines(spark, 1), target, "monday")
-    merge_curated_delivery(spark, _lines(spark, 1, 2), target, "monday")
-    merge_curated_delivery(spark, _lines(spark, 1, 2), target, "monday")
+    merge_curated_delivery(spark, _lines(spark, 1), target)
+    merge_curated_delivery(spark, _lines(spark, 1, 2), target)
+    merge_curated_delivery(spark, _lines(spark, 1, 2), target)
     assert _merged(spark, target) == [1, 2]
 
 
-def test_delivery_names_may_look_like_dates_or_numbers(spark):
-    target = run_path(spark, "t-merge-names")
-    for i, name in enumerate(["2024-01-05", "extra", "17"]):
-        merge_curated_delivery(spark, _lines(spark, i), target, name)
-    assert _merged(spark, target) == [0, 1, 2]
-
-
-def test_an_interrupted_merge_is_repeated_whole(spark):
+def test_an_interrupted_merge_is_completed_by_repeating_it(spark):
     target = run_path(spark, "t-merge-broken")
-    merge_curated_delivery(spark, _lines(spark, 1), target, "a")
-    half = read_curated_target(spark, target).where("review_id = 1").selectExpr("review_id + 1 as review_id")
-    half.write.parquet(f"{target}/data/unit=b/attempt=unfinished")  # written, never committed
-    merge_curated_delivery(spark, _lines(spark, 2), target, "b")
-    assert _merged(spark, target) == [1, 2]
+    merge_curated_delivery(spark, _lines(spark, 1), target)
+    delivery = _lines(spark, 2, 3, 3, 4)
+    curate(delivery).where("review_id = 3").limit(1).write.mode("append").parquet(target)  # as far as it came
+    merge_curated_delivery(spark, delivery, target)
+    assert _merged(spark, target) == [1, 2, 3, 4]
 
 
 def test_each_csv_file_binds_columns_by_its_own_header(spark):

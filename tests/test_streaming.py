@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from lodgelens.operators import curate as C
 from lodgelens.operators import trends as T
 from lodgelens.operators import words as W
+from lodgelens.operators.hotels import hotel_statistics
 from lodgelens.operators.places import city_summary
 from lodgelens.plans.curation import merge_curated_delivery, read_curated_target
 from lodgelens.plans.tables import raw_reviews
 from lodgelens.session import run_path
 from lodgelens.streaming import jobs
+from lodgelens.streaming.tables import append_batch, newest_rows
 from tests.compare import differences
 
 
@@ -53,6 +55,15 @@ def test_city_summary_stream_equals_batch(spark, raw):
     assert not differences(got.collect(), city_summary(C.curate(raw)).collect())
 
 
+def test_hotel_statistics_stream_equals_batch(spark, raw):
+    base = run_path(spark, "t-stream-hotels")
+    run_twice(raw, base, lambda l: jobs.start_hotel_statistics(spark, l, f"{base}/out", f"{base}/ck"))
+    got = jobs.read_hotel_statistics(spark, f"{base}/out")
+    expected = hotel_statistics(C.curate(raw))
+    assert got.columns == expected.columns
+    assert not differences(got.collect(), expected.collect())
+
+
 def test_month_counts_stream_equals_batch(spark, raw):
     base = run_path(spark, "t-stream-month")
     run_twice(raw, base, lambda l: jobs.start_reviews_by_month(spark, l, f"{base}/out", f"{base}/ck"))
@@ -66,34 +77,31 @@ def test_word_stream_equals_batch_before_and_after_compaction(spark, raw):
     expected = W.word_frequency(C.curate(raw)).collect()
     deliver(raw, landing, 4, [0, 1])
     jobs.start_word_frequency(spark, landing, out, ck).awaitTermination()
-    first = jobs.compact_word_frequency(spark, out)
+    compacted = f"{base}/compacted"
+    jobs.compact_word_frequency(spark, out, compacted)
+    assert not differences(jobs.read_word_frequency(spark, compacted).collect(), jobs.read_word_frequency(spark, out).collect())
     deliver(raw, landing, 4, [2, 3])
-    jobs.start_word_frequency(spark, landing, out, ck).awaitTermination()
-    assert not differences(jobs.read_word_frequency(spark, out).collect(), expected)
-    assert jobs.compact_word_frequency(spark, out) > first
-    assert not differences(jobs.read_word_frequency(spark, out).collect(), expected)
+    jobs.start_word_frequency(spark, landing, compacted, ck).awaitTermination()
+    assert not differences(jobs.read_word_frequency(spark, compacted).collect(), expected)
 
 
 def test_merge_is_idempotent_and_order_free(spark, raw):
     target = run_path(spark, "t-merge")
     bucket = F.pmod(F.xxhash64("review_id"), F.lit(3))
     for i in [2, 0, 2, 1, 0]:
-        merge_curated_delivery(spark, raw.where(bucket == i), target, f"d{i}")
+        merge_curated_delivery(spark, raw.where(bucket == i), target)
     merged = read_curated_target(spark, target)
     assert merged.count() == merged.select("review_id").distinct().count()
     expected = C.curate(raw).dropDuplicates(["review_id"])
     assert not differences(merged.collect(), expected.collect())
 
 
-def test_uncommitted_and_repeated_attempts_are_read_once(spark):
-    from lodgelens.sources.committed import read_units, write_unit
-
-    path = run_path(spark, "t-committed")
-    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    write_unit(rows, path, "u1")
-    # An interrupted write: data in an attempt folder that never reached the commit log.
-    rows.write.parquet(f"{path}/data/unit=u2/attempt=aorphan")
-    # A replayed unit: committed twice with identical content.
-    write_unit(rows, path, "u1")
-    got = read_units(spark, path).orderBy("k").collect()
-    assert [(r["unit"], r["k"], r["v"]) for r in got] == [("u1", 1, "a"), ("u1", 2, "b")]
+def test_a_repeated_batch_changes_nothing(spark):
+    path = run_path(spark, "t-batches")
+    first = spark.createDataFrame([("a", 1), (None, 5)], "k string, n int")
+    second = spark.createDataFrame([("a", 3), ("b", 2)], "k string, n int")
+    for batch_id, rows in enumerate([first, second]):
+        append_batch(rows, path, batch_id)
+    append_batch(second.where("k = 'a'"), path, 1)  # as much as an interrupted attempt had written
+    found = {row.k: row.n for row in newest_rows(spark, path, ["k"]).collect()}
+    assert found == {"a": 3, "b": 2, None: 5}
