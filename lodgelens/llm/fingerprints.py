@@ -27,10 +27,12 @@ from lodgelens.llm.slots import slot_counts, slot_of
 from lodgelens.llm.storage import small_side, written
 from lodgelens.llm.words import Words, mix, multipliers, slices
 
-#: One lexicon's hash; zero stands for a text without terms in it.
+#: One lexicon's hash; zero stands for a text without terms in it, or with too many.
 _HASH = np.dtype(">u2")
 #: Sizes of lexicons: the whole band, a quarter of it, and so on.
 _SIZES = 8
+#: A lexicon that holds more terms of a text is too wide for it, and narrower ones count instead.
+_MOST_TERMS = 8
 #: Near copies agree in one of so many keys, each made of the least hashes of a few random orders.
 _COPY_KEYS, _KEY_HASHES = 8, 2
 #: Words in a row that are compared to find near copies.
@@ -72,7 +74,8 @@ class Lexicon:
                 if not len(starts):
                     break
                 together = mix(np.add.reduceat(mix(places), starts)) >> np.uint64(48)
-                hashes[holders[starts], size, subset] = np.maximum(together, np.uint64(1))
+                narrow = np.diff(starts, append=len(holders)) <= (_MOST_TERMS if size < _SIZES - 1 else len(holders))
+                hashes[holders[starts[narrow]], size, subset] = np.maximum(together[narrow], np.uint64(1))
                 inside = places < np.uint64(1 << 62 - 2 * size)
                 places, holders = places[inside], holders[inside]
         return [row.tobytes() for row in hashes]
@@ -135,7 +138,7 @@ def _copies(docs: DataFrame) -> DataFrame:
     return texts.join(groups, "content").select("text", surplus.alias("surplus"))
 
 
-def band_lexicon(docs: DataFrame, least: int = 2, most_share: float = 0.02, subsets: int = 32) -> Lexicon:
+def band_lexicon(docs: DataFrame, least: int = 2, most_share: float = 0.02, subsets: int = 24) -> Lexicon:
     """Count in how many texts of ``docs(text)`` each term occurs and choose the band.
 
     Terms stay that occur in at least ``least`` texts and at most in a share of ``most_share``.
