@@ -110,3 +110,18 @@ def test_common_words_can_be_left_out_of_the_features(spark):
         labels[without] = {r[S.TEXT]: r["prediction"] for r in S.predict(model, train).distinct().collect()}
     assert labels[False] == {"the room": 1, "room": 0}
     assert labels[True]["the room"] == labels[True]["room"]
+
+
+def test_the_forest_trains_on_partitions_of_bounded_size(spark, monkeypatch):
+    # Made-up reviews, all in one partition.
+    train = spark.createDataFrame([("the room", 1), ("room", 0)] * 20, f"{S.TEXT} string, {S.LABEL} int").coalesce(1)
+    assert S.spread_training_rows(train, 2, 5).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(S, "FOREST_TASK_VALUES", 70)
+    spread = S.spread_training_rows(train, 2, 5)
+    sizes = spread.rdd.glom().map(len).collect()
+    assert len(sizes) == 4 and sum(sizes) == 40 and max(sizes) <= 12
+    seen = []
+    monkeypatch.setattr(S.Pipeline, "fit", lambda _, data: seen.append(data.rdd.getNumPartitions()))
+    vocabulary = spark.createDataFrame([("room", 40, 1.0), ("the", 20, 1.7)], "term string, doc_freq long, idf double")
+    S.fit_sentiment_model(train, vocabulary, S.ForestParams(num_trees=5))
+    assert seen == [4]
