@@ -157,30 +157,23 @@ def tfidf_fit(train: DataFrame, text: str = TEXT) -> DataFrame:
 def tfidf_transform(rows: DataFrame, vocabulary: DataFrame, text: str = TEXT) -> DataFrame:
     """Unit-length TF-IDF weights per (row, term) in SQL, terms outside the vocabulary ignored.
 
-    Copies of a line are identical, so weights are computed once for the copies that one
-    task reads and repeated for each of them. Rows are identified by (review_id, Sentiment)
-    and the task's number, so that the copies of a line stay spread over the tasks.
+    Terms are counted within their row, so no task groups the terms of all rows it reads.
     """
-    identity = [REVIEW_ID, LABEL, "_task"]
-    distinct_rows = (
-        rows.withColumn("_task", F.spark_partition_id())
-        .groupBy(identity)
-        .agg(F.min(text).alias(text), F.count(F.lit(1)).alias("_copies"))
-    )
-    terms = explode_elements(distinct_rows, terms_of(text), "term", (*identity, "_copies"))
-    counts = terms.groupBy(*identity, "term").agg(
-        F.count(F.lit(1)).alias("_tf"), F.first("_copies").alias("_copies")
+    keep = ["_row", REVIEW_ID, LABEL]
+    listed = rows.withColumn("_row", F.monotonically_increasing_id()).select(*keep, F.sort_array(terms_of(text)).alias("_terms"))
+    # Equal terms stand together now; a term's count is the distance between its end and the one before.
+    ends = F.transform("_terms", lambda term, i: F.when(~F.get("_terms", i + 1).eqNullSafe(term), i + 1))
+    ended = listed.select(*keep, "_terms", F.filter(ends, lambda end: end.isNotNull()).alias("_ends"))
+    counts = F.transform(
+        "_ends",
+        lambda end, i: F.struct(
+            F.get("_terms", end - 1).alias("term"), (end - F.coalesce(F.get("_ends", i - 1), F.lit(0))).alias("tf")
+        ),
     )
-    raw = counts.join(vocabulary.select("term", "idf"), "term").withColumn("_raw", F.col("_tf") * F.col("idf"))
-    norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(identity)))
-    weighted = raw.withColumn("weight", F.col("_raw") / norm)
-    return weighted.select(
-        REVIEW_ID,
-        LABEL,
-        "term",
-        "weight",
-        F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))).alias("_copy"),
-    ).drop("_copy")
+    found = explode_elements(ended, counts, "_found", tuple(keep)).select(*keep, "_found.*")
+    raw = found.join(vocabulary.select("term", "idf"), "term").withColumn("_raw", F.col("tf") * F.col("idf"))
+    norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy("_row")))
+    return raw.select(REVIEW_ID, LABEL, "term", (F.col("_raw") / norm).alias("weight"))
 
 
 def ordered_vocabulary(vocabulary: DataFrame) -> tuple[list[str], list[float]]:

@@ -125,3 +125,13 @@ def test_the_forest_trains_on_partitions_of_bounded_size(spark, monkeypatch):
     vocabulary = spark.createDataFrame([("room", 40, 1.0), ("the", 20, 1.7)], "term string, doc_freq long, idf double")
     S.fit_sentiment_model(train, vocabulary, S.ForestParams(num_trees=5))
     assert seen == [4]
+
+
+def test_terms_are_counted_within_their_row(spark):
+    # Made-up reviews: a repeated one, one without known terms and one without any.
+    texts = [(1, "bad room, bad bad", 0), (1, "bad room, bad bad", 0), (2, "unknown", 1), (3, "", 1)]
+    rows = spark.createDataFrame(texts, f"review_id long, {S.TEXT} string, {S.LABEL} int")
+    vocabulary = spark.createDataFrame([("room", 2, 4.0), ("bad", 1, 1.0)], "term string, doc_freq long, idf double")
+    weights = S.tfidf_transform(rows, vocabulary)
+    assert sorted(tuple(row) for row in weights.collect()) == [(1, 0, "bad", 0.6)] * 2 + [(1, 0, "room", 0.8)] * 2
+    assert "Aggregate" not in weights._jdf.queryExecution().executedPlan().toString()
