@@ -190,13 +190,14 @@ def hotel_weak_points(curated: DataFrame, k: int = 10, least_complaints: int = 5
 
     ``strength`` compares the two shares in units of their standard error. Words in fewer than
     ``least_complaints`` of the hotel's complaints don't count. Figures of a city are sums over its
-    hotels, so the complaints themselves are read and grouped once.
+    hotels. The counts per hotel are checkpointed, so the complaints are read and split once.
     """
     hotel = [HOTEL_NAME, CITY]
     real = curated.where(F.col(CITY).isNotNull() & is_real_text(NEGATIVE, SUMMARY_NEGATIVE_PLACEHOLDERS))
     # An empty word in each complaint counts the complaints themselves.
     words = F.array_append(F.array_distinct(words_of(strip_ascii_punctuation(NEGATIVE))), F.lit(""))
-    counts = explode_elements(real, words, WORD, (*hotel,)).groupBy(*hotel, WORD).agg(F.count(F.lit(1)).alias("complaints"))
+    counts = explode_elements(real, words, WORD, (*hotel,)).groupBy(*hotel, WORD)
+    counts = counts.agg(F.count(F.lit(1)).alias("complaints")).checkpoint()
     of_city = counts.groupBy(CITY, WORD).agg(F.sum("complaints").alias("in_city"))
     own = counts.where("word = ''").select(*hotel, F.col("complaints").alias("n"))
     everyone = of_city.where("word = ''").select(CITY, F.col("in_city").alias("all"))

@@ -8,6 +8,7 @@ from lodgelens.operators import sketches as SK
 from lodgelens.operators import words as W
 from lodgelens.plans.tables import curated_reviews as curated
 from lodgelens.plans.sql_curated import CURATED_CTE, REVIEW_WORDS_SQL
+from lodgelens.session import shared_dir
 
 
 def word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +86,7 @@ def city_word_clouds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hotel_weak_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each hotel's guests complain about more often than others in its city."""
+    shared_dir(spark)
     return W.hotel_weak_points(curated(spark, data_dir))
 
 
