@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from lodgelens.operators.curate import curate
+from lodgelens.operators.geo import hotel_alternatives
 from lodgelens.operators.words import hotel_weak_points
 from lodgelens.schema import HOTEL_NAME
 from tests.helpers import raw_reviews
@@ -28,3 +29,12 @@ def test_weak_points_read_each_complaint_once(spark):
     found = {(row.Hotel_Name, row.word) for row in hotel_weak_points(reviews).collect()}
     assert found == {("A", "noisy"), ("A", "lift"), ("B", "small"), ("B", "bed")}
     assert reads.value == len(rows)
+
+
+def test_alternatives_read_each_review_once(spark):
+    # Made-up hotels at one place.
+    rows = [{"Hotel_Name": name, "Average_Score": score} for name, score in (("A", "7"), ("A", "7.5"), ("B", "9"), ("B", None))]
+    reviews, reads = _counted(spark, curate(raw_reviews(spark, rows)))
+    (row,) = hotel_alternatives(reviews).collect()
+    assert (row.Hotel_Name, row.Alternative, row.Average_Score, row.Alternative_Score) == ("A", "B", 7.5, 9.0)
+    assert reads.value == len(rows)
