@@ -135,3 +135,18 @@ def test_terms_are_counted_within_their_row(spark):
     weights = S.tfidf_transform(rows, vocabulary)
     assert sorted(tuple(row) for row in weights.collect()) == [(1, 0, "bad", 0.6)] * 2 + [(1, 0, "room", 0.8)] * 2
     assert "Aggregate" not in weights._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_forest_fit_works_its_features_out_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        read.add(1)
+        return text
+
+    # Made-up reviews.
+    rows = spark.createDataFrame([("the room", 1), ("room", 0)] * 20, f"{S.TEXT} string, {S.LABEL} int")
+    train = rows.withColumn(S.TEXT, F.udf(counted, "string")(S.TEXT))
+    vocabulary = spark.createDataFrame([("room", 40, 1.0), ("the", 20, 1.7)], "term string, doc_freq long, idf double")
+    S.fit_sentiment_model(train, vocabulary, S.ForestParams(num_trees=5, max_depth=2))
+    assert read.value == 40
