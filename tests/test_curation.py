@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import re
 
 import pytest
 
@@ -147,3 +148,9 @@ def test_review_words_join_halves_and_skip_null_half(spark):
     )
     words = [(r["review_id"], r["word"]) for r in review_words(C.curate(raw)).collect()]
     assert sorted(words) == [(1, "bad"), (1, "bed"), (3, "café"), (3, "sale!"), (3, "très"), (3, "😀")]
+
+
+def test_the_jvm_compiles_the_curation_of_all_columns(spark, capsys):
+    C.curate(raw_reviews(spark, [{}])).explain(mode="codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # larger methods are interpreted for good
